@@ -218,3 +218,11 @@ def run_page_depth_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_daily_users(load_sessions(spark, data_dir))
+
+
+def run_live_arm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the sessions file through the streaming monitor into a fresh shared folder."""
+    from assay.session import scratch_path
+    from assay.streaming.arm_monitor import run_arm_monitor
+
+    return run_arm_monitor(spark, data_dir, scratch_path(spark, "arm-monitor"), file_glob="app_sessions.parquet")
