@@ -9,6 +9,12 @@ when one key holds a large share of the rows. The operators here instead
 3. take running sums inside each (partition, group) slice, and
 4. add per-slice offsets from a small table with one row per (partition, group).
 
+The slice assignment is checkpointed into the shared checkpoint folder before it is read
+twice (by the running sums and by the offsets). Range bounds come from sampling, and the
+rows feeding the sampler arrive in shuffle order, so two independent evaluations could
+disagree on slice ids; a checkpoint fixes one assignment, and recomputation after a lost
+executor re-reads it instead of re-sampling.
+
 Every step is a standard Spark shuffle, aggregate or window over bounded slices. On top of
 this: ranks and mid-ranks (Mann-Whitney), exact interpolated quantiles, row positions and
 previous-row values (sequence numbers, gaps between orders) per entity.
@@ -25,6 +31,19 @@ from assay.operators.common import join_null_safe
 
 _PART = "__slice"
 
+# A group with at most this many rows is ordered inside one task (a plain window); larger
+# groups are split into range slices. The largest group is measured before choosing.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows in the largest ``by`` group (one small aggregate job)."""
+    by = list(by)
+    if not by:
+        return df.count()
+    row = df.groupBy(*[F.col(f"`{b}`") for b in by]).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
 
 def _num_slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -36,16 +55,33 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
 
 
+def _sliced(df: DataFrame, keys: Sequence[str], slices: int | None) -> DataFrame:
+    """Range-partition on ``keys`` and record each row's slice, fixed by a checkpoint."""
+    from assay.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    n = _num_slices(df, slices)
+    keyed = df.repartitionByRange(n, *_cols(list(keys))).withColumn(_PART, F.spark_partition_id())
+    return keyed.checkpoint(eager=True)
+
+
 def running_counts(counts: DataFrame, by: Sequence[str], order: Sequence[str], weight: str,
-                   slices: int | None = None) -> DataFrame:
+                   slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``rows_before`` and ``group_rows`` to a table of distinct ``(by, order)`` keys.
 
     ``rows_before`` is the summed ``weight`` of the rows of the same ``by`` group that sort
     strictly before the row on ``order``; ``group_rows`` is the group's total weight.
+    Groups up to ``hot_rows`` distinct keys use one window per group; beyond that every
+    group is split into range slices.
     """
     by, order = list(by), list(order)
-    n = _num_slices(counts, slices)
-    keyed = counts.repartitionByRange(n, *_cols(by + order)).withColumn(_PART, F.spark_partition_id())
+    if largest_group(counts, by) <= hot_rows:
+        ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
+        return (counts
+                .withColumn("rows_before", F.coalesce(
+                    F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("group_rows", F.sum(weight).over(Window.partitionBy(*_cols(by)))))
+    keyed = _sliced(counts, by + order, slices)
     inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order)).rowsBetween(
         Window.unboundedPreceding, -1)
     local = keyed.withColumn("__local_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
@@ -69,7 +105,8 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, slices: int | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, slices: int | None = None,
+                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (pandas' default).
 
     Returns one row per ``by`` group with ``n`` (non-null values) and one column per quantile,
@@ -79,7 +116,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     names = list(names) if names else [f"q_{str(q).replace('.', '_')}" for q in qs]
     if len(names) != len(qs):
         raise ValueError("one name per quantile")
-    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices)
+    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows)
     v = F.col(value).cast("double")
     before, w, n = F.col("rows_before"), F.col("__w"), F.col("group_rows")
     aggs: list[Column] = [F.first("group_rows").alias("n")]
@@ -109,16 +146,22 @@ def group_mode(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "m
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[str], carry: Sequence[str] = (),
-              name: str = "position", slices: int | None = None) -> DataFrame:
+              name: str = "position", slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Number rows 1, 2, ... within each ``by`` group in ``order`` and carry previous-row values.
 
     ``order`` must be unique within a group (add an id as the last key). For each column
     ``c`` in ``carry`` a column ``prev_<c>`` holds the value on the previous row of the group,
-    null on the group's first row. Rows of a hot group are spread over many slices.
+    null on the group's first row. Groups up to ``hot_rows`` rows use one window per group;
+    beyond that every group is split into range slices.
     """
     by, order, carry = list(by), list(order), list(carry)
-    n = _num_slices(df, slices)
-    keyed = df.repartitionByRange(n, *_cols(by + order)).withColumn(_PART, F.spark_partition_id())
+    if largest_group(df, by) <= hot_rows:
+        ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
+        out = df.withColumn(name, F.row_number().over(ordered).cast("int"))
+        for c in carry:
+            out = out.withColumn(f"prev_{c}", F.lag(F.col(f"`{c}`")).over(ordered))
+        return out
+    keyed = _sliced(df, by + order, slices)
     inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order))
     local = keyed.withColumn("__local_pos", F.row_number().over(inside))
     for c in carry:

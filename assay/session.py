@@ -44,3 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root is None:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage tables need a shared folder")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point Spark's checkpoints at the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        raise RuntimeError("spark.checkpoint.dir is not set; ordered-statistics jobs checkpoint into that shared folder")
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir()
