@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assay.functions import stats
 from assay.functions.numeric import ratio
-from assay.operators.ranks import running_counts
+from assay.operators.ranks import HOT_GROUP_ROWS, running_counts
 
 TEST_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "statistic", "p_value", "reject"]
 
@@ -77,7 +77,7 @@ def welch_t_test(df: DataFrame, value: str, group: str, a: str, b: str,
 
 def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
                    alternative: str = "two-sided", alpha: float = 0.05, by: Sequence[str] = (),
-                   continuity: bool = True, slices: int | None = None) -> DataFrame:
+                   continuity: bool = True, slices: int | None = None, hot_rows: int | None = None) -> DataFrame:
     """Mann-Whitney U with mid-ranks for ties and the tie-corrected normal approximation.
 
     ``statistic`` is U of arm ``a`` (its rank sum minus n_a(n_a + 1)/2). Ranks come from
@@ -91,7 +91,8 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
                 .groupBy(*_cols(by), v.alias("__v"))
                 .agg(F.count(F.when(g == a, 1)).alias("__ca"), F.count(F.when(g == b, 1)).alias("__cb"))
                 .withColumn("__t", F.col("__ca") + F.col("__cb")))
-    ranked = running_counts(counts, by, ["__v"], "__t", slices)
+    ranked = running_counts(counts, by, ["__v"], "__t", slices,
+                            HOT_GROUP_ROWS if hot_rows is None else hot_rows)
     t = F.col("__t").cast("double")
     midrank = F.col("rows_before").cast("double") + (t + F.lit(1.0)) / F.lit(2.0)
     reduced = ranked.groupBy(*_cols(by)).agg(
