@@ -197,7 +197,10 @@ def run_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ab_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ab_readout(load_sessions(spark, data_dir))
+    from assay.session import stage_table
+
+    test = stage_table(distinct_sessions(test_rows(load_sessions(spark, data_dir))), "test-sessions")
+    return ab_readout(test)
 
 
 def run_traffic_daily_users_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:

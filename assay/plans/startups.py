@@ -19,6 +19,7 @@ from assay.operators.joins import join_aggregated
 from assay.operators.profile import join_key_audit, row_loss_audit
 from assay.operators.ranking import top_k
 from assay.operators.ranks import exact_quantiles, keep_first, sort_key
+from assay.session import stage_table
 from assay.sources import read_table, write_snapshot
 
 COMPANY_FIRST, COMPANY_LAST = "company_id", "milestones"
@@ -184,11 +185,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_companies(_raw(spark, data_dir))
+    """The company table, staged once in the shared folder for the reports that read it."""
+    return stage_table(split_companies(_raw(spark, data_dir)), "companies")
 
 
 def run_split_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _companies(spark, data_dir)
+    return split_companies(_raw(spark, data_dir))
 
 
 def run_split_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from assay.operators.profile import duplicate_report, row_loss_audit
 from assay.operators.ranking import top_k_with_other, with_position
 from assay.operators.ranks import positions
 from assay.operators.shares import share_of_total
+from assay.session import stage_table
 from assay.sources import read_table, write_snapshot
 
 # Synonymous spellings of one event type, merged onto the first form.
@@ -237,11 +238,12 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def prepared_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_orders(*load(spark, data_dir))
+    """The prepared orders, staged once in the shared folder for the reports that read them."""
+    return stage_table(prepare_orders(*load(spark, data_dir)), "prepared-orders")
 
 
 def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_orders(spark, data_dir)
+    return prepare_orders(*load(spark, data_dir))
 
 
 def run_order_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from assay.operators.phik import phik_matrix
 from assay.operators.ranking import top_k
 from assay.operators.ranks import exact_quantiles, group_mode, keep_first
 from assay.operators.shares import share_of_total
+from assay.session import stage_table
 from assay.sources import read_table, write_snapshot
 
 # Bill text prefixes: the average bill and the price of a cup of cappuccino.
@@ -118,12 +119,17 @@ def venue_phik_matrix(prepared: DataFrame) -> DataFrame:
 
 # Jobs over a data folder -----------------------------------------------------------------
 
-def prepared_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+def _prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_venues(read_table(spark, data_dir, "venues"), read_table(spark, data_dir, "venue_prices"))
 
 
+def prepared_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared venues, staged once in the shared folder for the reports that read them."""
+    return stage_table(_prepare(spark, data_dir), "prepared-venues")
+
+
 def run_prepare_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_venues(spark, data_dir)
+    return _prepare(spark, data_dir)
 
 
 def run_bill_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; ordered-statistics jobs checkpoint into that shared folder")
     sc.setCheckpointDir(value)
     return sc.getCheckpointDir()
+
+
+def stage_table(df, name: str):
+    """Write ``df`` once to a new folder under the shared directory and read it back.
+
+    Reports that consult one prepared table several times (size checks, several tests)
+    then scan compact Parquet instead of recomputing the preparation, and the lineage is
+    cut, so a lost executor re-reads the staged files. Without a shared directory the
+    plan is returned unchanged.
+    """
+    spark = df.sparkSession
+    if shared_dir(spark) is None:
+        return df
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
