@@ -46,13 +46,19 @@ def _finish(df: DataFrame, by: Sequence[str], alpha: float, extra: Sequence[str]
 def student_t_test(df: DataFrame, value: str, group: str, a: str, b: str,
                    alternative: str = "two-sided", alpha: float = 0.05, by: Sequence[str] = (),
                    with_df: bool = False) -> DataFrame:
-    """Student's t-test with pooled variance. Null statistic when an arm has < 2 values or no spread."""
+    """Student's t-test with pooled variance.
+
+    Null statistic when an arm is empty, there are fewer than three values, or no spread.
+    """
     m = _arm_moments(df, group, value, a, b, by)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     dof = na + nb - F.lit(2.0)
-    pooled = ((na - 1) * F.col("var_a") + (nb - 1) * F.col("var_b")) / dof
+    # An arm with one value adds nothing to the pooled sum of squares but still counts.
+    ss_a = F.when(F.col("n_a") > 1, (na - 1) * F.col("var_a")).otherwise(F.lit(0.0))
+    ss_b = F.when(F.col("n_b") > 1, (nb - 1) * F.col("var_b")).otherwise(F.lit(0.0))
+    pooled = (ss_a + ss_b) / dof
     se = F.sqrt(pooled * (F.lit(1.0) / na + F.lit(1.0) / nb))
-    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (se > 0)
+    ok = (F.col("n_a") >= 1) & (F.col("n_b") >= 1) & (dof > 0) & (se > 0)
     t = F.when(ok, (F.col("mean_a") - F.col("mean_b")) / se)
     m = m.withColumn("statistic", t).withColumn("df", F.when(ok, dof))
     m = m.withColumn("p_value", F.when(ok, stats.p_value_t(F.col("statistic"), F.col("df"), alternative)))
