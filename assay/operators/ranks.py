@@ -137,6 +137,25 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     return picked.select(*out)
 
 
+def stacked_quantiles(df: DataFrame, columns: Sequence[str], q: float, by: Sequence[str] = (),
+                      names: Sequence[str] | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """One exact quantile of several columns per group in a single ranking pass.
+
+    The columns are stacked into (column, value) rows and ranked per (group, column), so
+    three medians cost one pass instead of three. Returns one row per group with one
+    column per input column (null when the column has no values in the group).
+    """
+    by, columns = list(by), list(columns)
+    names = list(names) if names else columns
+    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("__metric"), F.col(f"`{c}`").cast("double").alias("__x"))
+                                for c in columns]))
+    long = df.select(*_cols(by), stack.alias("__s")).select(*_cols(by), "__s.__metric", "__s.__x")
+    q_long = exact_quantiles(long, "__x", [q], by + ["__metric"], names=["__q"], hot_rows=hot_rows)
+    wide = q_long.groupBy(*_cols(by)).agg(
+        *[F.max(F.when(F.col("__metric") == c, F.col("__q"))).alias(n) for c, n in zip(columns, names)])
+    return wide
+
+
 def group_mode(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "mode") -> DataFrame:
     """Most frequent non-null value per group; the smallest value wins a tie."""
     by = list(by)

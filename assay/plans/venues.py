@@ -16,7 +16,7 @@ from assay.operators.common import join_null_safe
 from assay.operators.distributions import describe, histogram_by
 from assay.operators.phik import phik_matrix
 from assay.operators.ranking import top_k
-from assay.operators.ranks import exact_quantiles, group_mode, keep_first
+from assay.operators.ranks import group_mode, keep_first, stacked_quantiles
 from assay.operators.shares import share_of_total
 from assay.session import stage_table
 from assay.sources import read_table, write_snapshot
@@ -75,11 +75,10 @@ def venue_profile(prepared: DataFrame, dim: str) -> DataFrame:
     base = share_of_total(base, ["venues"], names=["share"]).withColumn(
         "chain_share", ratio(F.col("chain_venues"), F.col("venues")))
     mode = group_mode(prepared, "rating", [dim], "rating_mode")
-    med_r = exact_quantiles(prepared, "rating", [0.5], [dim], names=["rating_median"]).drop("n")
-    med_s = exact_quantiles(prepared, "seats", [0.5], [dim], names=["seats_median"]).drop("n")
-    med_b = exact_quantiles(prepared, "middle_avg_bill", [0.5], [dim], names=["bill_median"]).drop("n")
+    medians = stacked_quantiles(prepared, ["rating", "seats", "middle_avg_bill"], 0.5, [dim],
+                                names=["rating_median", "seats_median", "bill_median"])
     out = base
-    for part in (mode, med_r, med_s, med_b):
+    for part in (mode, medians):
         out = join_null_safe(out, part, [dim], "left")
     return out.select(dim, "venues", "share", "chain_venues", "chain_share", F.col("rating_mode").cast("double"),
                       "rating_median", "rating_mean", "seats_median", "bill_median")

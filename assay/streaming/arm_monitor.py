@@ -5,7 +5,7 @@ dropped by Spark's watermarked de-duplication (first arrival wins; state is kept
 of event time past the newest session date). Each micro-batch then goes through
 ``ArmMonitorSink``, which keeps exact distinct users without per-group state:
 
-* ``users/``  -- every (day, arm, user) triple seen so far, one partition per batch;
+* ``users/``  -- every (day, arm, user) triple seen so far, partitioned by day;
 * ``deltas/`` -- per batch and (day, arm): new sessions, new successes and new users;
 * ``result/`` -- the running totals, republished as a new snapshot version after each batch.
 
@@ -64,13 +64,17 @@ class ArmMonitorSink:
             return
         rows = batch.select(*KEYS, "user_id", F.when(F.col("page_counter") >= self.pages, 1).otherwise(0).alias("success"))
         triples = rows.select(*KEYS, "user_id").distinct()
+        # The watermark bounds the days one batch can touch, so this list stays small and the
+        # seen-users scan reads only those day partitions.
+        days = [r["session_date"] for r in triples.select("session_date").distinct().collect()]
         seen = _read_or_none(spark, self.users_path)
-        if seen is not None:
-            triples = triples.join(seen.filter(F.col("batch_id") < batch_id).select(*KEYS, "user_id"),
-                                   [*KEYS, "user_id"], "left_anti")
+        if seen is not None and days:
+            prior = seen.filter(F.col("session_date").isin(days) & (F.col("batch_id") < batch_id))
+            triples = triples.join(prior.select(*KEYS, "user_id"), [*KEYS, "user_id"], "left_anti")
         (triples.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("append").partitionBy("batch_id").parquet(self.users_path))
-        written = spark.read.parquet(self.users_path).filter(F.col("batch_id") == batch_id)
+                .write.mode("append").partitionBy("session_date").parquet(self.users_path))
+        written = spark.read.parquet(self.users_path).filter(
+            F.col("session_date").isin(days) & (F.col("batch_id") == batch_id)) if days else triples.limit(0)
         new_users = written.select(*KEYS, "user_id").distinct().groupBy(*KEYS).agg(F.count(F.lit(1)).alias("users"))
         counts = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("sessions"), F.sum("success").alias("successes"))
         delta = counts.join(new_users, KEYS, "full").fillna({"sessions": 0, "successes": 0, "users": 0})
