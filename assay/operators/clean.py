@@ -60,6 +60,13 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key group: the first by ``order`` (ascending struct fields; see ``sort_key``)."""
+    from assay.operators.ranks import keep_first
+
+    return keep_first(df, keys, order)
+
+
 def split_wide_table(df: DataFrame, first: str, last: str) -> DataFrame:
     """The columns ``first`` through ``last`` of a pre-joined table, all-null rows dropped."""
     cols = df.columns[df.columns.index(first): df.columns.index(last) + 1]

@@ -66,3 +66,32 @@ def lookup_first(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: Colu
     first = lookup.groupBy(lookup_key.alias("__lk")).agg(F.min_by(F.col(value), F.col(order_by)).alias("__lv"))
     joined = df.withColumn("__dk", key).join(first, F.col("__dk") == F.col("__lk"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__lv"), F.lit(default))).drop("__dk", "__lk", "__lv")
+
+
+def join_daily_rates(df: DataFrame, rates: DataFrame, day: str, currency: str,
+                     rate_day: str = "data", rate_currency: str = "cdx") -> DataFrame:
+    """Attach the rate row of the row's own day and currency (not as-of: a missing day is null)."""
+    r = daily_rates(rates, rate_day, rate_currency)
+    cond = (F.col(day) == r[rate_day]) & (F.col(currency) == r[rate_currency])
+    return df.join(F.broadcast(r), cond, "left").drop(rate_day, rate_currency)
+
+
+def join_back(detail: DataFrame, summary: DataFrame, on: Sequence[str] | str) -> DataFrame:
+    """Inner join of a per-key summary onto its detail rows."""
+    return detail.join(summary, on, "inner")
+
+
+def aligned_ratio(numerator: DataFrame, denominator: DataFrame, on: Sequence[str], num: str, den: str,
+                  out: str = "ratio") -> DataFrame:
+    """Key-aligned division: a full outer join, null where a side lacks the key or den is 0."""
+    j = numerator.select(*on, num).join(denominator.select(*on, den), list(on), "full")
+    return j.withColumn(out, F.when(F.col(den) == 0, F.lit(None).cast("double"))
+                        .otherwise(F.col(num).cast("double") / F.col(den)))
+
+
+def concat_columns(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Side-by-side per-key results: full outer joins on ``on``."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.join(t, list(on), "full")
+    return out

@@ -38,3 +38,29 @@ def top_k_with_other(df: DataFrame, label: str, value: str, k: int, other_label:
                   .filter(F.col("__n") > 0)
                   .select(F.lit(k + 1).alias(name), F.lit(other_label).alias(label), F.col(value)))
     return top.select(name, label, value).unionByName(rest)
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True,
+              name: str = "position") -> DataFrame:
+    """Sorted rows of a report with an explicit position column (nulls last)."""
+    asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(by, asc)]
+    return with_position(df, order, name)
+
+
+def sort_by_levels(df: DataFrame, column: str, levels: Sequence[str], name: str = "position") -> DataFrame:
+    """Rows in the order of fixed levels (Monday to Sunday), unknown values last."""
+    lvl = level_order(F.col(column), levels)
+    return with_position(df, [F.when(lvl == 0, F.lit(len(levels) + 1)).otherwise(lvl), F.col(column)], name)
+
+
+def top_entity_rows(df: DataFrame, entity: str, item: str) -> DataFrame:
+    """All rows of the entity with the most distinct items; the smallest entity wins a tie."""
+    per = df.groupBy(entity).agg(F.count_distinct(item).alias("__n"))
+    top = per.agg(F.min_by(entity, F.struct(-F.col("__n"), F.col(entity))).alias(entity))
+    return df.join(F.broadcast(top), entity, "left_semi")
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a take-ordered, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)

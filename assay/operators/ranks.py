@@ -234,3 +234,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     picked = df.groupBy(*_cols(keys)).agg(
         F.min_by(F.struct(*_cols(rest)), F.struct(*order)).alias("__row"))
     return picked.select(*_cols(keys), *[F.col(f"__row.`{c}`").alias(c) for c in rest]).select(*df.columns)
+
+
+def sequence_number(df: DataFrame, entity: str, order_by: Sequence[str], name: str = "sequence_number") -> DataFrame:
+    """Ordinal of each row within its entity (``order_by`` should end with a unique id)."""
+    return positions(df, [entity], order_by, name=name)
+
+
+def days_since_previous(df: DataFrame, entity: str, ts: str, day: str, tiebreak: str,
+                        name: str = "days_since_prev") -> DataFrame:
+    """Whole days between a row's ``day`` and the entity's previous row in (ts, tiebreak) order."""
+    out = positions(df, [entity], [ts, tiebreak], carry=[day], name="__pos")
+    return out.withColumn(name, F.datediff(F.col(day), F.col(f"prev_{day}")).cast("int")).drop("__pos", f"prev_{day}")
