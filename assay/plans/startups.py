@@ -19,7 +19,7 @@ from assay.operators.joins import join_aggregated
 from assay.operators.profile import join_key_audit, row_loss_audit
 from assay.operators.ranking import top_k
 from assay.operators.ranks import exact_quantiles, keep_first, sort_key
-from assay.session import stage_table
+from assay.session import log_rows, publish_table, stage_table
 from assay.sources import read_table, write_snapshot
 
 COMPANY_FIRST, COMPANY_LAST = "company_id", "milestones"
@@ -57,12 +57,13 @@ def split_rounds(raw: DataFrame) -> DataFrame:
 
 
 def split_audit(raw: DataFrame) -> DataFrame:
-    """Rows kept by each step of the split: all-null halves dropped, repeated keys merged."""
-    companies = _part(raw, COMPANY_FIRST, COMPANY_LAST)
-    rounds = _part(raw, ROUND_FIRST, ROUND_LAST)
-    return row_loss_audit([("raw", raw), ("company_part_not_null", companies),
-                           ("one_row_per_company", split_companies(raw)),
-                           ("round_part_not_null", rounds), ("one_row_per_round", _rounds_raw(raw))])
+    """Rows kept by each step of the split, per half: all-null halves dropped, repeated keys merged."""
+    companies = row_loss_audit([("raw", raw), ("company_part_not_null", _part(raw, COMPANY_FIRST, COMPANY_LAST)),
+                                ("one_row_per_company", split_companies(raw))])
+    rounds = row_loss_audit([("raw", raw), ("round_part_not_null", _part(raw, ROUND_FIRST, ROUND_LAST)),
+                             ("one_row_per_round", _rounds_raw(raw))])
+    return (companies.select(F.lit("companies").alias("part"), "*")
+            .unionByName(rounds.select(F.lit("rounds").alias("part"), "*")))
 
 
 def write_split(raw: DataFrame, companies_root: str, rounds_root: str) -> tuple[str, str]:
@@ -190,11 +191,15 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_split_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_companies(_raw(spark, data_dir))
+    """Cut out the companies, log rows dropped as all-null or repeated, publish the table."""
+    raw = _raw(spark, data_dir)
+    log_rows("export split", split_audit(raw))
+    return publish_table(split_companies(raw), "companies")
 
 
 def run_split_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rounds(_raw(spark, data_dir))
+    """Cut out the funding rounds and publish the table."""
+    return publish_table(split_rounds(_raw(spark, data_dir)), "funding_rounds")
 
 
 def run_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

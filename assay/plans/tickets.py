@@ -23,7 +23,7 @@ from assay.operators.profile import duplicate_report, row_loss_audit
 from assay.operators.ranking import top_k_with_other, with_position
 from assay.operators.ranks import positions
 from assay.operators.shares import share_of_total
-from assay.session import stage_table
+from assay.session import log_rows, publish_table, stage_table
 from assay.sources import read_table, write_snapshot
 
 # Synonymous spellings of one event type, merged onto the first form.
@@ -243,7 +243,10 @@ def prepared_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_orders(*load(spark, data_dir))
+    """Prepare the orders, log rows kept by each cleaning stage, publish the table."""
+    orders, events, rates = load(spark, data_dir)
+    log_rows("order stages", order_stage_audit(orders))
+    return publish_table(prepare_orders(orders, events, rates), "prepared_orders")
 
 
 def run_order_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

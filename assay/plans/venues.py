@@ -18,7 +18,7 @@ from assay.operators.phik import phik_matrix
 from assay.operators.ranking import top_k
 from assay.operators.ranks import group_mode, keep_first, stacked_quantiles
 from assay.operators.shares import share_of_total
-from assay.session import stage_table
+from assay.session import log_rows, publish_table, stage_table
 from assay.sources import read_table, write_snapshot
 
 # Bill text prefixes: the average bill and the price of a cup of cappuccino.
@@ -128,7 +128,11 @@ def prepared_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prepare_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepare(spark, data_dir)
+    """Prepare the venues, log the case duplicates merged, publish the table."""
+    log_rows("venues merged as case duplicates",
+             venue_case_duplicates(read_table(spark, data_dir, "venues")).agg(
+                 F.count(F.lit(1)).alias("groups"), F.sum(F.col("rows") - 1).alias("rows_merged")))
+    return publish_table(_prepare(spark, data_dir), "prepared_venues")
 
 
 def run_bill_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,16 @@ def build_session(master: str | None = None, app_name: str = "assay",
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    return value or None
+    """The cluster-wide folder for staged tables and checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder under the
+    session's warehouse directory (the shared table location of the cluster).
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    return f"{warehouse.rstrip('/')}/_assay_shared" if warehouse else None
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -47,15 +52,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point Spark's checkpoints at the shared folder named by ``spark.checkpoint.dir``."""
+    """Point Spark's checkpoints at the shared folder (see ``shared_dir``)."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = shared_dir(spark)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; ordered-statistics jobs checkpoint into that shared folder")
-    sc.setCheckpointDir(value)
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+    sc.setCheckpointDir(f"{value.rstrip('/')}/checkpoints" if not spark.conf.get("spark.checkpoint.dir", None) else value)
     return sc.getCheckpointDir()
 
 
@@ -73,3 +78,30 @@ def stage_table(df, name: str):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def publish_table(df, name: str):
+    """Publish ``df`` as a new version of the shared table ``name`` and return that version.
+
+    Versions accumulate under ``<spark.checkpoint.dir>/tables/<name>``; readers of the table
+    see the newest, so a rerun replaces the output whole. Without a shared folder the plan
+    is returned unchanged.
+    """
+    from assay.sources import read_snapshot, write_snapshot
+
+    spark = df.sparkSession
+    root = shared_dir(spark)
+    if root is None:
+        return df
+    path = f"{root.rstrip('/')}/tables/{name}"
+    version = write_snapshot(df, path)
+    return read_snapshot(spark, path, version)
+
+
+def log_rows(title: str, df) -> None:
+    """Log a small report (an audit of a few rows) at INFO level."""
+    import logging
+
+    log = logging.getLogger("assay")
+    for row in df.collect():
+        log.info("%s: %s", title, row.asDict())
