@@ -66,16 +66,18 @@ def _sliced(df: DataFrame, keys: Sequence[str], slices: int | None) -> DataFrame
 
 
 def running_counts(counts: DataFrame, by: Sequence[str], order: Sequence[str], weight: str,
-                   slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                   slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS,
+                   largest: int | None = None) -> DataFrame:
     """Add ``rows_before`` and ``group_rows`` to a table of distinct ``(by, order)`` keys.
 
     ``rows_before`` is the summed ``weight`` of the rows of the same ``by`` group that sort
     strictly before the row on ``order``; ``group_rows`` is the group's total weight.
     Groups up to ``hot_rows`` distinct keys use one window per group; beyond that every
-    group is split into range slices.
+    group is split into range slices. ``largest`` may pass a known upper bound on the
+    largest group (such as its raw row count) to skip measuring it.
     """
     by, order = list(by), list(order)
-    if largest_group(counts, by) <= hot_rows:
+    if (largest if largest is not None else largest_group(counts, by)) <= hot_rows:
         ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
         return (counts
                 .withColumn("rows_before", F.coalesce(
@@ -116,7 +118,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     names = list(names) if names else [f"q_{str(q).replace('.', '_')}" for q in qs]
     if len(names) != len(qs):
         raise ValueError("one name per quantile")
-    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows)
+    # Raw rows per group bound its distinct values, and counting them is a tiny aggregate.
+    bound = largest_group(df.filter(F.col(value).isNotNull()), by)
+    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows, bound)
     v = F.col(value).cast("double")
     before, w, n = F.col("rows_before"), F.col("__w"), F.col("group_rows")
     aggs: list[Column] = [F.first("group_rows").alias("n")]

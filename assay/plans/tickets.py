@@ -44,25 +44,27 @@ def business_key(orders: DataFrame) -> list[str]:
     return [c for c in orders.columns if c != "order_id"]
 
 
-def order_stages(orders: DataFrame, q: float = TRIM_QUANTILE) -> list[tuple[str, DataFrame]]:
-    """The row-removing cleaning stages of the preparation, in order."""
+def trimmed_orders(orders: DataFrame, q: float = TRIM_QUANTILE) -> tuple[DataFrame, DataFrame]:
+    """Orders with finite revenue, and those also at or below their currency's ``q`` quantile."""
     finite = drop_non_finite(orders, ["revenue"])
-    trimmed = trim_quantile_by_segment(finite, "revenue", ["currency_code"], q).drop("cutoff")
+    return finite, trim_quantile_by_segment(finite, "revenue", ["currency_code"], q).drop("cutoff")
+
+
+def merge_repeats(orders: DataFrame) -> DataFrame:
+    """Orders equal on the business key become one, keeping the smallest order id."""
     keys = business_key(orders)
-    deduped = trimmed.groupBy(*keys).agg(F.min("order_id").alias("order_id")).select(*orders.columns)
-    return [("raw", orders), ("finite_revenue", finite), ("trim_p99_by_currency", trimmed),
-            ("dedup_business_key", deduped)]
+    return orders.groupBy(*keys).agg(F.min("order_id").alias("order_id")).select(*orders.columns)
 
 
-def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame, q: float = TRIM_QUANTILE) -> DataFrame:
-    """One clean row per kept order, shared by all ticket reports.
+def order_stages(orders: DataFrame, q: float = TRIM_QUANTILE) -> list[tuple[str, DataFrame]]:
+    """The row-removing cleaning stages of the preparation, in order."""
+    finite, trimmed = trimmed_orders(orders, q)
+    return [("raw", orders), ("finite_revenue", finite), ("trim_p99_by_currency", trimmed),
+            ("dedup_business_key", merge_repeats(trimmed))]
 
-    The row-removing stages run on the order columns alone; events and rates attach after
-    the table has shrunk. Events are one row per event_id, so the left join keeps row counts,
-    and event columns follow from event_id, so de-duplicating before the join is the same as
-    after it.
-    """
-    kept = order_stages(orders, q)[-1][1]
+
+def enrich_orders(kept: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach event type and region, merge type synonyms, convert revenue, add month and season."""
     ev = events.select("event_id", "event_type_main", "region_name")
     joined = kept.join(ev, "event_id", "left")
     joined = replace_values(joined, "event_type_main", EVENT_TYPE_SYNONYMS)
@@ -77,6 +79,17 @@ def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame, q: fl
     return out.select(*PREPARED_COLUMNS)
 
 
+def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame, q: float = TRIM_QUANTILE) -> DataFrame:
+    """One clean row per kept order, shared by all ticket reports.
+
+    The row-removing stages run on the order columns alone; events and rates attach after
+    the table has shrunk. Events are one row per event_id, so the left join keeps row counts,
+    and event columns follow from event_id, so de-duplicating before the join is the same as
+    after it.
+    """
+    return enrich_orders(merge_repeats(trimmed_orders(orders, q)[1]), events, rates)
+
+
 def order_stage_audit(orders: DataFrame, q: float = TRIM_QUANTILE) -> DataFrame:
     return row_loss_audit(order_stages(orders, q))
 
@@ -243,10 +256,18 @@ def prepared_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the orders, log rows kept by each cleaning stage, publish the table."""
+    """Prepare the orders, publish the table, and log rows kept by each cleaning stage.
+
+    The trimmed orders are staged once, so the stage counts reuse them instead of
+    recomputing the percentile cut.
+    """
     orders, events, rates = load(spark, data_dir)
-    log_rows("order stages", order_stage_audit(orders))
-    return publish_table(prepare_orders(orders, events, rates), "prepared_orders")
+    finite, trimmed = trimmed_orders(orders)
+    trimmed = stage_table(trimmed, "trimmed-orders")
+    prepared = publish_table(enrich_orders(merge_repeats(trimmed), events, rates), "prepared_orders")
+    log_rows("order stages", row_loss_audit([("raw", orders), ("finite_revenue", finite),
+                                             ("trim_p99_by_currency", trimmed), ("dedup_business_key", prepared)]))
+    return prepared
 
 
 def run_order_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
