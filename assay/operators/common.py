@@ -15,7 +15,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        # Without keys the right side is a whole-table aggregate: one row, broadcast.
+        return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(F.broadcast(right), how=how)
     tag = "__r_"
     renamed = right.select(*[F.col(f"`{c}`").alias(tag + c) if c in keys else F.col(f"`{c}`")
                              for c in right.columns])

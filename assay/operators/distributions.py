@@ -1,6 +1,6 @@
 """Distribution summaries as tables: histograms, box-plot numbers, kernel density, describe.
 
-Charts in an analyst's notebook become the numbers behind them, computed where the data is:
+Each chart-shaped question is answered by the numbers behind the chart, computed where the data is:
 min/max and quantiles per group are small aggregates joined back to the rows, and binning
 and density are aggregates over bin or grid indices.
 """

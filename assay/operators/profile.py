@@ -140,7 +140,8 @@ def join_key_audit(left: DataFrame, right: DataFrame, left_on: str, right_on: st
     both = lk.filter(F.col("key").isNotNull()).join(rk.filter(F.col("key").isNotNull()), "key").agg(
         F.count(F.lit(1)).alias("shared_keys"),
         F.sum(F.col("nl").cast("decimal(38,0)") * F.col("nr").cast("decimal(38,0)")).alias("join_rows"))
-    out = lsum.crossJoin(rsum).crossJoin(both)
+    # Three whole-table aggregates of one row each.
+    out = lsum.crossJoin(F.broadcast(rsum)).crossJoin(F.broadcast(both))
     return out.select(
         F.coalesce("left_rows", F.lit(0)).cast("long").alias("left_rows"),
         F.coalesce("left_nulls", F.lit(0)).cast("long").alias("left_nulls"),

@@ -124,7 +124,7 @@ def readout_checks(sessions: DataFrame, a: str = ARM_A, b: str = ARM_B) -> DataF
     """One row: users per arm, their percent gap, and users seen in both arms."""
     test = test_rows(sessions, a, b)
     overlap = ex.group_overlap(test, "user_id", "test_group").agg(F.count(F.lit(1)).alias("users_in_both"))
-    return ex.group_balance(test, "user_id", "test_group", a, b).crossJoin(overlap)
+    return ex.group_balance(test, "user_id", "test_group", a, b).crossJoin(F.broadcast(overlap))
 
 
 def ab_readout(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A, b: str = ARM_B,
