@@ -14,7 +14,7 @@ from assay.functions.bins import cut_label, cut_ordinal
 from assay.functions.text import fold_key
 from assay.operators.clean import downcast_plan
 from assay.operators.common import attach_global
-from assay.operators.distributions import outlier_fences
+from assay.operators.distributions import box_stats, outlier_fences
 from assay.operators.joins import join_aggregated
 from assay.operators.profile import join_key_audit, row_loss_audit
 from assay.operators.ranking import top_k
@@ -164,6 +164,11 @@ def funding_outlier_fences(companies: DataFrame) -> DataFrame:
     return outlier_fences(companies, "funding_total")
 
 
+def funding_box_stats(companies: DataFrame) -> DataFrame:
+    """Box-plot numbers of company funding totals per status (null status dropped)."""
+    return box_stats(companies.filter(F.col("status").isNotNull()), "funding_total", ["status"]).drop("iqr")
+
+
 def people_company_join_audit(people: DataFrame, companies: DataFrame) -> DataFrame:
     return join_key_audit(people, companies, "company_id", "company_id")
 
@@ -242,6 +247,10 @@ def run_funding_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_outlier_fences(_companies(spark, data_dir))
 
 
+def run_funding_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funding_box_stats(_companies(spark, data_dir))
+
+
 def run_people_company_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_company_join_audit(read_table(spark, data_dir, "people"), _companies(spark, data_dir))
 

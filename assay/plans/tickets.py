@@ -16,7 +16,7 @@ from assay.functions.calendar import WEEKDAYS, is_weekend, iso_weekday, season
 from assay.functions.numeric import pct_change, ratio
 from assay.operators import experiments as ex
 from assay.operators.clean import replace_values
-from assay.operators.distributions import histogram
+from assay.operators.distributions import box_stats, histogram
 from assay.operators.filters import drop_non_finite, trim_quantile_by_segment
 from assay.operators.joins import convert_currency as _convert
 from assay.operators.profile import duplicate_report, row_loss_audit
@@ -132,6 +132,11 @@ def revenue_histogram(orders: DataFrame, bins: int = 25) -> DataFrame:
     return histogram(finite, "revenue", bins, ["currency_code"])
 
 
+def revenue_box_stats(orders: DataFrame) -> DataFrame:
+    """Box-plot numbers of finite order revenue per currency: quartiles, fences, whiskers, outliers."""
+    return box_stats(drop_non_finite(orders, ["revenue"]), "revenue", ["currency_code"]).drop("iqr")
+
+
 def approx_revenue_quantiles(orders: DataFrame, events: DataFrame, qs=(0.25, 0.5, 0.75, 0.99),
                              accuracy: int = 10000) -> DataFrame:
     """Bounded-memory quantile sketches of revenue per event type (rank error about 1/accuracy)."""
@@ -294,6 +299,10 @@ def run_revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_histogram(read_table(spark, data_dir, "ticket_orders"))
 
 
+def run_revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_box_stats(read_table(spark, data_dir, "ticket_orders"))
+
+
 def run_approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_revenue_quantiles(read_table(spark, data_dir, "ticket_orders"),
                                     read_table(spark, data_dir, "ticket_events"))
