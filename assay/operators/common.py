@@ -15,8 +15,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """
     keys = list(keys)
     if not keys:
-        # Without keys the right side is a whole-table aggregate: one row, broadcast.
-        return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(F.broadcast(right), how=how)
+        # Without keys the right side is a whole-table aggregate of exactly one row.
+        return attach_global(left, right)
     tag = "__r_"
     renamed = right.select(*[F.col(f"`{c}`").alias(tag + c) if c in keys else F.col(f"`{c}`")
                              for c in right.columns])
@@ -31,6 +31,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def attach_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row table (a whole-table aggregate) on every row.
 
-    The right side is a global aggregate, so it has exactly one row and is broadcast.
+    Each column becomes an uncorrelated scalar subquery, so no join is planned: Spark merges
+    the subqueries over the same aggregate into one, runs it once and reads its values as
+    constants. A second row in ``one_row`` is an error rather than a silent row multiplier;
+    no row gives nulls.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.withColumns({c: one_row.select(F.col(f"`{c}`")).scalar() for c in one_row.columns})

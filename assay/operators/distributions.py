@@ -34,8 +34,10 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     """
     by = list(by)
     rows = df.filter(F.col(value).isNotNull())
+    # Without groups the aggregate still yields one (all-null) row on empty input; drop it so
+    # an empty input has no bins, as an empty group has none.
     ranges = rows.groupBy(*_cols(by)).agg(F.min(value).cast("double").alias("__min"),
-                                          F.max(value).cast("double").alias("__max"))
+                                          F.max(value).cast("double").alias("__max")).filter(F.col("__min").isNotNull())
     binned = join_null_safe(rows.select(*_cols(by), F.col(value)), ranges, by).withColumn(
         "bin", equal_width_bin(F.col(value).cast("double"), F.col("__min"), F.col("__max"), bins))
     counts = binned.groupBy(*_cols(by), "bin").agg(F.count(F.lit(1)).alias("count"))

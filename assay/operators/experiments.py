@@ -240,19 +240,21 @@ def sample_size_per_arm(effect_size: Column, alpha: Column, power: Column) -> Co
     return F.lit(2.0) * F.pow(z_sum / effect_size, 2)
 
 
-def experiment_plan(daily_users: DataFrame, designs: DataFrame, users_col: str = "users",
-                    by: Sequence[str] = ()) -> DataFrame:
-    """Sample size and duration for each design row against mean daily traffic per segment.
+def experiment_plan(daily_users: DataFrame, designs: Sequence[tuple[float, float, float]],
+                    users_col: str = "users", by: Sequence[str] = ()) -> DataFrame:
+    """Sample size and duration for each design against mean daily traffic per segment.
 
     ``daily_users`` has one row per (segment, day) with the distinct-unit count; ``designs``
-    has columns ``effect_size``, ``alpha`` and ``power``. Duration in days is
-    ``ceil(2 n / ceil(mean daily users))`` with the unrounded ``n``.
+    lists ``(effect_size, alpha, power)`` parameter triples, expanded on each segment's
+    aggregated row. Duration in days is ``ceil(2 n / ceil(mean daily users))`` with the
+    unrounded ``n``.
     """
     traffic = daily_users.groupBy(*_cols(by)).agg(F.avg(users_col).alias("mean_daily_users"))
-    plan = designs.select("effect_size", "alpha", "power",
-                          sample_size_per_arm(F.col("effect_size"), F.col("alpha"), F.col("power")).alias("n_per_arm"))
-    joined = traffic.crossJoin(F.broadcast(plan))
-    return joined.select(
+    grid = F.array(*[F.struct(F.lit(float(e)).alias("effect_size"), F.lit(float(a)).alias("alpha"),
+                              F.lit(float(p)).alias("power")) for e, a, p in designs])
+    expanded = traffic.select(*_cols(by), "mean_daily_users", F.inline(grid))
+    plan = expanded.withColumn("n_per_arm", sample_size_per_arm(F.col("effect_size"), F.col("alpha"), F.col("power")))
+    return plan.select(
         *_cols(by), "effect_size", "alpha", "power", "n_per_arm",
         F.ceil("n_per_arm").cast("long").alias("n_per_arm_ceil"), "mean_daily_users",
         F.ceil(F.lit(2.0) * F.col("n_per_arm") / F.ceil("mean_daily_users")).cast("long").alias("days"))

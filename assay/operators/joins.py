@@ -40,13 +40,14 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str, currency: str
     Base currency passes through; a ``convertible`` currency becomes
     ``amount / nominal * rate`` when a rate row has the same day and currency, else null;
     any other currency is null. ``found`` names an optional flag: the base currency, or a
-    rate row matched. The rates table has one row per day and currency, so it is a bounded
-    broadcast side.
+    rate row matched. The rates table has one row per day and currency; no broadcast is
+    forced, so Spark broadcasts it when its measured size is under the broadcast threshold
+    (adaptive execution re-checks after the de-duplication) and shuffles both sides otherwise.
     """
     r = daily_rates(rates, rate_day, rate_currency).select(
         F.col(rate_day).alias("__rday"), F.col(rate_currency).alias("__rcur"),
         F.col(nominal).alias("__nominal"), F.col(rate).alias("__rate"), F.lit(True).alias("__hit"))
-    joined = df.join(F.broadcast(r), (F.col(day) == F.col("__rday")) & (F.col(currency) == F.col("__rcur")), "left")
+    joined = df.join(r, (F.col(day) == F.col("__rday")) & (F.col(currency) == F.col("__rcur")), "left")
     amt, cur = F.col(amount).cast("double"), F.col(currency)
     value = (F.when(cur == base, amt)
               .when(cur.isin(*convertible) & F.col("__hit"), amt / F.col("__nominal") * F.col("__rate")))
@@ -73,7 +74,7 @@ def join_daily_rates(df: DataFrame, rates: DataFrame, day: str, currency: str,
     """Attach the rate row of the row's own day and currency (not as-of: a missing day is null)."""
     r = daily_rates(rates, rate_day, rate_currency)
     cond = (F.col(day) == r[rate_day]) & (F.col(currency) == r[rate_currency])
-    return df.join(F.broadcast(r), cond, "left").drop(rate_day, rate_currency)
+    return df.join(r, cond, "left").drop(rate_day, rate_currency)
 
 
 def join_back(detail: DataFrame, summary: DataFrame, on: Sequence[str] | str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.functions.numeric import ratio
+from assay.operators.common import attach_global
 
 
 def _q(name: str) -> Column:
@@ -141,7 +142,7 @@ def join_key_audit(left: DataFrame, right: DataFrame, left_on: str, right_on: st
         F.count(F.lit(1)).alias("shared_keys"),
         F.sum(F.col("nl").cast("decimal(38,0)") * F.col("nr").cast("decimal(38,0)")).alias("join_rows"))
     # Three whole-table aggregates of one row each.
-    out = lsum.crossJoin(F.broadcast(rsum)).crossJoin(F.broadcast(both))
+    out = attach_global(attach_global(lsum, rsum), both)
     return out.select(
         F.coalesce("left_rows", F.lit(0)).cast("long").alias("left_rows"),
         F.coalesce("left_nulls", F.lit(0)).cast("long").alias("left_nulls"),

@@ -28,15 +28,19 @@ def top_k_with_other(df: DataFrame, label: str, value: str, k: int, other_label:
                      tiebreak: Sequence[Column] | None = None, name: str = "position") -> DataFrame:
     """Top ``k`` rows by ``value`` plus one remainder row (position k + 1) summing the rest.
 
+    ``df`` has one row per label. The top rows come from a take-ordered (each partition keeps
+    its own best ``k``), so no window or sort runs over every label; the remainder is an
+    anti-join against those ``k`` rows (a broadcast of at most ``k`` rows) and one aggregate.
     The remainder row exists only when there are more than ``k`` labels.
     """
     order = [F.col(value).desc_nulls_last(), *(tiebreak or [F.col(label).asc()])]
-    ranked = with_position(df.select(label, value), order, name)
-    top = ranked.filter(F.col(name) <= k)
-    rest = (ranked.filter(F.col(name) > k)
-                  .agg(F.sum(value).alias(value), F.count(F.lit(1)).alias("__n"))
-                  .filter(F.col("__n") > 0)
-                  .select(F.lit(k + 1).alias(name), F.lit(other_label).alias(label), F.col(value)))
+    rows = df.select(label, value)
+    top = top_k(rows, order, k, name)
+    taken = F.broadcast(top.select(F.col(label).alias("__label")))
+    rest = (rows.join(taken, F.col(label).eqNullSafe(F.col("__label")), "left_anti")
+                .agg(F.sum(value).alias(value), F.count(F.lit(1)).alias("__n"))
+                .filter(F.col("__n") > 0)
+                .select(F.lit(k + 1).alias(name), F.lit(other_label).alias(label), F.col(value)))
     return top.select(name, label, value).unionByName(rest)
 
 

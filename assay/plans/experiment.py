@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.numeric import ratio
 from assay.operators import experiments as ex
+from assay.operators.common import attach_global
 from assay.operators.ranks import positions
 from assay.sources import read_table
 
@@ -64,9 +65,29 @@ def experiment_plan(sessions: DataFrame, effect_size: float = 0.03, alpha: float
     """Sample size per arm and duration in days from the pre-test (arm-less) traffic history."""
     history = sessions.filter(F.col("test_group").isNull())
     per_day = history.groupBy("session_date").agg(F.count_distinct("user_id").alias("users"))
-    designs = sessions.sparkSession.createDataFrame(
-        [(float(effect_size), float(alpha), float(power))], "effect_size double, alpha double, power double")
-    return ex.experiment_plan(per_day, designs)
+    return ex.experiment_plan(per_day, [(effect_size, alpha, power)])
+
+
+def experiment_progress(sessions: DataFrame, effect_size: float = 0.03, alpha: float = 0.05, power: float = 0.8,
+                        a: str = ARM_A, b: str = ARM_B) -> DataFrame:
+    """Per arm: users, sessions and days enrolled so far, against the plan from pre-test traffic.
+
+    ``sample_reached`` is users over the planned sample per arm; ``days_left`` is the planned
+    duration minus the calendar days the arm has run (never below 0). Both are read off one
+    aggregate per arm and the one-row plan, so the report costs two aggregations of the table.
+    """
+    test = distinct_sessions(test_rows(sessions, a, b))
+    per_arm = test.groupBy("test_group").agg(
+        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("sessions"),
+        F.min("session_date").alias("first_day"), F.max("session_date").alias("last_day"),
+        F.count_distinct("session_date").alias("days_observed"))
+    plan = experiment_plan(sessions, effect_size, alpha, power).select("n_per_arm_ceil", F.col("days").alias("planned_days"))
+    elapsed = (F.datediff("last_day", "first_day") + 1).cast("long")
+    return attach_global(per_arm, plan).select(
+        "test_group", "users", "sessions", "first_day", "last_day", elapsed.alias("days_elapsed"),
+        F.col("days_observed").cast("long"), "n_per_arm_ceil", "planned_days",
+        ratio(F.col("users"), F.col("n_per_arm_ceil")).alias("sample_reached"),
+        F.greatest(F.col("planned_days") - elapsed, F.lit(0).cast("long")).alias("days_left"))
 
 
 def group_balance(sessions: DataFrame, a: str = ARM_A, b: str = ARM_B) -> DataFrame:
@@ -124,7 +145,7 @@ def readout_checks(sessions: DataFrame, a: str = ARM_A, b: str = ARM_B) -> DataF
     """One row: users per arm, their percent gap, and users seen in both arms."""
     test = test_rows(sessions, a, b)
     overlap = ex.group_overlap(test, "user_id", "test_group").agg(F.count(F.lit(1)).alias("users_in_both"))
-    return ex.group_balance(test, "user_id", "test_group", a, b).crossJoin(F.broadcast(overlap))
+    return attach_global(ex.group_balance(test, "user_id", "test_group", a, b), overlap)
 
 
 def ab_readout(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A, b: str = ARM_B,
@@ -196,6 +217,10 @@ def run_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_difference(load_sessions(spark, data_dir))
 
 
+def run_experiment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_progress(load_sessions(spark, data_dir))
+
+
 def run_ab_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     from assay.session import stage_table
 

@@ -14,7 +14,7 @@ from assay.functions.bins import cut_label, cut_ordinal
 from assay.functions.text import fold_key
 from assay.operators.clean import downcast_plan
 from assay.operators.common import attach_global
-from assay.operators.distributions import box_stats, outlier_fences
+from assay.operators.distributions import box_stats, histogram, outlier_fences
 from assay.operators.joins import join_aggregated
 from assay.operators.profile import join_key_audit, row_loss_audit
 from assay.operators.ranking import top_k
@@ -150,12 +150,22 @@ def rounds_by_status(companies: DataFrame) -> DataFrame:
                       "status_p90", "status_p99", "global_p90", "global_p99")
 
 
-def category_price_spread(companies: DataFrame, acquisitions: DataFrame, k: int = 10) -> DataFrame:
-    """Categories with the highest median acquisition price, and the interquartile spread."""
+def category_price_quartiles(companies: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Per company category: acquired companies priced at 2 or more, price quartiles and spread.
+
+    A company's price is the highest price of its acquisitions; the lower prices (0 and 1)
+    mark symbolic deals and are left out.
+    """
     priced = company_max_price(companies.select("company_id", "category_code"), acquisitions)
     priced = priced.filter(F.col("max_price").isNotNull() & (F.col("max_price") >= 2) & F.col("category_code").isNotNull())
     q = exact_quantiles(priced, "max_price", [0.25, 0.5, 0.75], ["category_code"], names=["p25", "median_price", "p75"])
-    q = q.withColumn("spread", F.col("p75") - F.col("p25")).withColumnRenamed("n", "companies")
+    return q.withColumn("spread", F.col("p75") - F.col("p25")).withColumnRenamed("n", "companies").select(
+        "category_code", "companies", "p25", "median_price", "p75", "spread")
+
+
+def category_price_spread(companies: DataFrame, acquisitions: DataFrame, k: int = 10) -> DataFrame:
+    """Categories with the highest median acquisition price, and the interquartile spread."""
+    q = category_price_quartiles(companies, acquisitions)
     top = top_k(q, [F.col("median_price").desc(), F.col("spread").desc(), F.col("category_code").asc()], k)
     return top.select(F.col("position").cast("int"), "category_code", "companies", "median_price", "spread")
 
@@ -169,6 +179,16 @@ def funding_box_stats(companies: DataFrame) -> DataFrame:
     return box_stats(companies.filter(F.col("status").isNotNull()), "funding_total", ["status"]).drop("iqr")
 
 
+def acquisition_price_box_stats(acquisitions: DataFrame) -> DataFrame:
+    """Box-plot numbers of deal prices after keeping one deal per buyer and target."""
+    return box_stats(acquisitions_dedup(acquisitions), "price_amount").drop("iqr")
+
+
+def acquisition_price_histogram(acquisitions: DataFrame, bins: int = 25) -> DataFrame:
+    """Deal counts in equal-width price bins after keeping one deal per buyer and target."""
+    return histogram(acquisitions_dedup(acquisitions), "price_amount", bins)
+
+
 def people_company_join_audit(people: DataFrame, companies: DataFrame) -> DataFrame:
     return join_key_audit(people, companies, "company_id", "company_id")
 
@@ -243,6 +263,10 @@ def run_category_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_price_spread(_companies(spark, data_dir), read_table(spark, data_dir, "acquisitions"))
 
 
+def run_category_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_price_quartiles(_companies(spark, data_dir), read_table(spark, data_dir, "acquisitions"))
+
+
 def run_funding_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_outlier_fences(_companies(spark, data_dir))
 
@@ -251,6 +275,14 @@ def run_funding_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_box_stats(_companies(spark, data_dir))
 
 
+def run_acquisition_price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acquisition_price_box_stats(read_table(spark, data_dir, "acquisitions"))
+
+
+def run_acquisition_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acquisition_price_histogram(read_table(spark, data_dir, "acquisitions"))
+
+
 def run_people_company_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_company_join_audit(read_table(spark, data_dir, "people"), _companies(spark, data_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assay.functions.numeric import ratio
 from assay.functions.text import contains_all, fold_key, range_midpoint
 from assay.operators.common import join_null_safe
-from assay.operators.distributions import describe, histogram_by
+from assay.operators.distributions import box_stats, describe, histogram_by
 from assay.operators.phik import phik_matrix
 from assay.operators.ranking import top_k
 from assay.operators.ranks import group_mode, keep_first, stacked_quantiles
@@ -111,6 +111,17 @@ def seats_histogram_by_category(venues: DataFrame, bins: int = 20) -> DataFrame:
     return histogram_by(venues, "seats", ["category"], bins)
 
 
+def seats_box_stats(prepared: DataFrame) -> DataFrame:
+    """Box-plot numbers of seats per category: where the few very large venues sit."""
+    return box_stats(prepared, "seats", ["category"]).drop("iqr")
+
+
+def bill_box_stats_by_district(prepared: DataFrame) -> DataFrame:
+    """Box-plot numbers of the average-bill midpoint per district, the outlier check behind
+    comparing districts by median rather than mean."""
+    return box_stats(prepared, "middle_avg_bill", ["district"]).drop("iqr")
+
+
 def venue_phik_matrix(prepared: DataFrame) -> DataFrame:
     cols = ["category", "district", "chain", "is_24_7", "rating", "seats", "middle_avg_bill"]
     return phik_matrix(prepared, cols, ["rating", "seats", "middle_avg_bill"])
@@ -167,5 +178,13 @@ def run_seats_histogram_by_category(spark: SparkSession, data_dir: str) -> DataF
     return seats_histogram_by_category(read_table(spark, data_dir, "venues"))
 
 
+def run_seats_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seats_box_stats(prepared_venues(spark, data_dir))
+
+
+def run_bill_box_stats_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_box_stats_by_district(prepared_venues(spark, data_dir))
+
+
 def run_venue_phik_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return venue_phik_matrix(prepared_venues(spark, data_dir))

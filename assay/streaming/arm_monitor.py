@@ -8,10 +8,14 @@ of event time past the newest session date). Each micro-batch then goes through
 * ``users/``  -- every (day, arm, user) triple seen so far, partitioned by day;
 * ``deltas/`` -- per batch and (day, arm): new sessions, new successes and new users;
 * ``result/`` -- the running totals, republished as a new snapshot version after each batch.
-
-A batch whose deltas are already written is skipped, so a replay after a restart (the
-stream's checkpoint makes Spark re-run an uncommitted batch with the same id and rows)
-never counts twice. Nothing is deleted; replayed user triples only repeat existing rows.
+  Each version records the last batch it includes, and the next version adds only the deltas
+  of later batches to it, so the cost of a batch does not grow with the stream's age.
+
+A batch whose deltas are already written is not recorded again, so a replay after a restart
+(the stream's checkpoint makes Spark re-run an uncommitted batch with the same id and rows)
+never counts twice; the replay still publishes the totals if a stop came between writing
+the deltas and publishing them. Nothing is deleted; replayed user triples only repeat
+existing rows.
 """
 
 from __future__ import annotations
@@ -60,8 +64,13 @@ class ArmMonitorSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self._committed(spark, batch_id):
-            return
+        if not self._committed(spark, batch_id):
+            self.record(batch, batch_id)
+        self.publish(spark, batch_id)
+
+    def record(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's new (day, arm, user) triples and its per-(day, arm) deltas."""
+        spark = batch.sparkSession
         rows = batch.select(*KEYS, "user_id", F.when(F.col("page_counter") >= self.pages, 1).otherwise(0).alias("success"))
         triples = rows.select(*KEYS, "user_id").distinct()
         # The watermark bounds the days one batch can touch, so this list stays small and the
@@ -80,15 +89,51 @@ class ArmMonitorSink:
         delta = counts.join(new_users, KEYS, "full").fillna({"sessions": 0, "successes": 0, "users": 0})
         (delta.withColumn("batch_id", F.lit(batch_id))
               .write.mode("append").partitionBy("batch_id").parquet(self.deltas_path))
-        write_snapshot(self.totals(spark), self.result_path)
+
+    def _published_through(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        try:
+            prev = read_snapshot(spark, self.result_path)
+        except (AnalysisException, FileNotFoundError):
+            return None, -1
+        row = prev.agg(F.max("through_batch").alias("b")).first()
+        if row is None or row["b"] is None:
+            return None, -1
+        return prev, int(row["b"])
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Publish totals through ``batch_id``: the last published totals plus later deltas."""
+        prev, through = self._published_through(spark)
+        if through >= batch_id:
+            return
+        deltas = _read_or_none(spark, self.deltas_path)
+        parts = []
+        if deltas is not None:
+            # batch_id is the partition column, so only the new batches' folders are read.
+            parts.append(deltas.filter((F.col("batch_id") > through) & (F.col("batch_id") <= batch_id))
+                               .select(*KEYS, "sessions", "successes", "users"))
+        if prev is not None:
+            parts.append(prev.select(*KEYS, "sessions", "successes", "users"))
+        if not parts:
+            return
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        out = combined.groupBy(*KEYS).agg(F.sum("sessions").alias("sessions"), F.sum("successes").alias("successes"),
+                                          F.sum("users").alias("users"))
+        write_snapshot(_with_rate(out).withColumn("through_batch", F.lit(batch_id).cast("long")), self.result_path)
 
     def totals(self, spark: SparkSession) -> DataFrame:
+        """Totals recomputed from every recorded delta (a check on the published snapshot)."""
         deltas = spark.read.parquet(self.deltas_path)
         out = deltas.groupBy(*KEYS).agg(F.sum("sessions").alias("sessions"), F.sum("successes").alias("successes"),
                                         F.sum("users").alias("users"))
-        return out.select(*KEYS, F.col("sessions").cast("long"), F.col("successes").cast("long"),
-                          ratio(F.col("successes"), F.col("sessions")).alias("success_rate"),
-                          F.col("users").cast("long"))
+        return _with_rate(out)
+
+
+def _with_rate(totals: DataFrame) -> DataFrame:
+    return totals.select(*KEYS, F.col("sessions").cast("long"), F.col("successes").cast("long"),
+                         ratio(F.col("successes"), F.col("sessions")).alias("success_rate"),
+                         F.col("users").cast("long"))
 
 
 def session_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",

@@ -101,8 +101,7 @@ def test_levene_equals_squared_t_of_deviations(spark):
 
 def test_sample_size_plan(spark):
     days = spark.createDataFrame([(d, 10000) for d in range(5)], "day int, users int")
-    designs = spark.createDataFrame([(0.03, 0.05, 0.8)], "effect_size double, alpha double, power double")
-    r = one(ex.experiment_plan(days, designs))
+    r = one(ex.experiment_plan(days, [(0.03, 0.05, 0.8)]))
     assert r.n_per_arm == pytest.approx(17441.95, abs=0.01)
     assert r.n_per_arm_ceil == 17442
     assert r.days == 4

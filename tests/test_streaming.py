@@ -47,3 +47,24 @@ def test_monitor_restarts_without_double_counting(spark):
     result2 = arm_monitor_result(spark, root)
     expected2 = batch_answer(first.unionByName(second)).select(*result2.columns)
     assert rows_match([tuple(r) for r in result2.collect()], [tuple(r) for r in expected2.collect()]) is None
+
+
+def test_replayed_batch_publishes_totals_recorded_before_a_stop(spark):
+    from assay.streaming.arm_monitor import ArmMonitorSink
+
+    sessions = distinct_sessions(read_table(spark, data_dir("odd"), "app_sessions")).filter(
+        F.col("test_group").isNotNull())
+    first = sessions.filter(F.col("session_date") < "2025-10-30")
+    second = sessions.filter(F.col("session_date") >= "2025-10-30")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = ArmMonitorSink(root)
+    sink(first, 0)
+    # A stop between recording batch 1 and publishing it: the replay must publish, once.
+    sink.record(second, 1)
+    sink(second, 1)
+    sink(second, 1)
+    result = arm_monitor_result(spark, root)
+    expected = batch_answer(sessions).select(*result.columns)
+    assert rows_match([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()]) is None
+    recomputed = sink.totals(spark).select(*result.columns)
+    assert rows_match([tuple(r) for r in recomputed.collect()], [tuple(r) for r in expected.collect()]) is None
