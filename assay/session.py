@@ -33,12 +33,16 @@ def build_session(master: str | None = None, app_name: str = "assay",
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster-wide folder for staged tables and checkpoints.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise a folder under the
-    session's warehouse directory (the shared table location of the cluster).
+    ``spark.checkpoint.dir`` when the session names one. A local-mode session (one machine,
+    so its disk is seen by every executor thread) without one falls back to a folder under
+    its warehouse directory; on a cluster there is no fallback, since a default warehouse
+    path may be local to the driver's machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
+    if not spark.sparkContext.master.startswith("local"):
+        return None
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
     return f"{warehouse.rstrip('/')}/_assay_shared" if warehouse else None
 
