@@ -143,3 +143,60 @@ def test_positions_and_quantiles_agree_across_paths(spark, hot_rows):
         lo, hi = vals[int(pos)], vals[min(int(pos) + 1, len(vals) - 1)]
         assert r.b == pytest.approx(lo + (hi - lo) * (pos - int(pos)))
         assert (r.a, r.c) == (vals[0], vals[-1])
+
+
+def test_attach_global_reads_one_row_and_plans_no_join(spark):
+    from assay.operators.common import attach_global
+
+    df = spark.createDataFrame([(1, 2.0), (2, 3.0), (3, None)], "id int, v double")
+    out = attach_global(df, df.agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n")))
+    assert sorted((r.id, r.total, r.n) for r in out.collect()) == [(1, 5.0, 3), (2, 5.0, 3), (3, 5.0, 3)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Cartesian" not in plan
+    # No row on the right gives nulls, not an empty result.
+    none = attach_global(df, df.filter(F.lit(False)).select(F.col("v").alias("x")))
+    assert [r.x for r in none.collect()] == [None, None, None]
+
+
+def test_top_k_with_other_null_label_and_ties(spark):
+    # A null label and tied values; ties go by label, the null label is kept as its own row.
+    df = spark.createDataFrame([("b", 4.0), ("a", 4.0), (None, 9.0), ("c", 1.0), ("d", None)],
+                               "k string, v double")
+    got = [(r.position, r.k, r.v) for r in top_k_with_other(df, "k", "v", 2).orderBy("position").collect()]
+    assert got == [(1, None, 9.0), (2, "a", 4.0), (3, "other", 5.0)]
+    assert top_k_with_other(df, "k", "v", 5).filter(F.col("k") == "other").count() == 0
+
+
+def test_box_stats_and_histogram_match_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up values: one group holds most rows, one group a single value, some nulls.
+    rows = [("hot", float(rng.randint(0, 200))) for _ in range(300)] + [("one", 7.0)] + \
+           [("mid", rng.gauss(50, 10)) for _ in range(40)] + [("mid", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+
+    def quantile(vals, q):
+        pos = (len(vals) - 1) * q
+        lo = int(pos)
+        hi = min(lo + 1, len(vals) - 1)
+        return vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    got = {r.g: r for r in box_stats(df, "v", ["g"]).collect()}
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        vals = sorted(vals)
+        q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        r = got[g]
+        assert (r.n, r.q1, r.q3) == (len(vals), pytest.approx(q1), pytest.approx(q3))
+        assert r.lower_whisker == min(v for v in vals if v >= lo)
+        assert r.upper_whisker == max(v for v in vals if v <= hi)
+        assert r.outliers == sum(1 for v in vals if v < lo or v > hi)
+    hist = histogram(df, "v", 7, ["g"]).collect()
+    for g, vals in groups.items():
+        counts = [r["count"] for r in sorted((r for r in hist if r.g == g), key=lambda r: r.bin)]
+        assert len(counts) == 7 and sum(counts) == len(vals)
+    assert histogram(df.filter(F.lit(False)), "v", 7).count() == 0
