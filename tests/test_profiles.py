@@ -83,3 +83,5 @@ def test_plans_stay_in_the_jvm(spark, module, name, fn):
     plan = fn(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     if name != "run_venue_phik_matrix":
         assert "Python" not in plan and "ArrowEval" not in plan
+    # No report pairs every row with every row: keyless joins are scalar subqueries.
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
