@@ -253,4 +253,7 @@ def run_live_arm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from assay.session import scratch_path
     from assay.streaming.arm_monitor import run_arm_monitor
 
-    return run_arm_monitor(spark, data_dir, scratch_path(spark, "arm-monitor"), file_glob="app_sessions.parquet")
+    from assay.sources.readers import table_stream_source
+
+    source, pattern = table_stream_source(spark, data_dir, "app_sessions")
+    return run_arm_monitor(spark, source, scratch_path(spark, "arm-monitor"), file_glob=pattern)

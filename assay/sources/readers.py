@@ -18,6 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern for streaming table ``name``: a table stored as a folder of
+    part files streams that folder; a single file streams its parent, filtered to the file."""
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.

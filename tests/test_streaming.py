@@ -68,3 +68,17 @@ def test_replayed_batch_publishes_totals_recorded_before_a_stop(spark):
     assert rows_match([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()]) is None
     recomputed = sink.totals(spark).select(*result.columns)
     assert rows_match([tuple(r) for r in recomputed.collect()], [tuple(r) for r in expected.collect()]) is None
+
+
+def test_monitor_reads_a_table_stored_as_a_folder(spark):
+    from assay.plans.experiment import run_live_arm_monitor
+
+    sessions = read_table(spark, data_dir("odd"), "app_sessions")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Three appends in date order, so the part files arrive in the order they were written.
+    day = F.col("session_date")
+    for part in (day < "2025-10-14", (day >= "2025-10-14") & (day < "2025-10-28"), day >= "2025-10-28"):
+        sessions.filter(part).coalesce(1).write.mode("append").parquet(os.path.join(folder, "app_sessions.parquet"))
+    result = run_live_arm_monitor(spark, folder)
+    expected = batch_answer(sessions).select(*result.columns)
+    assert rows_match([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()]) is None
