@@ -1,4 +1,4 @@
-"""Readers for the raw tables: Parquet by default, CSV exports as the reference delivers them."""
+"""Readers for the raw tables: Parquet by default, and the CSV exports the raw data comes in."""
 
 from __future__ import annotations
 
@@ -18,18 +18,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder on its file system (local, HDFS or an object store)."""
+def _status(spark: SparkSession, path: str):
+    """The file-system status of ``path`` (local, HDFS or an object store), or None if absent."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(p).isDirectory())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    status = _status(spark, path)
+    return status is not None and bool(status.isDirectory())
+
+
+def resolve_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` lives: ``<name>.parquet`` (one file or a folder of part files),
+    else a folder ``<name>`` as a partitioned warehouse table is usually laid out."""
+    path = table_path(data_dir, name)
+    if _status(spark, path) is None:
+        bare = f"{data_dir.rstrip('/')}/{name}"
+        if is_directory(spark, bare):
+            return bare
+    return path
 
 
 def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern for streaming table ``name``: a table stored as a folder of
     part files streams that folder; a single file streams its parent, filtered to the file."""
-    path = table_path(data_dir, name)
+    path = resolve_table(spark, data_dir, name)
     if is_directory(spark, path):
         return path, "*.parquet"
     return data_dir, f"{name}.parquet"
@@ -41,13 +58,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
     Only ``columns`` are selected when given, so the Parquet scan reads just those.
     """
-    df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema_of(name)).parquet(resolve_table(spark, data_dir, name))
     return df.select(*columns) if columns else df
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table exactly as stored (inferred schema), for profiling jobs."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(resolve_table(spark, data_dir, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

@@ -46,3 +46,16 @@ def test_trim_quantile_and_join_audit(spark):
     r = join_key_audit(left, right, "k", "k").first()
     assert (r.left_rows, r.left_nulls, r.left_distinct, r.left_repeated_keys) == (4, 1, 2, 1)
     assert (r.right_rows, r.right_nulls, r.right_distinct, r.shared_keys, r.join_rows) == (3, 1, 2, 1, 2)
+
+
+def test_tables_read_from_a_file_or_a_folder_with_or_without_suffix(spark):
+    from assay.sources import read_table
+    from tests.conftest import data_dir
+
+    venues = read_table(spark, data_dir("odd"), "venues")
+    prices = read_table(spark, data_dir("odd"), "venue_prices")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    venues.repartition(2).write.parquet(f"{root}/venues")
+    prices.repartition(3).write.parquet(f"{root}/venue_prices.parquet")
+    assert sorted(read_table(spark, root, "venues").collect()) == sorted(venues.collect())
+    assert sorted(read_table(spark, root, "venue_prices").collect()) == sorted(prices.collect())
