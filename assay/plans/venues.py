@@ -17,7 +17,7 @@ from assay.operators.distributions import box_stats, describe, histogram_by
 from assay.operators.phik import phik_matrix
 from assay.operators.ranking import top_k
 from assay.operators.ranks import group_mode, keep_first, stacked_quantiles
-from assay.operators.shares import share_of_total
+from assay.operators.shares import share_of_total, share_within_group
 from assay.session import log_rows, publish_table, stage_table
 from assay.sources import read_table, write_snapshot
 
@@ -111,6 +111,23 @@ def seats_histogram_by_category(venues: DataFrame, bins: int = 20) -> DataFrame:
     return histogram_by(venues, "seats", ["category"], bins)
 
 
+def seats_describe_by_category(prepared: DataFrame) -> DataFrame:
+    """Eight-number summary of seats per category."""
+    return describe(prepared, "seats", ["category"])
+
+
+def bill_describe_by_district(prepared: DataFrame) -> DataFrame:
+    """Eight-number summary of the average-bill midpoint per district."""
+    return describe(prepared, "middle_avg_bill", ["district"])
+
+
+def district_category_mix(prepared: DataFrame) -> DataFrame:
+    """Venues per category inside each district, with the category's share of the district:
+    which kinds of venue the central district (or any other) is made of."""
+    counts = prepared.groupBy("district", "category").agg(F.count(F.lit(1)).alias("venues"))
+    return share_within_group(counts, ["district"], "venues")
+
+
 def seats_box_stats(prepared: DataFrame) -> DataFrame:
     """Box-plot numbers of seats per category: where the few very large venues sit."""
     return box_stats(prepared, "seats", ["category"]).drop("iqr")
@@ -178,6 +195,18 @@ def run_seats_histogram_by_category(spark: SparkSession, data_dir: str) -> DataF
     return seats_histogram_by_category(read_table(spark, data_dir, "venues"))
 
 
+def run_seats_describe_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seats_describe_by_category(prepared_venues(spark, data_dir))
+
+
+def run_bill_describe_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_describe_by_district(prepared_venues(spark, data_dir))
+
+
+def run_district_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_category_mix(prepared_venues(spark, data_dir))
+
+
 def run_seats_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return seats_box_stats(prepared_venues(spark, data_dir))
 
