@@ -248,6 +248,24 @@ def device_comparison(orders: DataFrame, a: str = "mobile", b: str = "desktop",
     return t1.unionByName(t2)
 
 
+def device_segment_sizes(orders: DataFrame, a: str = "mobile", b: str = "desktop") -> DataFrame:
+    """Distinct users of the two device segments, their shares and the percent gap: whether the
+    segments are comparable in size before testing them against each other."""
+    return ex.group_balance(orders, "user_id", "device_type_canonical", a, b).select(
+        F.col("users_a").alias(f"users_{a}"), F.col("users_b").alias(f"users_{b}"),
+        F.col("share_a").alias(f"share_{a}"), F.col("share_b").alias(f"share_{b}"), "gap_pct")
+
+
+def device_segment_balance(orders: DataFrame, a: str = "mobile", b: str = "desktop",
+                           covariates=("age_limit", "event_type_main")) -> DataFrame:
+    """Share of each device segment's users per age limit and per event type, so the segments
+    can be seen to be alike before comparing their ordering behaviour."""
+    dev = "device_type_canonical"
+    rows = orders.filter(F.col(dev).isin(a, b))
+    return ex.covariate_balance(rows, "user_id", dev, list(covariates)).select(
+        "covariate", F.col("test_group").alias("segment"), "value", "users", "share")
+
+
 # Jobs over a data folder -----------------------------------------------------------------
 
 def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -340,5 +358,13 @@ def run_service_revenue_top_other(spark: SparkSession, data_dir: str) -> DataFra
     return service_revenue_top_other(prepared_orders(spark, data_dir))
 
 
+def run_device_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_segment_sizes(autumn(prepared_orders(spark, data_dir)))
+
+
+def run_device_segment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_segment_balance(autumn(prepared_orders(spark, data_dir)))
+
+
 def run_device_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_comparison(autumn(prepared_orders(spark, data_dir)))
