@@ -90,6 +90,18 @@ def experiment_progress(sessions: DataFrame, effect_size: float = 0.03, alpha: f
         F.greatest(F.col("planned_days") - elapsed, F.lit(0).cast("long")).alias("days_left"))
 
 
+def sessions_per_user_distribution(sessions: DataFrame) -> DataFrame:
+    """How many users have 1, 2, 3, ... distinct sessions in the history, with their share.
+
+    Two aggregations: distinct sessions per user (map-side combined per user), then users per
+    session count, a table bounded by the largest session count.
+    """
+    per_user = sessions.groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
+    counts = per_user.groupBy("sessions").agg(F.count(F.lit(1)).alias("users"))
+    return attach_global(counts, counts.agg(F.sum("users").alias("__all"))).select(
+        "sessions", "users", ratio(F.col("users"), F.col("__all")).alias("share"))
+
+
 def group_balance(sessions: DataFrame, a: str = ARM_A, b: str = ARM_B) -> DataFrame:
     return ex.group_balance(sessions, "user_id", "test_group", a, b)
 
@@ -217,6 +229,10 @@ def run_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_difference(load_sessions(spark, data_dir))
 
 
+def run_sessions_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions_per_user_distribution(load_sessions(spark, data_dir))
+
+
 def run_experiment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_progress(load_sessions(spark, data_dir))
 
