@@ -1,8 +1,8 @@
 """Command line: list the reports, or run one over a folder of raw tables and write it out.
 
     python -m assay list
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/assay \\
-        -m assay run daily_kpis --data hdfs:///raw --out hdfs:///reports/daily_kpis
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/assay --py-files assay.zip \\
+        assay/cli.py run daily_kpis --data hdfs:///raw --out hdfs:///reports/daily_kpis
 
 ``run`` writes the report as Parquet (or CSV) to a new folder; an existing folder is an
 error, never overwritten. The session is the one ``spark-submit`` configures, with the
