@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assay.functions import stats
 from assay.functions.numeric import ratio
-from assay.operators.ranks import HOT_GROUP_ROWS, largest_group, running_counts
+from assay.operators.ranks import HOT_GROUP_ROWS, group_sizes, running_counts
 
 TEST_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "statistic", "p_value", "reject"]
 
@@ -97,9 +97,9 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
                 .groupBy(*_cols(by), v.alias("__v"))
                 .agg(F.count(F.when(g == a, 1)).alias("__ca"), F.count(F.when(g == b, 1)).alias("__cb"))
                 .withColumn("__t", F.col("__ca") + F.col("__cb")))
-    bound = largest_group(df.filter(g.isin(a, b) & v.isNotNull()), by)
+    largest, total = group_sizes(df.filter(g.isin(a, b) & v.isNotNull()), by)
     ranked = running_counts(counts, by, ["__v"], "__t", slices,
-                            HOT_GROUP_ROWS if hot_rows is None else hot_rows, bound)
+                            HOT_GROUP_ROWS if hot_rows is None else hot_rows, largest, total)
     t = F.col("__t").cast("double")
     midrank = F.col("rows_before").cast("double") + (t + F.lit(1.0)) / F.lit(2.0)
     reduced = ranked.groupBy(*_cols(by)).agg(

@@ -36,54 +36,74 @@ _PART = "__slice"
 HOT_GROUP_ROWS = 2_000_000
 
 
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the largest ``by`` group (one small aggregate job)."""
+def group_sizes(df: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """Rows in the largest ``by`` group and rows in all groups (one small aggregate job)."""
     by = list(by)
     if not by:
-        return df.count()
-    row = df.groupBy(*[F.col(f"`{b}`") for b in by]).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0) if row is not None else 0
+        n = df.count()
+        return n, n
+    row = (df.groupBy(*[F.col(f"`{b}`") for b in by]).count()
+             .agg(F.max("count").alias("m"), F.sum("count").alias("t")).first())
+    if row is None:
+        return 0, 0
+    return int(row["m"] or 0), int(row["t"] or 0)
 
 
-def _num_slices(df: DataFrame, slices: int | None) -> int:
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows in the largest ``by`` group (one small aggregate job)."""
+    return group_sizes(df, by)[0]
+
+
+def _num_slices(df: DataFrame, slices: int | None, rows: int | None = None) -> int:
+    """Explicit ``slices``, else enough slices of at most ``HOT_GROUP_ROWS`` rows for ``rows``
+    rows, and never fewer than the session's shuffle partitions."""
     if slices:
         return slices
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if rows:
+        return max(base, -(-rows // HOT_GROUP_ROWS))
+    return base
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], slices: int | None) -> DataFrame:
-    """Range-partition on ``keys`` and record each row's slice, fixed by a checkpoint."""
+def _sliced(df: DataFrame, keys: Sequence[str], slices: int | None, rows: int | None = None) -> DataFrame:
+    """Range-partition on ``keys`` and record each row's slice, fixed by a checkpoint.
+
+    The slice count grows with ``rows`` (an upper bound on the input's rows), so a slice stays
+    small enough for one task however large the input."""
     from assay.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    n = _num_slices(df, slices)
+    n = _num_slices(df, slices, rows)
     keyed = df.repartitionByRange(n, *_cols(list(keys))).withColumn(_PART, F.spark_partition_id())
     return keyed.checkpoint(eager=True)
 
 
 def running_counts(counts: DataFrame, by: Sequence[str], order: Sequence[str], weight: str,
                    slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS,
-                   largest: int | None = None) -> DataFrame:
+                   largest: int | None = None, total: int | None = None) -> DataFrame:
     """Add ``rows_before`` and ``group_rows`` to a table of distinct ``(by, order)`` keys.
 
     ``rows_before`` is the summed ``weight`` of the rows of the same ``by`` group that sort
     strictly before the row on ``order``; ``group_rows`` is the group's total weight.
     Groups up to ``hot_rows`` distinct keys use one window per group; beyond that every
-    group is split into range slices. ``largest`` may pass a known upper bound on the
-    largest group (such as its raw row count) to skip measuring it.
+    group is split into range slices. ``largest`` and ``total`` may pass known upper bounds on
+    the rows of the largest group and of the whole input (such as raw row counts) to skip
+    measuring them.
     """
     by, order = list(by), list(order)
-    if (largest if largest is not None else largest_group(counts, by)) <= hot_rows:
+    if largest is None:
+        largest, total = group_sizes(counts, by)
+    if largest <= hot_rows:
         ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
         return (counts
                 .withColumn("rows_before", F.coalesce(
                     F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .withColumn("group_rows", F.sum(weight).over(Window.partitionBy(*_cols(by)))))
-    keyed = _sliced(counts, by + order, slices)
+    keyed = _sliced(counts, by + order, slices, total)
     inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order)).rowsBetween(
         Window.unboundedPreceding, -1)
     local = keyed.withColumn("__local_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
@@ -119,8 +139,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     if len(names) != len(qs):
         raise ValueError("one name per quantile")
     # Raw rows per group bound its distinct values, and counting them is a tiny aggregate.
-    bound = largest_group(df.filter(F.col(value).isNotNull()), by)
-    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows, bound)
+    largest, total = group_sizes(df.filter(F.col(value).isNotNull()), by)
+    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows, largest, total)
     v = F.col(value).cast("double")
     before, w, n = F.col("rows_before"), F.col("__w"), F.col("group_rows")
     aggs: list[Column] = [F.first("group_rows").alias("n")]
@@ -178,13 +198,14 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[str], carry: Seq
     beyond that every group is split into range slices.
     """
     by, order, carry = list(by), list(order), list(carry)
-    if largest_group(df, by) <= hot_rows:
+    largest, total = group_sizes(df, by)
+    if largest <= hot_rows:
         ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
         out = df.withColumn(name, F.row_number().over(ordered).cast("int"))
         for c in carry:
             out = out.withColumn(f"prev_{c}", F.lag(F.col(f"`{c}`")).over(ordered))
         return out
-    keyed = _sliced(df, by + order, slices)
+    keyed = _sliced(df, by + order, slices, total)
     inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order))
     local = keyed.withColumn("__local_pos", F.row_number().over(inside))
     for c in carry:

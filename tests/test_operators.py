@@ -200,3 +200,14 @@ def test_box_stats_and_histogram_match_brute_force(spark):
         counts = [r["count"] for r in sorted((r for r in hist if r.g == g), key=lambda r: r.bin)]
         assert len(counts) == 7 and sum(counts) == len(vals)
     assert histogram(df.filter(F.lit(False)), "v", 7).count() == 0
+
+
+def test_slice_count_grows_with_rows(spark):
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(1)
+    assert ranks._num_slices(df, 5, 10 ** 12) == 5
+    assert ranks._num_slices(df, None) == base
+    assert ranks._num_slices(df, None, 10) == base
+    many = ranks.HOT_GROUP_ROWS * (base * 10) + 1
+    assert ranks._num_slices(df, None, many) == base * 10 + 1
+    assert ranks.group_sizes(spark.createDataFrame([("a",), ("a",), ("b",)], "k string"), ["k"]) == (2, 3)
