@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 ARM_A, ARM_B = "A", "B"
 SUCCESS_PAGES = 4
+# Part files per micro-batch when the monitor replays a stored sessions table.
+REPLAY_FILES_PER_BATCH = 64
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
@@ -272,4 +274,6 @@ def run_live_arm_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     from assay.sources.readers import table_stream_source
 
     source, pattern = table_stream_source(spark, data_dir, "app_sessions")
-    return run_arm_monitor(spark, source, scratch_path(spark, "arm-monitor"), file_glob=pattern)
+    # A table of many part files is replayed a few dozen files per micro-batch, not one by one.
+    return run_arm_monitor(spark, source, scratch_path(spark, "arm-monitor"), file_glob=pattern,
+                           files_per_batch=REPLAY_FILES_PER_BATCH)

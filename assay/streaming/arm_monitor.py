@@ -149,10 +149,12 @@ def session_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
 
 
 def start_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",
-                      available_now: bool = True, processing_time: str | None = None):
-    """Start the monitor; state, checkpoint and tables live under ``root`` (a shared folder)."""
+                      available_now: bool = True, processing_time: str | None = None, files_per_batch: int = 1):
+    """Start the monitor; state, checkpoint and tables live under ``root`` (a shared folder).
+
+    ``files_per_batch`` bounds each micro-batch; files are taken oldest first."""
     sink = ArmMonitorSink(root)
-    writer = (session_stream(spark, source_dir, file_glob).writeStream
+    writer = (session_stream(spark, source_dir, file_glob, files_per_batch).writeStream
               .foreachBatch(sink).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start(), sink
@@ -163,9 +165,10 @@ def arm_monitor_result(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, f"{root.rstrip('/')}/result").select(*RESULT_COLUMNS)
 
 
-def run_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet") -> DataFrame:
+def run_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",
+                    files_per_batch: int = 1) -> DataFrame:
     """Process every file available now, wait for the stream to finish, return the totals."""
-    query, _ = start_arm_monitor(spark, source_dir, root, file_glob)
+    query, _ = start_arm_monitor(spark, source_dir, root, file_glob, files_per_batch=files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
