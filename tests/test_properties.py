@@ -80,3 +80,19 @@ def test_reports_survive_repartition(spark):
     plain = daily_success_rate(sessions)
     shuffled = daily_success_rate(sessions.repartition(7, F.col("user_id")))
     assert rows_match([tuple(r) for r in plain.collect()], [tuple(r) for r in shuffled.collect()]) is None
+
+
+@SETTINGS
+@given(values=st.dictionaries(st.text(alphabet="abcdef", min_size=1, max_size=3),
+                              st.integers(min_value=0, max_value=9), min_size=1, max_size=12),
+       k=st.integers(min_value=1, max_value=6))
+def test_top_k_with_other_matches_sorting(spark, values, k):
+    from assay.operators.ranking import top_k_with_other
+
+    df = spark.createDataFrame([(label, float(v)) for label, v in values.items()], "label string, v double")
+    got = [(r.position, r.label, r.v) for r in top_k_with_other(df, "label", "v", k).orderBy("position").collect()]
+    ordered = sorted(values.items(), key=lambda kv: (-kv[1], kv[0]))
+    expect = [(i + 1, label, float(v)) for i, (label, v) in enumerate(ordered[:k])]
+    if len(ordered) > k:
+        expect.append((k + 1, "other", float(sum(v for _, v in ordered[k:]))))
+    assert got == expect
