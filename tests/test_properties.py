@@ -96,3 +96,20 @@ def test_top_k_with_other_matches_sorting(spark, values, k):
     if len(ordered) > k:
         expect.append((k + 1, "other", float(sum(v for _, v in ordered[k:]))))
     assert got == expect
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=40),
+       bins=st.integers(min_value=1, max_value=9))
+def test_histogram_matches_numpy(spark, values, bins):
+    import numpy as np
+
+    from assay.operators.distributions import histogram
+
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    got = [r["count"] for r in histogram(df, "v", bins).orderBy("bin").collect()]
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    expect, _ = np.histogram(values, bins=bins, range=(lo, hi))
+    assert got == [int(c) for c in expect]
