@@ -113,3 +113,20 @@ def test_histogram_matches_numpy(spark, values, bins):
         lo, hi = lo - 0.5, hi + 0.5
     expect, _ = np.histogram(values, bins=bins, range=(lo, hi))
     assert got == [int(c) for c in expect]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "u1", "u2"]), st.integers(0, 30)),
+                     min_size=1, max_size=40))
+def test_sliced_positions_with_default_slice_count(spark, rows):
+    # One key usually holds most rows; the sliced path runs with its default slice count.
+    data = [(u, t, i) for i, (u, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "user string, t int, id int")
+    got = {r.id: (r.position, r.prev_t) for r in ranks.positions(df, ["user"], ["t", "id"], carry=["t"], hot_rows=0).collect()}
+    expect = {}
+    for user in {u for u, _, _ in data}:
+        prev = None
+        for pos, (t, i) in enumerate(sorted((t, i) for u, t, i in data if u == user), start=1):
+            expect[i] = (pos, prev)
+            prev = t
+    assert got == expect
