@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions.bins import cut_label, cut_ordinal
+from assay.functions.bins import cut_ordinal
 from assay.functions.text import fold_key
 from assay.operators.clean import downcast_plan
 from assay.operators.common import attach_global
