@@ -78,3 +78,26 @@ def test_ordering_helpers(spark):
     assert seq == {1: 1, 2: 2, 3: 1}
     top = ranking.top_entity_rows(ev, "user", "id")
     assert {r.user for r in top.collect()} == {"u1"}
+
+
+def test_experiment_progress_counts_each_session_once(spark):
+    import datetime as dt
+
+    from assay.plans.experiment import experiment_progress
+    from assay.sources.schemas import schema_of
+
+    def row(sid, user, day, group):
+        d = dt.date(2025, 10, day)
+        return (sid, user, d, dt.datetime(2025, 10, day, 12), d, 0, 3, "r", "d", group)
+
+    # Made-up sessions: pre-test history (no arm), a copied session row, two arms.
+    rows = [row(f"h{i}", f"u{i % 4}", 1 + i % 2, None) for i in range(8)]
+    rows += [row("a1", "x", 10, "A"), row("a1", "x", 10, "A"), row("a2", "y", 12, "A"), row("b1", "z", 11, "B")]
+    df = spark.createDataFrame(rows, schema_of("app_sessions"))
+    got = {r.test_group: r for r in experiment_progress(df).collect()}
+    a, b = got["A"], got["B"]
+    assert (a.users, a.sessions, a.days_elapsed, a.days_observed) == (2, 2, 3, 2)
+    assert (b.users, b.sessions, b.days_elapsed, b.days_observed) == (1, 1, 1, 1)
+    # 2 users a day in the history; the plan asks for 17,442 per arm, so ceil(2 n / 2) days.
+    assert a.n_per_arm_ceil == 17442 and a.planned_days == 17442
+    assert a.days_left == 17442 - 3 and a.sample_reached == 2 / 17442
