@@ -26,3 +26,11 @@ def test_runs_a_report_into_a_new_folder(spark):
     # A second run into the same folder fails instead of replacing it.
     with pytest.raises(Exception):
         cli.main(["run", "group_balance", "--data", data_dir("odd"), "--out", out])
+
+
+def test_writes_csv_with_a_header(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "top_platforms")
+    assert cli.main(["run", "top_platforms_by_sales", "--data", data_dir("odd"), "--out", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).option("inferSchema", True).csv(out)
+    assert back.columns == ["position", "platform", "total_sales", "games"]
+    assert sorted(r.position for r in back.collect()) == list(range(1, back.count() + 1))
