@@ -109,12 +109,15 @@ class PassageIndex:
         self.vocabulary = pc.unique(distinct.take(pa.array(codes))) if len(codes) else pa.array([], pa.string())
         ids = pc.index_in(distinct, value_set=self.vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)[codes] + 1 if len(codes) else codes
         self.symbols = np.random.default_rng(1).integers(1, 1 << 63, len(self.vocabulary) + 1, dtype=np.uint64)
+        # How often a word occurs in one passage at most.
+        self.most = np.zeros(len(self.vocabulary) + 1, np.int64)
         passages = defaultdict(list)
         for (item, _), start, end in zip(items, starts[:-1].tolist(), starts[1:].tolist()):
             length = min(end - start, MAX_WORDS)
             if length >= MIN_WORDS:
                 for first in np.linspace(start, end - length, math.ceil((end - start) / length)).astype(int).tolist():
                     passages[length].append((item, ids[first:first + length]))
+                    self.most = np.maximum(self.most, np.bincount(ids[first:first + length], minlength=len(self.most)))
         self.classes = []
         for length, found in sorted(passages.items()):
             edits = math.floor((1 - similarity) * length + 1e-9)
@@ -139,12 +142,15 @@ class PassageIndex:
         stream[np.arange(len(codes)) + self.pad * (text + 1)] = ids[codes]
         known_before = np.concatenate([[0], np.cumsum(stream > 0, dtype=np.int32)])
         first_word = starts[:-1] + self.pad * np.arange(1, len(texts) + 1)
+        used_up = self._used_up(stream)
         for length, edits, items, words, known, walks, order, keys in self.classes:
             windows = np.flatnonzero(known_before[length:] - known_before[:-length] >= length - edits)
             for at in range(0, len(windows), CHUNK):
                 start = windows[at:at + CHUNK]
-                inside = stream[start[:, None] + np.arange(length)]
-                near = known[inside].sum(axis=1) - (inside == 0).sum(axis=1) * known[0] >= length - edits
+                places = start[:, None] + np.arange(length)
+                inside = stream[places]
+                # Within the allowed edits this many words have a partner in the item.
+                near = (known[inside] & (used_up[places] < start[:, None])).sum(axis=1) >= length - edits
                 start, inside = start[near], inside[near]
                 rows, found = self._candidates(walks.keys(inside), order, keys) if len(start) else (start, start)
                 for i in range(0, len(rows), CHUNK):
@@ -157,6 +163,21 @@ class PassageIndex:
         hits = hits[np.lexsort([hits[:, 2], hits[:, 4] / np.maximum(hits[:, 3], 1), hits[:, 1], hits[:, 0]])]
         return hits[np.concatenate([[True], np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)])] if len(hits) else hits
 
+    def _used_up(self, stream: np.ndarray) -> np.ndarray:
+        """For each place, the earlier place from which on its word occurs more often than in any passage.
+
+        In a window that holds that earlier place too, the word here has no partner left. This
+        rules out windows of a few words over and over. -1 if there is no such place.
+        """
+        known = np.flatnonzero(stream)
+        order = known[np.argsort(stream[known], kind="stable")]
+        words = stream[order]
+        before = np.arange(len(order)) - self.most[words]
+        same = (before >= 0) & (words[before] == words)
+        out = np.full(len(stream), -1)
+        out[order[same]] = order[before[same]]
+        return out
+
     @staticmethod
     def _candidates(asked: np.ndarray, order: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of window and item that share a key."""
