@@ -24,7 +24,7 @@ PHRASE_WORDS = 4
 # The many trigram features share the weight that the repeated phrases have alone.
 EMPHASIS = np.append(np.full(BUCKETS, BUCKETS ** -0.5), 1.0)
 # Rated documents that a model is fitted on at most, drawn by a hash of their id.
-FIT_ROWS = 6_000
+FIT_ROWS = 4_000
 STEPS, RATE, SHRINK = 400, 0.05, 1e-4
 
 
