@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # Separators of a price range "a–b": en dash or hyphen.
 RANGE_PATTERN = r"(\d+(?:[.,]\d+)?)\s*[–-]\s*(\d+(?:[.,]\d+)?)"
 NUMBER_PATTERN = r"(\d+(?:[.,]\d+)?)"
+# A space between digits that groups thousands, as in "1 500".
+GROUPING_PATTERN = r"(?<=\d)[ \u00A0\u202F](?=\d{3}(?!\d))"
+# Plain decimal numbers; a cast alone also takes forms such as "5d", "0x1p3" and "nan".
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _num(c: Column) -> Column:
@@ -20,15 +24,17 @@ def _num(c: Column) -> Column:
 def range_midpoint(text: Column, prefix: str) -> Column:
     """For text starting with ``prefix``: the mean of an ``a–b`` range, else the lone number.
 
-    Text with another prefix, no number, or null gives null.
+    Digits may be grouped by spaces. Text with another prefix, no number, several numbers that
+    are not a range, or null gives null.
     """
-    rest = F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30))
+    rest = F.when(text.startswith(prefix), F.regexp_replace(F.substring(text, len(prefix) + 1, 1 << 30), GROUPING_PATTERN, ""))
+    numbers = F.regexp_count(rest, F.lit(NUMBER_PATTERN))
     lo = F.regexp_extract(rest, RANGE_PATTERN, 1)
     hi = F.regexp_extract(rest, RANGE_PATTERN, 2)
     single = F.regexp_extract(rest, NUMBER_PATTERN, 1)
     return (F.when(rest.isNull(), F.lit(None).cast("double"))
-             .when(lo != "", (_num(lo) + _num(hi)) / F.lit(2.0))
-             .when(single != "", _num(single))
+             .when((lo != "") & (numbers == 2), (_num(lo) + _num(hi)) / F.lit(2.0))
+             .when(numbers == 1, _num(single))
              .otherwise(F.lit(None).cast("double")))
 
 
@@ -39,7 +45,8 @@ def fold_key(text: Column) -> Column:
 
 def try_number(text: Column) -> Column:
     """Text to double after trimming outer white space; non-numbers become null."""
-    return F.trim(text).try_cast("double")
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
 def snake_case(name: str) -> str:

@@ -123,9 +123,10 @@ def kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) ->
     params = rows.groupBy(*_cols(by)).agg(
         F.count(v).alias("__n"), F.stddev_samp(v).alias("__sd"), F.min(v).alias("__min"), F.max(v).alias("__max"))
     params = params.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
+    spread = (F.col("__n") >= 2) & (F.col("__min") < F.col("__max"))
     counts = rows.groupBy(*_cols(by), v.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
     step = F.when(F.lit(points) > 1, (F.col("__max") - F.col("__min")) / F.lit(float(points - 1))).otherwise(F.lit(0.0))
-    per_value = join_null_safe(counts, params.filter((F.col("__n") >= 2) & (F.col("__h") > 0)), by)
+    per_value = join_null_safe(counts, params.filter(spread), by)
     contrib = (per_value.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
                         .withColumn("__x", F.col("__min") + F.col("i").cast("double") * step)
                         .withColumn("__z", (F.col("__x") - F.col("__v")) / F.col("__h")))
@@ -135,6 +136,5 @@ def kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) ->
         "x", F.col("__min") + F.col("i").cast("double") * step)
     out = join_null_safe(grid, sums, by + ["i"], "left")
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi)) / (F.col("__n").cast("double") * F.col("__h"))
-    ok = (F.col("__n") >= 2) & (F.col("__h") > 0)
     return out.select(*_cols(by), F.col("i").cast("int").alias("i"), "x",
-                      F.when(ok, norm * F.coalesce(F.col("__s"), F.lit(0.0))).alias("density"))
+                      F.when(spread, norm * F.coalesce(F.col("__s"), F.lit(0.0))).alias("density"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assay.functions import stats
 from assay.functions.numeric import ratio
-from assay.operators.ranks import HOT_GROUP_ROWS, group_sizes, running_counts
+from assay.operators.ranks import SLICE_ROWS, running_counts
 
 TEST_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "statistic", "p_value", "reject"]
 
@@ -34,7 +34,9 @@ def _arm_moments(df: DataFrame, group: str, value: str, a: str, b: str, by: Sequ
     return df.groupBy(*_cols(by)).agg(
         F.count(va).alias("n_a"), F.count(vb).alias("n_b"),
         F.avg(va).alias("mean_a"), F.avg(vb).alias("mean_b"),
-        F.var_samp(va).alias("var_a"), F.var_samp(vb).alias("var_b"))
+        F.var_samp(va).alias("var_a"), F.var_samp(vb).alias("var_b"),
+        # Merged variances of equal values can differ from zero by rounding; their range can't.
+        (F.coalesce(F.min(va) < F.max(va), F.lit(False)) | F.coalesce(F.min(vb) < F.max(vb), F.lit(False))).alias("spread"))
 
 
 def _finish(df: DataFrame, by: Sequence[str], alpha: float, extra: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +60,7 @@ def student_t_test(df: DataFrame, value: str, group: str, a: str, b: str,
     ss_b = F.when(F.col("n_b") > 1, (nb - 1) * F.col("var_b")).otherwise(F.lit(0.0))
     pooled = (ss_a + ss_b) / dof
     se = F.sqrt(pooled * (F.lit(1.0) / na + F.lit(1.0) / nb))
-    ok = (F.col("n_a") >= 1) & (F.col("n_b") >= 1) & (dof > 0) & (se > 0)
+    ok = (F.col("n_a") >= 1) & (F.col("n_b") >= 1) & (dof > 0) & F.col("spread") & (se > 0)
     t = F.when(ok, (F.col("mean_a") - F.col("mean_b")) / se)
     m = m.withColumn("statistic", t).withColumn("df", F.when(ok, dof))
     m = m.withColumn("p_value", F.when(ok, stats.p_value_t(F.col("statistic"), F.col("df"), alternative)))
@@ -73,7 +75,7 @@ def welch_t_test(df: DataFrame, value: str, group: str, a: str, b: str,
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     wa, wb = F.col("var_a") / na, F.col("var_b") / nb
     se = F.sqrt(wa + wb)
-    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (se > 0)
+    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & F.col("spread") & (se > 0)
     dof = (wa + wb) * (wa + wb) / (wa * wa / (na - 1) + wb * wb / (nb - 1))
     m = (m.withColumn("statistic", F.when(ok, (F.col("mean_a") - F.col("mean_b")) / se))
           .withColumn("df", F.when(ok, dof)))
@@ -83,7 +85,7 @@ def welch_t_test(df: DataFrame, value: str, group: str, a: str, b: str,
 
 def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
                    alternative: str = "two-sided", alpha: float = 0.05, by: Sequence[str] = (),
-                   continuity: bool = True, slices: int | None = None, hot_rows: int | None = None) -> DataFrame:
+                   continuity: bool = True, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Mann-Whitney U with mid-ranks for ties and the tie-corrected normal approximation.
 
     ``statistic`` is U of arm ``a`` (its rank sum minus n_a(n_a + 1)/2). Ranks come from
@@ -97,9 +99,7 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
                 .groupBy(*_cols(by), v.alias("__v"))
                 .agg(F.count(F.when(g == a, 1)).alias("__ca"), F.count(F.when(g == b, 1)).alias("__cb"))
                 .withColumn("__t", F.col("__ca") + F.col("__cb")))
-    largest, total = group_sizes(df.filter(g.isin(a, b) & v.isNotNull()), by)
-    ranked = running_counts(counts, by, ["__v"], "__t", slices,
-                            HOT_GROUP_ROWS if hot_rows is None else hot_rows, largest, total)
+    ranked = running_counts(counts, by, "__v", "__t", df.count(), slice_rows)
     t = F.col("__t").cast("double")
     midrank = F.col("rows_before").cast("double") + (t + F.lit(1.0)) / F.lit(2.0)
     reduced = ranked.groupBy(*_cols(by)).agg(
@@ -107,13 +107,13 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
         F.sum(F.col("__ca") * midrank).alias("__ra"),
         F.sum(F.col("__ca") * F.col("__v").cast("double")).alias("__sa"),
         F.sum(F.col("__cb") * F.col("__v").cast("double")).alias("__sb"),
-        F.sum(t * t * t - t).alias("__ties"))
+        F.sum(t * t * t - t).alias("__ties"), (F.min("__v") < F.max("__v")).alias("__spread"))
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     big_n = na + nb
     u_a = F.col("__ra") - na * (na + F.lit(1.0)) / F.lit(2.0)
     mu = na * nb / F.lit(2.0)
     sigma = F.sqrt(na * nb / F.lit(12.0) * ((big_n + 1) - F.col("__ties") / (big_n * (big_n - 1))))
-    ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (sigma > 0)
+    ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & F.col("__spread") & (sigma > 0)
     cc = F.lit(0.5 if continuity else 0.0)
     if alternative == "less":
         p = stats.normal_cdf((u_a - mu + cc) / sigma)

@@ -5,19 +5,15 @@ A window partitioned by a group key sends the whole group to one task, and Spark
 when one key holds a large share of the rows. The operators here instead
 
 1. pre-aggregate to one row per (group, value) with a count (map-side combine),
-2. range-partition those rows on (group, value) so that a hot group spans many partitions,
-3. take running sums inside each (partition, group) slice, and
-4. add per-slice offsets from a small table with one row per (partition, group).
-
-The slice assignment is checkpointed into the shared checkpoint folder before it is read
-twice (by the running sums and by the offsets). Range bounds come from sampling, and the
-rows feeding the sampler arrive in shuffle order, so two independent evaluations could
-disagree on slice ids; a checkpoint fixes one assignment, and recomputation after a lost
-executor re-reads it instead of re-sampling.
-
-Every step is a standard Spark shuffle, aggregate or window over bounded slices. On top of
-this: ranks and mid-ranks (Mann-Whitney), exact interpolated quantiles, row positions and
-previous-row values (sequence numbers, gaps between orders) per entity.
+2. cut the value range at approximate quantiles into slices of a bounded share of the rows,
+3. take running sums inside each (group, slice), and
+4. add per-slice offsets from a small table with one row per (group, slice).
+
+The cuts are computed once and become constants of the plan, so every evaluation, also one
+after a lost executor, assigns the same slices. The number of slices follows the number of
+rows; a table that fits one slice has no offsets to add. On top of this: ranks and mid-ranks
+(Mann-Whitney), exact interpolated quantiles, row positions and previous-row values (sequence
+numbers, gaps between orders) per entity.
 """
 
 from __future__ import annotations
@@ -31,92 +27,69 @@ from assay.operators.common import join_null_safe
 
 _PART = "__slice"
 
-# A group with at most this many rows is ordered inside one task (a plain window); larger
-# groups are split into range slices. The largest group is measured before choosing.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def group_sizes(df: DataFrame, by: Sequence[str]) -> tuple[int, int]:
-    """Rows in the largest ``by`` group and rows in all groups (one small aggregate job)."""
-    by = list(by)
-    if not by:
-        n = df.count()
-        return n, n
-    row = (df.groupBy(*[F.col(f"`{b}`") for b in by]).count()
-             .agg(F.max("count").alias("m"), F.sum("count").alias("t")).first())
-    if row is None:
-        return 0, 0
-    return int(row["m"] or 0), int(row["t"] or 0)
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the largest ``by`` group (one small aggregate job)."""
-    return group_sizes(df, by)[0]
-
-
-def _num_slices(df: DataFrame, slices: int | None, rows: int | None = None) -> int:
-    """Explicit ``slices``, else enough slices of at most ``HOT_GROUP_ROWS`` rows for ``rows``
-    rows, and never fewer than the session's shuffle partitions."""
-    if slices:
-        return slices
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if rows:
-        return max(base, -(-rows // HOT_GROUP_ROWS))
-    return base
+# Rows that one slice is meant to hold, and the most slices there are: beyond that slices grow,
+# and their sorts spill.
+SLICE_ROWS = 2_000_000
+MAX_SLICES = 256
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], slices: int | None, rows: int | None = None) -> DataFrame:
-    """Range-partition on ``keys`` and record each row's slice, fixed by a checkpoint.
-
-    The slice count grows with ``rows`` (an upper bound on the input's rows), so a slice stays
-    small enough for one task however large the input."""
-    from assay.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    n = _num_slices(df, slices, rows)
-    keyed = df.repartitionByRange(n, *_cols(list(keys))).withColumn(_PART, F.spark_partition_id())
-    return keyed.checkpoint(eager=True)
-
-
-def running_counts(counts: DataFrame, by: Sequence[str], order: Sequence[str], weight: str,
-                   slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS,
-                   largest: int | None = None, total: int | None = None) -> DataFrame:
-    """Add ``rows_before`` and ``group_rows`` to a table of distinct ``(by, order)`` keys.
-
-    ``rows_before`` is the summed ``weight`` of the rows of the same ``by`` group that sort
-    strictly before the row on ``order``; ``group_rows`` is the group's total weight.
-    Groups up to ``hot_rows`` distinct keys use one window per group; beyond that every
-    group is split into range slices. ``largest`` and ``total`` may pass known upper bounds on
-    the rows of the largest group and of the whole input (such as raw row counts) to skip
-    measuring them.
+def _as_number(df: DataFrame, column: str) -> Column:
+    """``column`` as a number in the same order (text has none and stays in one slice)."""
+    c, kind = F.col(f"`{column}`"), df.schema[column].dataType.typeName()
+    if kind == "string":
+        return F.lit(0.0)
+    if kind == "date":
+        c = F.unix_date(c)
+    elif kind.startswith("timestamp"):
+        c = c.cast("timestamp")
+    return c.cast("double")
+
+
+def _slice_of(value: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """How many ``cuts`` are at most ``value``, by a binary search; nulls are in slice 0."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    return F.when(value >= cuts[middle], _slice_of(value, cuts[middle + 1:], first + middle + 1)).otherwise(
+        _slice_of(value, cuts[:middle], first))
+
+
+def _sliced(df: DataFrame, column: str, rows: int, slice_rows: int) -> tuple[DataFrame, int]:
+    """Add each row's slice along ``column``; returns the number of slices too."""
+    wanted = min(MAX_SLICES, -(-rows // slice_rows))
+    cuts: list[float] = []
+    if wanted > 1:
+        shares = [i / wanted for i in range(1, wanted)]
+        cuts = sorted(set(df.agg(F.percentile_approx(_as_number(df, column), shares, 10_000)).first()[0] or []))
+    return df.withColumn(_PART, _slice_of(_as_number(df, column), cuts)), len(cuts) + 1
+
+
+def running_counts(counts: DataFrame, by: Sequence[str], value: str, weight: str, rows: int,
+                   slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``rows_before`` and ``group_rows`` to a table of distinct ``(by, value)`` keys.
+
+    ``rows_before`` is the summed ``weight`` of the rows of the same ``by`` group with a smaller
+    ``value``; ``group_rows`` is the group's total weight. ``rows`` is an upper bound on the
+    table's rows and sets the number of slices.
     """
-    by, order = list(by), list(order)
-    if largest is None:
-        largest, total = group_sizes(counts, by)
-    if largest <= hot_rows:
-        ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
-        return (counts
-                .withColumn("rows_before", F.coalesce(
-                    F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                .withColumn("group_rows", F.sum(weight).over(Window.partitionBy(*_cols(by)))))
-    keyed = _sliced(counts, by + order, slices, total)
-    inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = keyed.withColumn("__local_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    slices_tbl = keyed.groupBy(_PART, *_cols(by)).agg(F.sum(weight).alias("__slice_rows"))
+    by = list(by)
+    keyed, slices = _sliced(counts, value, rows, slice_rows)
+    inside = Window.partitionBy(*_cols(by), _PART).orderBy(F.col(f"`{value}`")).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("rows_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    if slices == 1:
+        return local.withColumn("group_rows", F.sum(weight).over(Window.partitionBy(*_cols(by), _PART))).drop(_PART)
     along = Window.partitionBy(*_cols(by)).orderBy(_PART)
-    offsets = (slices_tbl
+    offsets = (keyed.groupBy(*_cols(by), _PART).agg(F.sum(weight).alias("__slice_rows"))
                .withColumn("__offset", F.coalesce(
                    F.sum("__slice_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("group_rows", F.sum("__slice_rows").over(Window.partitionBy(*_cols(by))))
                .drop("__slice_rows"))
-    out = join_null_safe(local, offsets, [_PART] + by)
-    return (out.withColumn("rows_before", F.col("__local_before") + F.col("__offset"))
-               .drop("__local_before", "__offset", _PART))
+    return (join_null_safe(local, offsets, [_PART] + by)
+            .withColumn("rows_before", F.col("rows_before") + F.col("__offset")).drop("__offset", _PART))
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -127,8 +100,7 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, slices: int | None = None,
-                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                    names: Sequence[str] | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (pandas' default).
 
     Returns one row per ``by`` group with ``n`` (non-null values) and one column per quantile,
@@ -138,9 +110,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     names = list(names) if names else [f"q_{str(q).replace('.', '_')}" for q in qs]
     if len(names) != len(qs):
         raise ValueError("one name per quantile")
-    # Raw rows per group bound its distinct values, and counting them is a tiny aggregate.
-    largest, total = group_sizes(df.filter(F.col(value).isNotNull()), by)
-    ranked = running_counts(value_counts(df, value, by), by, [value], "__w", slices, hot_rows, largest, total)
+    ranked = running_counts(value_counts(df, value, by), by, value, "__w", df.count(), slice_rows)
     v = F.col(value).cast("double")
     before, w, n = F.col("rows_before"), F.col("__w"), F.col("group_rows")
     aggs: list[Column] = [F.first("group_rows").alias("n")]
@@ -162,7 +132,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
 
 
 def stacked_quantiles(df: DataFrame, columns: Sequence[str], q: float, by: Sequence[str] = (),
-                      names: Sequence[str] | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                      names: Sequence[str] | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One exact quantile of several columns per group in a single ranking pass.
 
     The columns are stacked into (column, value) rows and ranked per (group, column), so
@@ -174,7 +144,7 @@ def stacked_quantiles(df: DataFrame, columns: Sequence[str], q: float, by: Seque
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("__metric"), F.col(f"`{c}`").cast("double").alias("__x"))
                                 for c in columns]))
     long = df.select(*_cols(by), stack.alias("__s")).select(*_cols(by), "__s.__metric", "__s.__x")
-    q_long = exact_quantiles(long, "__x", [q], by + ["__metric"], names=["__q"], hot_rows=hot_rows)
+    q_long = exact_quantiles(long, "__x", [q], by + ["__metric"], names=["__q"], slice_rows=slice_rows)
     wide = q_long.groupBy(*_cols(by)).agg(
         *[F.max(F.when(F.col("__metric") == c, F.col("__q"))).alias(n) for c, n in zip(columns, names)])
     return wide
@@ -189,44 +159,33 @@ def group_mode(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "m
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[str], carry: Sequence[str] = (),
-              name: str = "position", slices: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+              name: str = "position", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Number rows 1, 2, ... within each ``by`` group in ``order`` and carry previous-row values.
 
     ``order`` must be unique within a group (add an id as the last key). For each column
     ``c`` in ``carry`` a column ``prev_<c>`` holds the value on the previous row of the group,
-    null on the group's first row. Groups up to ``hot_rows`` rows use one window per group;
-    beyond that every group is split into range slices.
+    null on the group's first row. Groups spread over slices of the first ``order`` column.
     """
     by, order, carry = list(by), list(order), list(carry)
-    largest, total = group_sizes(df, by)
-    if largest <= hot_rows:
-        ordered = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
-        out = df.withColumn(name, F.row_number().over(ordered).cast("int"))
-        for c in carry:
-            out = out.withColumn(f"prev_{c}", F.lag(F.col(f"`{c}`")).over(ordered))
-        return out
-    keyed = _sliced(df, by + order, slices, total)
-    inside = Window.partitionBy(_PART, *_cols(by)).orderBy(*_cols(order))
-    local = keyed.withColumn("__local_pos", F.row_number().over(inside))
+    keyed, slices = _sliced(df, order[0], df.count(), slice_rows)
+    inside = Window.partitionBy(*_cols(by), _PART).orderBy(*_cols(order))
+    local = keyed.withColumn(name, F.row_number().over(inside))
     for c in carry:
         local = local.withColumn(f"prev_{c}", F.lag(F.col(f"`{c}`")).over(inside))
+    if slices == 1:
+        return local.withColumn(name, F.col(name).cast("int")).drop(_PART)
     ends = [F.count(F.lit(1)).alias("__slice_rows")]
     if carry:
         ends.append(F.max_by(F.struct(*_cols(carry)), F.struct(*_cols(order))).alias("__last"))
-    slices_tbl = keyed.groupBy(_PART, *_cols(by)).agg(*ends)
     along = Window.partitionBy(*_cols(by)).orderBy(_PART)
-    offsets = slices_tbl.withColumn("__offset", F.coalesce(
+    offsets = keyed.groupBy(*_cols(by), _PART).agg(*ends).withColumn("__offset", F.coalesce(
         F.sum("__slice_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     if carry:
         offsets = offsets.withColumn("__carry", F.lag("__last").over(along)).drop("__last")
-    offsets = offsets.drop("__slice_rows")
-    out = join_null_safe(local, offsets, [_PART] + by)
-    out = out.withColumn(name, (F.col("__local_pos") + F.col("__offset")).cast("int"))
+    out = join_null_safe(local, offsets.drop("__slice_rows"), [_PART] + by)
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(F.col("__local_pos") == 1, F.col(f"__carry.`{c}`"))
-                             .otherwise(F.col(f"prev_{c}")))
-    drop = ["__local_pos", "__offset", _PART] + (["__carry"] if carry else [])
-    return out.drop(*drop)
+        out = out.withColumn(f"prev_{c}", F.when(F.col(name) == 1, F.col(f"__carry.`{c}`")).otherwise(F.col(f"prev_{c}")))
+    return out.withColumn(name, (F.col(name) + F.col("__offset")).cast("int")).drop("__offset", "__carry", _PART)
 
 
 def sort_key(df: DataFrame, column: str, direction: str = "asc", nulls: str = "last") -> list[Column]:

@@ -219,12 +219,12 @@ def run_split_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out the companies, log rows dropped as all-null or repeated, publish the table."""
     raw = _raw(spark, data_dir)
     log_rows("export split", split_audit(raw))
-    return publish_table(split_companies(raw), "companies")
+    return publish_table(split_companies(raw), "companies", data_dir)
 
 
 def run_split_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out the funding rounds and publish the table."""
-    return publish_table(split_rounds(_raw(spark, data_dir)), "funding_rounds")
+    return publish_table(split_rounds(_raw(spark, data_dir)), "funding_rounds", data_dir)
 
 
 def run_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -287,7 +287,7 @@ def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, events, rates = load(spark, data_dir)
     finite, trimmed = trimmed_orders(orders)
     trimmed = stage_table(trimmed, "trimmed-orders")
-    prepared = publish_table(enrich_orders(merge_repeats(trimmed), events, rates), "prepared_orders")
+    prepared = publish_table(enrich_orders(merge_repeats(trimmed), events, rates), "prepared_orders", data_dir)
     log_rows("order stages", row_loss_audit([("raw", orders), ("finite_revenue", finite),
                                              ("trim_p99_by_currency", trimmed), ("dedup_business_key", prepared)]))
     return prepared

@@ -160,7 +160,7 @@ def run_prepare_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     log_rows("venues merged as case duplicates",
              venue_case_duplicates(read_table(spark, data_dir, "venues")).agg(
                  F.count(F.lit(1)).alias("groups"), F.sum(F.col("rows") - 1).alias("rows_merged")))
-    return publish_table(_prepare(spark, data_dir), "prepared_venues")
+    return publish_table(_prepare(spark, data_dir), "prepared_venues", data_dir)
 
 
 def run_bill_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,33 +74,32 @@ def stage_table(df, name: str):
 
     Reports that consult one prepared table several times (size checks, several tests)
     then scan compact Parquet instead of recomputing the preparation, and the lineage is
-    cut, so a lost executor re-reads the staged files. Without a shared directory the
-    plan is returned unchanged.
+    cut, so a lost executor re-reads the staged files. A missing shared folder is an error.
     """
-    spark = df.sparkSession
-    if shared_dir(spark) is None:
-        return df
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish_table(df, name: str):
+def published_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the versions of table ``name`` made from ``data_dir`` are published."""
+    root = shared_dir(spark)
+    if root is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; published tables need a shared folder")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/tables/{name}-{source}"
+
+
+def publish_table(df, name: str, data_dir: str):
     """Publish ``df`` as a new version of the shared table ``name`` and return that version.
 
-    Versions accumulate under ``<spark.checkpoint.dir>/tables/<name>``; readers of the table
-    see the newest, so a rerun replaces the output whole. Without a shared folder the plan
-    is returned unchanged.
+    Each data folder has its own table of that name. Readers see the newest version, so a
+    rerun replaces the output whole, also with an empty one.
     """
     from assay.sources import read_snapshot, write_snapshot
 
-    spark = df.sparkSession
-    root = shared_dir(spark)
-    if root is None:
-        return df
-    path = f"{root.rstrip('/')}/tables/{name}"
-    version = write_snapshot(df, path)
-    return read_snapshot(spark, path, version)
+    path = published_root(df.sparkSession, name, data_dir)
+    return read_snapshot(df.sparkSession, path, write_snapshot(df, path))
 
 
 def log_rows(title: str, df) -> None:

@@ -1,8 +1,8 @@
 """Versioned table outputs: a rerun publishes a new whole version and readers see the newest.
 
-Nothing is deleted. Each write appends one ``version=<id>`` partition under the root, with ids
-that sort by write time; ``read_snapshot`` keeps only the newest version, so a rerun replaces
-the previous output for every reader without removing files another run may be reading.
+Nothing is deleted. Each write makes one folder ``version=<id>`` under the root, with ids that
+sort by write time; readers take the newest finished one, so a rerun replaces the previous
+output for every reader, an empty result included, without removing files in use.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-VERSION_COLUMN = "version"
+PREFIX = "version="
 
 
 def new_version_id() -> str:
@@ -21,24 +20,24 @@ def new_version_id() -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Append ``df`` as a new version under ``root``; return the version id."""
+    """Write ``df`` as a new version under ``root``; return the version id."""
     version = version or new_version_id()
-    (df.withColumn(VERSION_COLUMN, F.lit(version))
-       .write.mode("append").partitionBy(VERSION_COLUMN).parquet(root))
+    df.write.parquet(f"{root.rstrip('/')}/{PREFIX}{version}")
     return version
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
-    # A partition-column-only aggregate: answered from the file listing, not the data.
-    row = spark.read.parquet(root).agg(F.max(VERSION_COLUMN).alias("v")).first()
-    if row is None or row["v"] is None:
-        raise FileNotFoundError(f"no snapshot under {root}")
-    return row["v"]
+    """The newest version whose write finished, found by listing folder names only."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    for name in sorted((n for n in names if n.startswith(PREFIX)), reverse=True):
+        if files.exists(hadoop.Path(path, f"{name}/_SUCCESS")):
+            return name.removeprefix(PREFIX)
+    raise FileNotFoundError(f"no snapshot under {root}")
 
 
 def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """Read one version (the newest by default) of a snapshot table, without the version column."""
-    version = version or latest_version(spark, root)
-    return (spark.read.parquet(root)
-            .filter(F.col(VERSION_COLUMN) == F.lit(version))
-            .drop(VERSION_COLUMN))
+    """Read one version (the newest by default) of a snapshot table."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{PREFIX}{version or latest_version(spark, root)}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assay.functions.bins import cut_label
-from assay.functions.text import range_midpoint, snake_case_names
+from assay.functions.text import range_midpoint, snake_case_names, try_number
 from assay.operators import ranks
 from assay.operators.clean import coerce_numeric, downcast_plan
 from assay.operators.distributions import box_stats, histogram, kde
@@ -119,13 +119,13 @@ def test_density_integrates_to_one(spark):
     assert 0.9 < sum(r.density for r in rows) * step < 1.01
 
 
-@pytest.mark.parametrize("hot_rows", [0, 10 ** 9])
-def test_positions_and_quantiles_agree_across_paths(spark, hot_rows):
+@pytest.mark.parametrize("slice_rows", [3, 10 ** 9])
+def test_positions_and_quantiles_agree_across_slices(spark, slice_rows):
     rng = random.Random(11)
     # One hot user holds a third of the rows.
     rows = [("hot" if i % 3 == 0 else f"u{rng.randint(0, 20)}", rng.randint(0, 50), i) for i in range(600)]
     df = spark.createDataFrame(rows, "user string, t int, id int")
-    got = ranks.positions(df, ["user"], ["t", "id"], carry=["t"], slices=5, hot_rows=hot_rows)
+    got = ranks.positions(df, ["user"], ["t", "id"], carry=["t"], slice_rows=slice_rows)
     expect = {}
     by_user = {}
     for u, t, i in rows:
@@ -136,7 +136,7 @@ def test_positions_and_quantiles_agree_across_paths(spark, hot_rows):
             expect[i] = (pos, prev)
             prev = t
     assert {r.id: (r.position, r.prev_t) for r in got.collect()} == expect
-    q = ranks.exact_quantiles(df, "t", [0.0, 0.37, 1.0], ["user"], names=["a", "b", "c"], slices=5, hot_rows=hot_rows)
+    q = ranks.exact_quantiles(df, "t", [0.0, 0.37, 1.0], ["user"], names=["a", "b", "c"], slice_rows=slice_rows)
     for r in q.collect():
         vals = sorted(t for t, _ in by_user[r.user])
         pos = (len(vals) - 1) * 0.37
@@ -202,12 +202,23 @@ def test_box_stats_and_histogram_match_brute_force(spark):
     assert histogram(df.filter(F.lit(False)), "v", 7).count() == 0
 
 
-def test_slice_count_grows_with_rows(spark):
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = spark.range(1)
-    assert ranks._num_slices(df, 5, 10 ** 12) == 5
-    assert ranks._num_slices(df, None) == base
-    assert ranks._num_slices(df, None, 10) == base
-    many = ranks.HOT_GROUP_ROWS * (base * 10) + 1
-    assert ranks._num_slices(df, None, many) == base * 10 + 1
-    assert ranks.group_sizes(spark.createDataFrame([("a",), ("a",), ("b",)], "k string"), ["k"]) == (2, 3)
+def test_slice_count_follows_the_rows_and_is_bounded(spark):
+    df = spark.range(5000)
+    assert ranks._sliced(df, "id", 5000, 10 ** 6)[1] == 1
+    for slice_rows, expected in ((1000, 5), (1, ranks.MAX_SLICES)):
+        sliced, slices = ranks._sliced(df, "id", 5000, slice_rows)
+        sizes = [r["count"] for r in sliced.groupBy("__slice").count().collect()]
+        assert slices == len(sizes) == expected and max(sizes) < 2 * 5000 / expected
+
+
+def test_only_plain_decimals_are_numbers(spark):
+    forms = {" .7": 0.7, "12": 12.0, "-3.5": -3.5, "1e3": 1000.0, "5.": 5.0, "5d": None, "0x1p3": None, "nan": None, "Infinity": None, "tbd": None, "": None, None: None}
+    got = spark.createDataFrame([(k,) for k in forms], "t string").select("t", try_number(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in got} == forms
+
+
+def test_prices_are_one_number_or_one_range(spark):
+    forms = {"p:1000–1500 ₽": 1250.0, "p:около 300 ₽": 300.0, "p:от 500 до 700": None, "p:1 500–2 000 ₽": 1750.0,
+             "p:10 000": 10000.0, "p:100–200–300": None, "p:нет": None, "q:5": None}
+    got = spark.createDataFrame([(k,) for k in forms], "t string").select("t", range_midpoint(F.col("t"), "p:").alias("n")).collect()
+    assert {r.t: r.n for r in got} == forms

@@ -39,7 +39,7 @@ def linear_quantile(vals, q):
 def test_mann_whitney_u_counts_pairs(spark, a, b, sliced):
     rows = [("A", float(v)) for v in a] + [("B", float(v)) for v in b]
     df = spark.createDataFrame(rows, "g string, v double")
-    extra = {"slices": 3, "hot_rows": 0} if sliced else {}
+    extra = {"slice_rows": 3} if sliced else {}
     r = ex.mann_whitney_u(df, "v", "g", "A", "B", "two-sided", **extra).first()
     if len(set(a) | set(b)) == 1:
         # Every value tied: the normal approximation has no spread, so the test gives nulls.
@@ -56,7 +56,7 @@ def test_mann_whitney_u_counts_pairs(spark, a, b, sliced):
 def test_exact_quantiles_match_linear_interpolation(spark, groups, q, sliced):
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v int")
-    extra = {"slices": 4, "hot_rows": 0} if sliced else {}
+    extra = {"slice_rows": 3} if sliced else {}
     got = {r.g: (r.n, r.q) for r in ranks.exact_quantiles(df, "v", [q], ["g"], names=["q"], **extra).collect()}
     assert set(got) == set(groups)
     for g, vals in groups.items():
@@ -118,11 +118,11 @@ def test_histogram_matches_numpy(spark, values, bins):
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "u1", "u2"]), st.integers(0, 30)),
                      min_size=1, max_size=40))
-def test_sliced_positions_with_default_slice_count(spark, rows):
-    # One key usually holds most rows; the sliced path runs with its default slice count.
+def test_sliced_positions_with_a_hot_key(spark, rows):
+    # One key usually holds most rows; slices hold a few rows each.
     data = [(u, t, i) for i, (u, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "user string, t int, id int")
-    got = {r.id: (r.position, r.prev_t) for r in ranks.positions(df, ["user"], ["t", "id"], carry=["t"], hot_rows=0).collect()}
+    got = {r.id: (r.position, r.prev_t) for r in ranks.positions(df, ["user"], ["t", "id"], carry=["t"], slice_rows=4).collect()}
     expect = {}
     for user in {u for u, _, _ in data}:
         prev = None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from assay.session import publish_table, shared_dir, stage_table
+from assay.session import publish_table, published_root, shared_dir, stage_table
 
 
 def test_shared_folder_is_the_checkpoint_setting(spark):
@@ -17,6 +17,7 @@ def test_staged_and_published_tables_are_read_back_from_the_shared_folder(spark)
     root = shared_dir(spark).rstrip("/")
     assert all(f.split(":", 1)[-1].lstrip("/").startswith(root.lstrip("/")) for f in staged.inputFiles())
     assert sorted(r.sq for r in staged.collect()) == [i * i for i in range(10)]
-    first = publish_table(df, "squares_published")
-    second = publish_table(df.filter(F.col("id") < 3), "squares_published")
+    first = publish_table(df, "squares_published", "/data/a")
+    second = publish_table(df.filter(F.col("id") < 3), "squares_published", "/data/a/")
     assert first.count() == 10 and second.count() == 3
+    assert published_root(spark, "t", "/data/a/") == published_root(spark, "t", "/data/a") != published_root(spark, "t", "/data/b")

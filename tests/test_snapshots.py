@@ -15,3 +15,12 @@ def test_rerun_replaces_output_for_readers(spark):
     assert v2 > v1
     assert [r.x for r in read_snapshot(spark, root).collect()] == [3]
     assert sorted(r.x for r in read_snapshot(spark, root, v1).collect()) == [1, 2]
+
+
+def test_an_empty_rerun_replaces_the_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rows = spark.createDataFrame([(1, "a")], "x int, y string")
+    for df, count in ((rows.where("false"), 0), (rows, 1), (rows.where("false"), 0)):
+        write_snapshot(df, root)
+        found = read_snapshot(spark, root)
+        assert found.columns == ["x", "y"] and found.count() == count

@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from assay.operators import experiments as ex
+from assay.operators.distributions import kde
+from assay.plans import reading
 
 
 def long_table(spark, a, b, name="v"):
@@ -53,7 +56,7 @@ def test_mann_whitney_with_ties(spark):
 def test_mann_whitney_sliced_ranks_match(spark):
     df = long_table(spark, [1, 2, 2, 3, 4, 9, 9], [2, 3, 5, 5, 6, 7, 9])
     plain = one(ex.mann_whitney_u(df, "v", "g", "A", "B", "two-sided"))
-    sliced = one(ex.mann_whitney_u(df, "v", "g", "A", "B", "two-sided", slices=3, hot_rows=0))
+    sliced = one(ex.mann_whitney_u(df, "v", "g", "A", "B", "two-sided", slice_rows=4))
     assert sliced.statistic == pytest.approx(plain.statistic)
     assert sliced.p_value == pytest.approx(plain.p_value)
 
@@ -84,6 +87,26 @@ def test_degenerate_samples_give_null_not_errors(spark, test):
         assert r.statistic is None and r.p_value is None
 
 
+@pytest.mark.parametrize("rows", [997, 899_937])
+def test_constant_samples_over_partitions_give_no_verdict(spark, rows):
+    """Partial variances of equal values merge to a tiny remainder, which must not count as spread."""
+    df = spark.range(0, rows, 1, 7).select(F.when(F.col("id") % 3 == 0, "A").otherwise("B").alias("g"), F.lit(7.3).alias("v"))
+    for test in (ex.student_t_test, ex.welch_t_test, ex.mann_whitney_u):
+        r = one(test(df, "v", "g", "A", "B"))
+        assert (r.statistic, r.p_value, r.reject) == (None, None, None), test
+    r = one(ex.levene_test(df, "v", "g", "A", "B"))
+    assert (r.statistic, r.p_value, r.reject) == (None, None, None)
+    assert kde(df, "v", ["g"], 5).where("density IS NOT NULL").count() == 0
+
+
+def test_a_missing_city_gives_the_null_row(spark):
+    one_city = spark.createDataFrame([("x", i, float(i), i) for i in range(5)], "city string, puid long, hours double, row_idx long")
+    for rows in (one_city, one_city.where("false")):
+        for report in (reading.levene_test, reading.segment_comparison_exclusive):
+            r = one(report(rows))
+            assert r.statistic is None and r.p_value is None and r.n_b == 0
+
+
 def test_levene_equals_squared_t_of_deviations(spark):
     a, b = [1.0, 2.0, 4.0, 8.0, 9.0], [3.0, 3.5, 4.0, 4.5, 10.0]
     df = long_table(spark, a, b)
