@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.functions.text import snake_case_names, try_number
-from assay.operators.common import join_null_safe
+from assay.operators.common import held_groups, join_null_safe
 
 
 def _q(name: str) -> Column:
@@ -87,7 +87,7 @@ def presence_flags(df: DataFrame, columns: Mapping[str, str], total: str | None
 def impute_group_mean(df: DataFrame, column: str, by: Sequence[str], out: str, flag: str | None = None) -> DataFrame:
     """Fill nulls of ``column`` with the mean of its ``by`` group (null when the group has none)."""
     means = df.groupBy(*[_q(c) for c in by]).agg(F.avg(column).alias("__group_mean"))
-    joined = join_null_safe(df, means, list(by), "left")
+    joined = join_null_safe(df, held_groups(means, by), list(by), "left")
     joined = joined.withColumn(out, F.coalesce(_q(column).cast("double"), F.col("__group_mean")))
     if flag:
         joined = joined.withColumn(flag, _q(column).isNull() & F.col("__group_mean").isNotNull())

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Groups whose values are broadcast at most: a few hundred kilobytes.
+BROADCAST_GROUPS = 10_000
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (group keys may be null).
 
@@ -28,6 +32,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[tag + k for k in keys])
 
 
+def held_groups(per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table of one row per ``keys`` group, ready to be joined to the rows it came from.
+
+    It is computed once. Up to ``BROADCAST_GROUPS`` rows it becomes constants that are sent to
+    every task, so the large table is not shuffled on a key with a handful of values; a larger
+    one is returned as it is and joined by a shuffle. Without keys there is nothing to join.
+    """
+    if not keys:
+        return per_group
+    rows = per_group.limit(BROADCAST_GROUPS + 1).collect()
+    if len(rows) > BROADCAST_GROUPS:
+        return per_group
+    return F.broadcast(per_group.sparkSession.createDataFrame(rows, per_group.schema))
+
+
 def attach_global(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row table (a whole-table aggregate) on every row.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.bins import equal_width_bin, widened_range
 from assay.functions.numeric import ratio
-from assay.operators.common import join_null_safe
+from assay.operators.common import attach_global, held_groups, join_null_safe
 from assay.operators.ranks import exact_quantiles
 
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "median", "p75", "max"]
@@ -38,6 +38,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     # an empty input has no bins, as an empty group has none.
     ranges = rows.groupBy(*_cols(by)).agg(F.min(value).cast("double").alias("__min"),
                                           F.max(value).cast("double").alias("__max")).filter(F.col("__min").isNotNull())
+    ranges = held_groups(ranges, by)
     binned = join_null_safe(rows.select(*_cols(by), F.col(value)), ranges, by).withColumn(
         "bin", equal_width_bin(F.col(value).cast("double"), F.col("__min"), F.col("__max"), bins))
     counts = binned.groupBy(*_cols(by), "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -52,6 +53,25 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
+def whole_number_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """``histogram`` of a column of whole numbers, with exact bin edges.
+
+    Bins are found in whole-number arithmetic, so a value that equals an edge is always in the
+    bin above it. Empty input has no bins.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).cast("long").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    ends = counts.agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
+    place = F.expr(f"(__v - __min) * {bins} div nullif(__max - __min, 0) + 1")
+    placed = attach_global(counts, ends).select(
+        F.least(F.coalesce(place, F.lit(bins // 2 + 1)), F.lit(bins)).alias("bin"), "__n")
+    lo, hi = widened_range(F.col("__min").cast("double"), F.col("__max").cast("double"))
+    width = (hi - lo) / F.lit(float(bins))
+    grid = (ends.filter(F.col("__min").isNotNull()).withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+            .select("bin", (lo + (F.col("bin") - 1) * width).alias("lo"), F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * width).alias("hi")))
+    return (grid.join(placed.groupBy("bin").agg(F.sum("__n").alias("count")), "bin", "left")
+            .select(F.col("bin").cast("int").alias("bin"), "lo", "hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+
+
 def histogram_by(df: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFrame:
     """Per-group histograms on each group's own range, with ``probability`` = count / group rows."""
     from pyspark.sql import Window
@@ -77,7 +97,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), whisker: float
     """Quartiles, Tukey fences, whiskers (most extreme observations inside the fences) and outliers."""
     by = list(by)
     rows = df.filter(F.col(value).isNotNull())
-    q = exact_quantiles(rows, value, [0.25, 0.5, 0.75], by, names=["q1", "median", "q3"])
+    q = held_groups(exact_quantiles(rows, value, [0.25, 0.5, 0.75], by, names=["q1", "median", "q3"]), by)
     iqr = F.col("q3") - F.col("q1")
     q = (q.withColumn("iqr", iqr)
           .withColumn("lower_fence", F.col("q1") - F.lit(whisker) * F.col("iqr"))
@@ -97,7 +117,7 @@ def outlier_fences(df: DataFrame, value: str, by: Sequence[str] = (), whisker: f
     """Tukey fences and the share of values at or below each fence (the percentile it falls on)."""
     by = list(by)
     rows = df.filter(F.col(value).isNotNull())
-    q = exact_quantiles(rows, value, [0.25, 0.75], by, names=["q1", "q3"])
+    q = held_groups(exact_quantiles(rows, value, [0.25, 0.75], by, names=["q1", "q3"]), by)
     q = (q.withColumn("lower_fence", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")))
           .withColumn("upper_fence", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))))
     v = F.col(value).cast("double")
@@ -122,6 +142,7 @@ def kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) ->
     rows = df.filter(F.col(value).isNotNull())
     params = rows.groupBy(*_cols(by)).agg(
         F.count(v).alias("__n"), F.stddev_samp(v).alias("__sd"), F.min(v).alias("__min"), F.max(v).alias("__max"))
+    params = held_groups(params, by)
     params = params.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     spread = (F.col("__n") >= 2) & (F.col("__min") < F.col("__max"))
     counts = rows.groupBy(*_cols(by), v.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))

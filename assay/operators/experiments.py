@@ -103,7 +103,7 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, a: str, b: str,
     t = F.col("__t").cast("double")
     midrank = F.col("rows_before").cast("double") + (t + F.lit(1.0)) / F.lit(2.0)
     reduced = ranked.groupBy(*_cols(by)).agg(
-        F.sum("__ca").alias("n_a"), F.sum("__cb").alias("n_b"),
+        F.coalesce(F.sum("__ca"), F.lit(0)).alias("n_a"), F.coalesce(F.sum("__cb"), F.lit(0)).alias("n_b"),
         F.sum(F.col("__ca") * midrank).alias("__ra"),
         F.sum(F.col("__ca") * F.col("__v").cast("double")).alias("__sa"),
         F.sum(F.col("__cb") * F.col("__v").cast("double")).alias("__sb"),
@@ -168,12 +168,12 @@ def levene_test(df: DataFrame, value: str, group: str, a: str, b: str, alpha: fl
     deviations.
     """
     from assay.operators.ranks import exact_quantiles
-    from assay.operators.common import join_null_safe
+    from assay.operators.common import held_groups, join_null_safe
 
     by = list(by)
     rows = df.filter(F.col(group).isin(a, b) & F.col(value).isNotNull())
     medians = exact_quantiles(rows, value, [0.5], by + [group], names=["__median"]).drop("n")
-    dev = join_null_safe(rows, medians, by + [group]).withColumn(
+    dev = join_null_safe(rows, held_groups(medians, by + [group]), by + [group]).withColumn(
         "__dev", F.abs(F.col(value).cast("double") - F.col("__median")))
     t = student_t_test(dev, "__dev", group, a, b, "two-sided", alpha, by)
     return (t.withColumn("p_value", F.col("p_value"))

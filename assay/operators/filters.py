@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay.functions.numeric import is_finite
-from assay.operators.common import attach_global, join_null_safe
+from assay.operators.common import attach_global, held_groups, join_null_safe
 from assay.operators.ranks import exact_quantiles
 
 
@@ -63,6 +63,7 @@ def trim_quantile_by_segment(df: DataFrame, column: str, by: Sequence[str], q: f
     by = list(by)
     scope = df if segments is None else df.filter(F.col(by[0]).isin(*segments))
     cuts = exact_quantiles(scope, column, [q], by=by, names=[name]).drop("n")
+    cuts = held_groups(cuts, by)
     joined = join_null_safe(df, cuts, by, "left")
     keep = F.col(column) <= F.col(name)
     if segments is not None:

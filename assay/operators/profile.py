@@ -125,6 +125,23 @@ def row_loss_audit(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             F.lit(100.0) * (F.col("rows_before") - F.col("rows_after")) / F.col("rows_before")).alias("pct_removed"))
 
 
+def relation_audit(child: DataFrame, parent: DataFrame, child_on: str, parent_on: str) -> DataFrame:
+    """One row on whether ``child_on`` can join ``parent_on``: nulls, orphans, repeats, join size.
+
+    Works on per-key counts, so keys repeated on both sides never multiply. Null matches nothing.
+    """
+    ck = child.groupBy(F.col(child_on).alias("key")).agg(F.count(F.lit(1)).alias("nc"))
+    pk = parent.filter(F.col(parent_on).isNotNull()).groupBy(F.col(parent_on).alias("key")).agg(F.count(F.lit(1)).alias("np"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    known, matched = F.col("key").isNotNull(), F.col("np").isNotNull()
+    met = ck.join(pk, "key", "left").agg(
+        number(F.sum("nc")).alias("child_rows"), number(F.sum(F.when(~known, F.col("nc")))).alias("child_nulls"),
+        number(F.sum(F.when(known & ~matched, F.col("nc")))).alias("orphan_rows"), F.count("np").alias("shared_keys"),
+        number(F.sum(F.col("nc") * F.col("np"))).alias("join_rows"))
+    repeated = pk.agg(F.count_if(F.col("np") > 1).alias("repeated_keys"))
+    return attach_global(met, repeated).select("child_rows", "child_nulls", "orphan_rows", "repeated_keys", "shared_keys", "join_rows")
+
+
 def join_key_audit(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Is a column fit to join on: nulls, repeats, shared keys and the predicted join size.
 

@@ -56,6 +56,26 @@ def daily_success_rate(sessions: DataFrame, pages: int = SUCCESS_PAGES) -> DataF
     return out.withColumn("success_rate", ratio(F.col("successes"), F.col("sessions")))
 
 
+def success_rate_range(sessions: DataFrame, pages: int = SUCCESS_PAGES) -> DataFrame:
+    """Lowest and highest daily success rate before the test, and the first day of each."""
+    days = daily_success_rate(sessions, pages).filter(F.col("test_group").isNull())
+    rate, day = F.col("success_rate"), F.col("session_date")
+    return days.agg(F.count(F.lit(1)).alias("days"), F.min(rate).alias("min_rate"), F.min_by(day, F.struct(rate, day)).alias("min_day"),
+                    F.max(rate).alias("max_rate"), F.min_by(day, F.struct(-rate, day)).alias("max_day"))
+
+
+def session_readout_tests(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A, b: str = ARM_B, alpha: float = 0.05) -> DataFrame:
+    """Have the arms equally many sessions per day, and do single sessions of ``a`` succeed less?"""
+    test = with_success(distinct_sessions(test_rows(sessions, a, b)), pages)
+    per_day = test.groupBy("session_date", "test_group").agg(F.count(F.lit(1)).alias("sessions"))
+    enough = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
+    traffic = ex.student_t_test(per_day, "sessions", "test_group", a, b, "two-sided", alpha)
+    traffic = traffic.withColumns({c: F.when(enough, F.col(c)) for c in ("statistic", "p_value", "reject")})
+    success = ex.mann_whitney_u(test, "success", "test_group", a, b, "less", alpha)
+    return traffic.select(F.lit("traffic_t_sessions").alias("test"), *ex.TEST_COLUMNS).unionByName(
+        success.select(F.lit("mann_whitney_sessions").alias("test"), *ex.TEST_COLUMNS))
+
+
 def daily_users(sessions: DataFrame, by_arm: bool = True) -> DataFrame:
     keys = ["session_date", "test_group"] if by_arm else ["session_date"]
     return sessions.groupBy(*keys).agg(F.count_distinct("user_id").alias("users"),
@@ -211,6 +231,14 @@ def run_daily_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_success_rate(load_sessions(spark, data_dir))
 
 
+def run_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return success_rate_range(load_sessions(spark, data_dir))
+
+
+def run_session_readout_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_readout_tests(load_sessions(spark, data_dir))
+
+
 def run_experiment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_plan(load_sessions(spark, data_dir))
 

@@ -14,7 +14,7 @@ from assay.functions.bins import cut_ordinal
 from assay.functions.text import fold_key
 from assay.operators.clean import downcast_plan
 from assay.operators.common import attach_global
-from assay.operators.distributions import box_stats, histogram, outlier_fences
+from assay.operators.distributions import box_stats, describe, histogram, outlier_fences
 from assay.operators.joins import join_aggregated
 from assay.operators.profile import join_key_audit, row_loss_audit
 from assay.operators.ranking import top_k
@@ -136,6 +136,11 @@ def free_acquisitions(companies: DataFrame, acquisitions: DataFrame) -> DataFram
         "company_id", "name", "status", "funding_total", "funding_rounds", "max_price")
 
 
+def free_acquisitions_funding(companies: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Funding of the companies sold for 0 or 1: well-funded ones make such prices doubtful."""
+    return describe(free_acquisitions(companies, acquisitions), "funding_total")
+
+
 def rounds_by_status(companies: DataFrame) -> DataFrame:
     """Distribution of funding-round counts per status, with whole-table p90 and p99 beside it."""
     c = companies.filter(F.col("funding_rounds").isNotNull())
@@ -255,6 +260,10 @@ def run_free_acquisitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_acquisitions(_companies(spark, data_dir), read_table(spark, data_dir, "acquisitions"))
 
 
+def run_free_acquisitions_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return free_acquisitions_funding(_companies(spark, data_dir), read_table(spark, data_dir, "acquisitions"))
+
+
 def run_rounds_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounds_by_status(_companies(spark, data_dir))
 

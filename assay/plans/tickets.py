@@ -16,15 +16,15 @@ from assay.functions.calendar import WEEKDAYS, is_weekend, iso_weekday, season
 from assay.functions.numeric import pct_change, ratio
 from assay.operators import experiments as ex
 from assay.operators.clean import replace_values
-from assay.operators.distributions import box_stats, histogram
+from assay.operators.distributions import box_stats, histogram, whole_number_histogram
 from assay.operators.filters import drop_non_finite, trim_quantile_by_segment
 from assay.operators.joins import convert_currency as _convert
 from assay.operators.profile import duplicate_report, row_loss_audit
 from assay.operators.ranking import top_k_with_other, with_position
 from assay.operators.ranks import positions
 from assay.operators.shares import share_of_total
-from assay.session import log_rows, publish_table, stage_table
-from assay.sources import read_table, write_snapshot
+from assay.session import log_rows, publish_table, published_root, stage_table
+from assay.sources import read_snapshot, read_table, write_snapshot
 
 # Synonymous spellings of one event type, merged onto the first form.
 EVENT_TYPE_SYNONYMS = {"theater": "theatre", "standup": "stand-up"}
@@ -274,8 +274,14 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def prepared_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared orders, staged once in the shared folder for the reports that read them."""
-    return stage_table(prepare_orders(*load(spark, data_dir)), "prepared-orders")
+    """The prepared orders: the newest published table of ``data_dir``, or else computed anew.
+
+    Either way nothing is written, so a report reads only its columns and seasons.
+    """
+    try:
+        return read_snapshot(spark, published_root(spark, "prepared_orders", data_dir))
+    except FileNotFoundError:
+        return prepare_orders(*load(spark, data_dir))
 
 
 def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +299,15 @@ def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared
 
 
+def tickets_per_order_histogram(orders: DataFrame, bins: int = 10) -> DataFrame:
+    """How many tickets people buy per order, over all raw orders."""
+    return whole_number_histogram(orders, "tickets_count", bins)
+
+
+def run_tickets_per_order_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tickets_per_order_histogram(read_table(spark, data_dir, "ticket_orders"))
+
+
 def run_order_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_stage_audit(read_table(spark, data_dir, "ticket_orders"))
 

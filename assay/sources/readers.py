@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,44 +52,64 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[
     return data_dir, f"{name}.parquet"
 
 
+def _csv_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Path of table ``name`` as a CSV export, if it is stored as one and not as Parquet."""
+    path = f"{data_dir.rstrip('/')}/{name}.csv"
+    if _status(spark, resolve_table(spark, data_dir, name)) is None and _status(spark, path) is not None:
+        return path
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.
 
-    Only ``columns`` are selected when given, so the Parquet scan reads just those.
+    The table is stored as Parquet, or else as the CSV export ``<name>.csv``. Only ``columns``
+    are selected when given, so the Parquet scan reads just those.
     """
-    df = spark.read.schema(schema_of(name)).parquet(resolve_table(spark, data_dir, name))
+    export = _csv_path(spark, data_dir, name)
+    if export is not None:
+        df = read_csv(spark, export, schema_of(name))
+    else:
+        df = spark.read.schema(schema_of(name)).parquet(resolve_table(spark, data_dir, name))
     return df.select(*columns) if columns else df
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table exactly as stored (inferred schema), for profiling jobs."""
+    """Read a table exactly as stored (inferred schema; declared for CSV exports), for profiling jobs."""
+    if _csv_path(spark, data_dir, name) is not None:
+        return read_table(spark, data_dir, name)
     return spark.read.parquet(resolve_table(spark, data_dir, name))
 
 
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """``text`` as a value of type ``kind``, or null if it is none. Whole numbers may end in ".0"."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.IntegralType):
+        number = F.trim(text).try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), F.floor(number).try_cast(kind))
+    return F.trim(text).try_cast(kind)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Read a header-row CSV export; tokens in ``null_tokens`` become nulls in every column.
 
-    With no schema, types are inferred (an extra pass over the file); pass a schema in
-    production so the scan is single-pass and types are stable.
+    Columns are found by name, in any order; one that the export lacks is null. Values that do
+    not fit their type become null. With no schema, a column of numbers and null tokens is read
+    as doubles and all others as text (an extra pass over the file); pass a schema in production.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if schema is not None:
-        reader = reader.schema(schema)
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    tokens = [t.lower() for t in null_tokens]
+    value = {c: F.when(~F.lower(F.trim(F.col(f"`{c}`"))).isin(tokens), F.col(f"`{c}`")) for c in text.columns}
+    if schema is None:
+        misfits = text.agg(*[F.count_if(v.isNotNull() & F.trim(v).try_cast("double").isNull()).alias(c) for c, v in value.items()]).first()
+        kinds = {c: T.StringType() if misfits[c] else T.DoubleType() for c in text.columns}
     else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    tokens = list(null_tokens)
-    if not tokens:
-        return df
-    out = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(F.trim(c).isin(tokens), F.lit(None)).otherwise(c)
-        out.append(c.alias(field.name))
-    return df.select(*out)
+        parsed = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        kinds = {f.name: f.dataType for f in parsed.fields}
+    return text.select(*[_parsed(value.get(c, F.lit(None).cast("string")), kind).alias(c) for c, kind in kinds.items()])
 
 
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """Live monitor of an experiment: daily sessions, successes, success rate and users per arm.
 
-Sessions are read as a file stream with a declared schema. A session id seen again is
-dropped by Spark's watermarked de-duplication (first arrival wins; state is kept for 30 days
-of event time past the newest session date). Each micro-batch then goes through
-``ArmMonitorSink``, which keeps exact distinct users without per-group state:
+Sessions are read as a file stream with a declared schema. Each micro-batch goes through
+``ArmMonitorSink``, which counts a session once however late it or its copies arrive:
 
-* ``users/``  -- every (day, arm, user) triple seen so far, partitioned by day;
+* ``sessions/`` -- every session counted so far, partitioned by day; a batch looks up only the
+  days it holds, so its cost does not grow with the stream's age;
 * ``deltas/`` -- per batch and (day, arm): new sessions, new successes and new users;
 * ``result/`` -- the running totals, republished as a new snapshot version after each batch.
   Each version records the last batch it includes, and the next version adds only the deltas
@@ -14,7 +13,7 @@ of event time past the newest session date). Each micro-batch then goes through
 A batch whose deltas are already written is not recorded again, so a replay after a restart
 (the stream's checkpoint makes Spark re-run an uncommitted batch with the same id and rows)
 never counts twice; the replay still publishes the totals if a stop came between writing
-the deltas and publishing them. Nothing is deleted; replayed user triples only repeat
+the deltas and publishing them. Nothing is deleted; replayed sessions only repeat
 existing rows.
 """
 
@@ -47,8 +46,8 @@ class ArmMonitorSink:
         self.pages = pages
 
     @property
-    def users_path(self) -> str:
-        return f"{self.root}/users"
+    def sessions_path(self) -> str:
+        return f"{self.root}/sessions"
 
     @property
     def deltas_path(self) -> str:
@@ -59,8 +58,8 @@ class ArmMonitorSink:
         return f"{self.root}/result"
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        deltas = _read_or_none(spark, self.deltas_path)
-        return deltas is not None and deltas.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        deltas = _read_or_none(spark, f"{self.deltas_path}/batch_id={batch_id}")
+        return deltas is not None and not deltas.isEmpty()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -69,24 +68,27 @@ class ArmMonitorSink:
         self.publish(spark, batch_id)
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's new (day, arm, user) triples and its per-(day, arm) deltas."""
+        """Write the sessions not counted before and their per-(day, arm) deltas."""
         spark = batch.sparkSession
-        rows = batch.select(*KEYS, "user_id", F.when(F.col("page_counter") >= self.pages, 1).otherwise(0).alias("success"))
-        triples = rows.select(*KEYS, "user_id").distinct()
-        # The watermark bounds the days one batch can touch, so this list stays small and the
-        # seen-users scan reads only those day partitions.
-        days = [r["session_date"] for r in triples.select("session_date").distinct().collect()]
-        seen = _read_or_none(spark, self.users_path)
-        if seen is not None and days:
-            prior = seen.filter(F.col("session_date").isin(days) & (F.col("batch_id") < batch_id))
-            triples = triples.join(prior.select(*KEYS, "user_id"), [*KEYS, "user_id"], "left_anti")
-        (triples.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("append").partitionBy("session_date").parquet(self.users_path))
-        written = spark.read.parquet(self.users_path).filter(
-            F.col("session_date").isin(days) & (F.col("batch_id") == batch_id)) if days else triples.limit(0)
-        new_users = written.select(*KEYS, "user_id").distinct().groupBy(*KEYS).agg(F.count(F.lit(1)).alias("users"))
-        counts = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("sessions"), F.sum("success").alias("successes"))
-        delta = counts.join(new_users, KEYS, "full").fillna({"sessions": 0, "successes": 0, "users": 0})
+        rows = batch.dropDuplicates(["session_id"]).select(
+            *KEYS, "session_id", "user_id", F.when(F.col("page_counter") >= self.pages, 1).otherwise(0).alias("success"))
+        # One entry per calendar day in the batch.
+        days = [r["session_date"] for r in rows.select("session_date").distinct().collect()]
+        if not days:
+            return
+        seen = _read_or_none(spark, self.sessions_path)
+        prior = None if seen is None else seen.filter(F.col("session_date").isin(days) & (F.col("batch_id") < batch_id))
+        if prior is not None:
+            rows = rows.join(prior.select("session_date", "session_id"), ["session_date", "session_id"], "left_anti")
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("append").partitionBy("session_date").parquet(self.sessions_path))
+        written = spark.read.parquet(self.sessions_path).filter(F.col("session_date").isin(days) & (F.col("batch_id") == batch_id))
+        new = written.dropDuplicates(["session_id"])
+        users = new.select(*KEYS, "user_id").distinct()
+        if prior is not None:
+            users = users.join(prior.select(*KEYS, "user_id"), [*KEYS, "user_id"], "left_anti")
+        counts = new.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("sessions"), F.sum("success").alias("successes"))
+        delta = counts.join(users.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("users")), KEYS, "left").fillna({"users": 0})
         (delta.withColumn("batch_id", F.lit(batch_id))
               .write.mode("append").partitionBy("batch_id").parquet(self.deltas_path))
 
@@ -105,12 +107,9 @@ class ArmMonitorSink:
         prev, through = self._published_through(spark)
         if through >= batch_id:
             return
-        deltas = _read_or_none(spark, self.deltas_path)
-        parts = []
-        if deltas is not None:
-            # batch_id is the partition column, so only the new batches' folders are read.
-            parts.append(deltas.filter((F.col("batch_id") > through) & (F.col("batch_id") <= batch_id))
-                               .select(*KEYS, "sessions", "successes", "users"))
+        # Each batch's deltas have a folder of their own, so earlier ones are not even listed.
+        parts = [d.select(*KEYS, "sessions", "successes", "users") for i in range(through + 1, batch_id + 1)
+                 if (d := _read_or_none(spark, f"{self.deltas_path}/batch_id={i}")) is not None]
         if prev is not None:
             parts.append(prev.select(*KEYS, "sessions", "successes", "users"))
         if not parts:
@@ -138,14 +137,11 @@ def _with_rate(totals: DataFrame) -> DataFrame:
 
 def session_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                    files_per_batch: int = 1) -> DataFrame:
-    """Arm sessions from Parquet files arriving in ``source_dir``, de-duplicated on session id."""
+    """Arm sessions from Parquet files arriving in ``source_dir``, copies included."""
     stream = (spark.readStream.schema(schema_of("app_sessions"))
               .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    return (stream.filter(F.col("test_group").isNotNull())
-                  .withColumn("event_time", F.col("session_date").cast("timestamp"))
-                  .withWatermark("event_time", "30 days")
-                  .dropDuplicatesWithinWatermark(["session_id"]))
+    return stream.filter(F.col("test_group").isNotNull())
 
 
 def start_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",
@@ -161,8 +157,11 @@ def start_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob
 
 
 def arm_monitor_result(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published totals of a monitor rooted at ``root``."""
-    return read_snapshot(spark, f"{root.rstrip('/')}/result").select(*RESULT_COLUMNS)
+    """The newest published totals of a monitor rooted at ``root``; no rows before the first session."""
+    try:
+        return read_snapshot(spark, f"{root.rstrip('/')}/result").select(*RESULT_COLUMNS)
+    except FileNotFoundError:
+        return spark.createDataFrame([], "session_date date, test_group string, sessions long, successes long, success_rate double, users long")
 
 
 def run_arm_monitor(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet",

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
+
 from pyspark.sql import functions as F
 
 from assay.operators.clean import presence_flags, split_wide_table
 from assay.operators.filters import trim_quantile
 from assay.operators.joins import lookup_first
 from assay.operators.profile import join_key_audit
+from assay.plans import games, tickets
 from assay.sources import read_csv
+from tests.conftest import data_dir, rows_match
 
 
 def test_read_csv_with_schema_and_null_tokens(spark):
@@ -59,3 +63,21 @@ def test_tables_read_from_a_file_or_a_folder_with_or_without_suffix(spark):
     prices.repartition(3).write.parquet(f"{root}/venue_prices.parquet")
     assert sorted(read_table(spark, root, "venues").collect()) == sorted(venues.collect())
     assert sorted(read_table(spark, root, "venue_prices").collect()) == sorted(prices.collect())
+
+
+def test_number_columns_with_null_tokens_stay_numbers(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("a,b\n1,x\nNA,y\n2.5,NA\n")
+    df = read_csv(spark, path)
+    assert df.dtypes == [("a", "double"), ("b", "string")]
+    assert [tuple(r) for r in df.collect()] == [(1.0, "x"), (None, "y"), (2.5, None)]
+
+
+def test_reports_on_csv_exports_equal_those_on_parquet(spark):
+    raw, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("ticket_orders", "ticket_events", "currency_rates", "games"):
+        pd.read_parquet(f"{raw}/{table}.parquet").to_csv(f"{out}/{table}.csv", index=False)
+    for report in (tickets.run_order_stage_audit, tickets.run_region_leaderboard, games.run_top_platforms_by_sales):
+        message = rows_match([tuple(r) for r in report(spark, raw).collect()], [tuple(r) for r in report(spark, out).collect()])
+        assert message is None, (report.__name__, message)

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,21 @@ def test_monitor_reads_a_table_stored_as_a_folder(spark):
     result = run_live_arm_monitor(spark, folder)
     expected = batch_answer(sessions).select(*result.columns)
     assert rows_match([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()]) is None
+
+
+def test_late_sessions_and_files_out_of_date_order_are_counted(spark):
+    """Sessions 30 and 41 days older than the newest ones, and copies that come in later files."""
+    source, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    day = date(2025, 11, 20)
+    rows = [[("a", "u", 0), ("b", "v", 1)], [("c", "u", 30), ("a", "u", 0)], [("d", "w", 41), ("e", "v", 1), ("c", "u", 30)]]
+    for part in rows:
+        frame = spark.createDataFrame([(s, u, day - timedelta(days=n), 5, "A") for s, u, n in part],
+                                      "session_id string, user_id string, session_date date, page_counter int, test_group string")
+        frame.coalesce(1).write.mode("append").parquet(source)
+    found = run_arm_monitor(spark, source, root)
+    assert {(day - r.session_date).days: (r.sessions, r.users) for r in found.collect()} == {0: (1, 1), 1: (2, 1), 30: (1, 1), 41: (1, 1)}
+
+
+def test_monitor_of_no_sessions_has_no_rows(spark):
+    source, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    assert run_arm_monitor(spark, source, root).count() == 0
