@@ -27,6 +27,8 @@ BATCH_TEXTS, STEPS, RATE = 48, 300, 0.01
 FIT_WINDOWS = 128
 # A word needs a vector of its own in this many training documents; rarer ones are read by characters.
 COMMON = 3
+# Share of toxic documents that the final scores are set for.
+TOXIC_SHARE = 0.1
 # Log odds of a text without words.
 NO_WORDS = -10.0
 WINDOWS_AT_ONCE = 8_192
@@ -112,13 +114,13 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 3) -> ToxicityModel:
 
 
 def fit_line(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve of ``toxic`` over ``scores``, both classes weighing
-    the same, with a light pull towards the scores as they are."""
+    """Slope and shift of the logistic curve of ``toxic`` over ``scores``, as if ``TOXIC_SHARE`` of
+    the documents were toxic, with a light pull towards the scores as they are."""
     slope, shift = 1.0, 0.0
-    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
-    for _ in range(500):
+    weight = np.where(toxic == 1, TOXIC_SHARE / max(1, toxic.sum()), (1 - TOXIC_SHARE) / max(1, (1 - toxic).sum()))
+    for _ in range(2_000):
         error = weight * (1 / (1 + np.exp(-np.clip(slope * scores + shift, -50, 50))) - toxic)
-        slope -= 0.1 * ((error * scores).sum() + 0.02 * (slope - 1))
+        slope -= 0.1 * ((error * scores).sum() + 0.01 * (slope - 1))
         shift -= 0.1 * (error.sum() + 0.002 * shift)
     return max(slope, 0.05), shift
 
