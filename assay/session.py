@@ -56,19 +56,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point Spark's checkpoints at the shared folder (see ``shared_dir``)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    value = shared_dir(spark)
-    if not value:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
-    sc.setCheckpointDir(f"{value.rstrip('/')}/checkpoints" if not spark.conf.get("spark.checkpoint.dir", None) else value)
-    return sc.getCheckpointDir()
-
-
 def stage_table(df, name: str):
     """Write ``df`` once to a new folder under the shared directory and read it back.
 
