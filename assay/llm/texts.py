@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 OUTER = string.punctuation + "«»„“”‘’…–—¿¡"
 # Per byte: 1 for ASCII letters and digits, 2 for ASCII punctuation, 0 for all else.
 _ASCII_KIND = np.array([1 if chr(i).isalnum() else 2 if 32 < i < 127 else 0 for i in range(128)] + [0] * 128, np.uint8)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from assay.llm.texts import split_pieces
 
 # Distinct pieces whose tokens an encoder remembers; when they are more, the rarer half goes.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 
 
 @dataclass

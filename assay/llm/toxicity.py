@@ -152,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs`` (``doc_id``, ``text``); a null
     text is scored like an empty one."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=8 << 20):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id long, score double")
