@@ -101,13 +101,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, quality
     the source) and ``copies``. The mix takes ``share`` times all words. A source's complete
     epochs come first; the rest is a weighted sample without replacement: each document draws an
     exponential key divided by its quality weight, and the smallest keys are taken up to the
-    budget. Draws depend on the document alone, so reruns agree. Equal rows are taken alike.
+    budget. Draws depend on the document's id, source and text alone, so reruns agree and documents
+    without an id are drawn apart. Equal rows are taken alike.
     Null texts have no words. ``quality`` defaults to ``clean_share``.
     """
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
     size = word_count(text)
     weight = clean_share(text, size) if quality is None else quality
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), source), 11) + 0.5) / float(1 << 53)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), source, text), 11) + 0.5) / float(1 << 53)
     columns = [size.alias("size"), (-F.log(draw) / weight).alias("key")]
     plan = plan_mix(materialize(docs.select(source.alias("source"), *columns), "mix-keys"), weights, share)
     drawn = docs.select(F.struct("*").alias("doc"), source.alias("source"), *columns)

@@ -54,6 +54,11 @@ def test_better_documents_are_drawn_more_often(spark):
     assert good + poor == 1200 and good > 2.5 * poor
 
 
+def test_documents_without_an_id_are_drawn_apart(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("s").alias("source"))
+    assert mixing.mix_sources(docs, (1,), 0.5).where("_mix.copies = 1").count() == 1000
+
+
 def test_mix_of_nothing(spark):
     docs = mixed_documents(spark)
     assert mixing.mix_sources(docs.where("false"), (5, 2, 1), 1.5).count() == 0
