@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.functions.numeric import ratio
+from assay.functions.stats import p_value_normal
 from assay.operators import experiments as ex
 from assay.operators.common import attach_global
 from assay.operators.ranks import positions
@@ -217,6 +218,54 @@ def ab_readout(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A,
     return out
 
 
+def ab_readout_by_user(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A, b: str = ARM_B, alpha: float = 0.05) -> DataFrame:
+    """Is the success rate of ``a`` below that of ``b``, when sessions of one user are alike?
+
+    The user, not the session, is the unit: the variance of a rate comes from how far each
+    user's successes are from what the arm's rate predicts for their number of sessions. Always
+    one row; no verdict with fewer than two users in an arm or without any spread.
+    """
+    test = with_success(distinct_sessions(test_rows(sessions, a, b)), pages)
+    units = test.groupBy("test_group", "user_id").agg(F.count(F.lit(1)).cast("double").alias("m"), F.sum("success").cast("double").alias("s"))
+    m, s = F.col("m"), F.col("s")
+    parts = {"m": F.sum, "s": F.sum, "mm": F.sum, "ss": F.sum, "ms": F.sum, "low": F.min, "high": F.max}
+    values = {"m": m, "s": s, "mm": m * m, "ss": s * s, "ms": m * s, "low": s / m, "high": s / m}
+    sums = units.agg(*[F.count_if(F.col("test_group") == arm).alias(f"users_{x}") for x, arm in (("a", a), ("b", b))],
+                     *[parts[k](F.when(F.col("test_group") == arm, v)).alias(f"{k}_{x}") for k, v in values.items() for x, arm in (("a", a), ("b", b))])
+
+    def variance(x: str) -> Column:
+        n, rate = F.col(f"users_{x}"), F.col(f"rate_{x}")
+        squares = F.col(f"ss_{x}") - 2 * rate * F.col(f"ms_{x}") + rate * rate * F.col(f"mm_{x}")
+        spread = F.when(F.col(f"low_{x}") == F.col(f"high_{x}"), 0.0).otherwise(F.greatest(squares, F.lit(0.0)))
+        return F.when(n > 1, n / (n - 1) * spread / F.col(f"m_{x}") ** 2)
+
+    rated = sums.withColumns({f"rate_{x}": F.col(f"s_{x}") / F.col(f"m_{x}") for x in "ab"})
+    tested = rated.withColumn("std_error", F.sqrt(variance("a") + variance("b")))
+    tested = tested.withColumn("statistic", F.when(F.col("std_error") > 0, (F.col("rate_a") - F.col("rate_b")) / F.col("std_error")))
+    tested = tested.withColumn("p_value", p_value_normal(F.col("statistic"), "less"))
+    return tested.select("users_a", "users_b", "rate_a", "rate_b", "std_error", "statistic", "p_value", (F.col("p_value") < alpha).alias("reject"))
+
+
+def install_cohort_retention(sessions: DataFrame) -> DataFrame:
+    """Share of the users installed on one day who come back on each later day.
+
+    Cohorts installed before the first observed day are left out, since their first days were not
+    seen. A user's days and a cohort's days are collected; both are bounded by the length of the
+    observed period.
+    """
+    period = sessions.agg(F.min("session_date").alias("first_day"), F.max("session_date").alias("last_day"))
+    users = sessions.groupBy("user_id").agg(F.min("install_date").alias("install_date"), F.collect_set("session_date").alias("days"))
+    # Day -1 stands for the user as such.
+    day = F.explode(F.concat(F.array(F.lit(-1)), F.filter(F.transform("days", lambda d: F.datediff(d, "install_date")), lambda n: n >= 0)))
+    counts = users.select("install_date", day.alias("day")).groupBy("install_date", "day").agg(F.count(F.lit(1)).alias("users"))
+    cohorts = counts.groupBy("install_date").agg(F.map_from_entries(F.collect_list(F.struct("day", "users"))).alias("active"))
+    seen = attach_global(cohorts, period).filter((F.col("install_date") >= F.col("first_day")) & (F.col("install_date") <= F.col("last_day")))
+    rows = seen.select("install_date", "active", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "install_date"))).alias("day_no"))
+    on_day = rows.select("install_date", "day_no", F.try_element_at("active", F.lit(-1)).alias("users"),
+                         F.coalesce(F.try_element_at("active", F.col("day_no")), F.lit(0)).cast("long").alias("active_users"))
+    return on_day.withColumn("retention", ratio(F.col("active_users"), F.col("users")))
+
+
 # Jobs over a data folder -----------------------------------------------------------------
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +323,14 @@ def run_ab_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_readout(test)
 
 
+def run_ab_readout_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ab_readout_by_user(load_sessions(spark, data_dir))
+
+
+def run_install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return install_cohort_retention(load_sessions(spark, data_dir))
+
+
 def run_traffic_daily_users_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_daily_users_by_arm(load_sessions(spark, data_dir))
 

@@ -7,7 +7,7 @@ those, on acquisitions de-duplicated per buyer and target, and on people and edu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions.bins import cut_ordinal
@@ -49,7 +49,11 @@ def split_companies(raw: DataFrame) -> DataFrame:
 
 
 def _rounds_raw(raw: DataFrame) -> DataFrame:
-    return _one_per_key(_part(raw, ROUND_FIRST, ROUND_LAST), ROUND_FIRST)
+    """One row per company and round, ``funded_at`` still as text. Rows of a round can differ; the
+    one that sorts first stays, whatever order the export is in."""
+    part = _part(raw, ROUND_FIRST, ROUND_LAST).withColumn("__day", F.col("funded_at").try_cast("date"))
+    by = ["__day", "funding_round_type", "raised_amount", "participants", "is_first_round", "is_last_round", "funded_at"]
+    return keep_first(part, ["company_id_2", "funding_round_id"], [k for c in by for k in sort_key(part, c)]).drop("__day")
 
 
 def split_rounds(raw: DataFrame) -> DataFrame:
@@ -194,6 +198,77 @@ def acquisition_price_histogram(acquisitions: DataFrame, bins: int = 25) -> Data
     return histogram(acquisitions_dedup(acquisitions), "price_amount", bins)
 
 
+def company_dataset(raw: DataFrame, acquisitions: DataFrame, people: DataFrame, education: DataFrame) -> DataFrame:
+    """Funded or sold companies with their rounds, purchases and staff, one row per company.
+
+    Every other table is reduced to one row per company before it is joined, so no join repeats
+    a company or inflates a sum. Where rows of a company disagree, each column takes its
+    smallest value. Companies without rounds, buyers or staff have zeros there.
+    """
+    facts = ["name", "category_code", "country_code", "status", "investment_rounds", "funding_rounds", "funding_total"]
+    companies = raw.filter(F.col("company_id").isNotNull()).groupBy("company_id").agg(*[F.min(c).alias(c) for c in facts])
+    companies = companies.filter((F.col("investment_rounds") > 0) | (F.col("funding_rounds") > 0) | (F.col("status") == "acquired"))
+    educated = education.select(F.col("person_id").alias("id")).distinct().withColumn("educated", F.lit(1))
+    staff = people.filter(F.col("company_id").isNotNull()).select("id", F.col("company_id").alias("employer")).join(educated, "id", "left")
+    out = join_aggregated(companies, split_rounds(raw), "company_id", "company_id_2", [
+        F.count(F.lit(1)).alias("rounds"), F.sum("raised_amount").alias("raised_total"),
+        F.min("funded_at").alias("first_funded_at"), F.max("funded_at").alias("last_funded_at")])
+    out = join_aggregated(out, acquisitions, "company_id", "acquired_company_id", [
+        F.count_distinct("acquiring_company_id").alias("buyers"), F.max("price_amount").alias("max_price")])
+    out = join_aggregated(out, staff, "company_id", "employer", [
+        F.count(F.lit(1)).alias("staff"), F.count("educated").alias("educated_staff")])
+    out = out.fillna(0, ["rounds", "raised_total", "buyers", "staff", "educated_staff"])
+    return out.select("company_id", "name", "category_code", "country_code", "status", "funding_rounds", "funding_total",
+                      "rounds", "raised_total", "first_funded_at", "last_funded_at", "buyers", "max_price", "staff", "educated_staff")
+
+
+def price_by_rounds_before_sale(acquisitions: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Deals and their median price by the number of funding rounds before the sale.
+
+    Rounds and sales are first counted per company and day, so the running count sees one row
+    per day of a company, however many rounds or sales it has.
+    """
+    company, day = F.col("acquired_company_id"), F.col("acquired_at")
+    deals = acquisitions_dedup(acquisitions).filter(day.isNotNull())
+    opened = rounds.filter(F.col("funded_at").isNotNull()).select(F.col("company_id_2").alias("company"), F.col("funded_at").alias("day"), F.lit(1).alias("opened"))
+    days = opened.unionByName(deals.select(company.alias("company"), day.alias("day"), F.lit(0).alias("opened")))
+    earlier = Window.partitionBy("company").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = (days.groupBy("company", "day").agg(F.sum("opened").alias("opened"))
+              .select("company", "day", F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("rounds_before")))
+    sold = deals.join(before, (company == F.col("company")) & (day == F.col("day")), "left").select(
+        F.coalesce("rounds_before", F.lit(0)).cast("long").alias("rounds_before"), "price_amount")
+    # 0 and 1 stand for an unknown price.
+    real = F.col("price_amount") >= 2
+    counts = sold.groupBy("rounds_before").agg(F.count(F.lit(1)).alias("deals"), F.count_if(real).alias("priced_deals"))
+    median = exact_quantiles(sold.filter(real), "price_amount", [0.5], ["rounds_before"], names=["median_price"]).drop("n")
+    return counts.join(median, "rounds_before", "left").select("rounds_before", "deals", "priced_deals", "median_price")
+
+
+def ownership_chains(acquisitions: DataFrame) -> DataFrame:
+    """The direct and the last owner of every sold company, and how many owners lie between.
+
+    Each pass lets every company look as far ahead as its current owner already does, so the
+    passes grow with the logarithm of the longest chain. When a pass ends no further chain, the
+    companies left lead into a ring of owners, which has no last one (nulls).
+    """
+    deals = acquisitions.select("id", "acquiring_company_id", "acquired_company_id", F.col("acquired_at").try_cast("date").alias("acquired_at"))
+    latest = keep_first(deals, ["acquired_company_id"], [*sort_key(deals, "acquired_at", "desc", "last"), F.col("id")])
+    owners = stage_table(latest.select(F.col("acquired_company_id").alias("company"), F.col("acquiring_company_id").alias("owner")), "owners")
+    sold = owners.select(F.col("company").alias("sold"))
+    chains = owners.join(sold, F.col("owner") == F.col("sold"), "left").select(
+        "company", "owner", F.col("owner").alias("last"), F.lit(1).cast("long").alias("steps"), F.col("sold").isNull().alias("ended"))
+    chains, before = stage_table(chains, "ownership"), None
+    going = chains.filter(~F.col("ended")).count()
+    while going and going != before:
+        ahead = chains.select(F.col("company").alias("at"), F.col("last").alias("next"), F.col("steps").alias("more"), F.col("ended").alias("done"))
+        moved = chains.filter(~F.col("ended")).join(ahead, F.col("last") == F.col("at")).select(
+            "company", "owner", F.col("next").alias("last"), (F.col("steps") + F.col("more")).alias("steps"), F.col("done").alias("ended"))
+        chains = stage_table(chains.filter("ended").unionByName(moved), "ownership")
+        before, going = going, chains.filter(~F.col("ended")).count()
+    return chains.select(F.col("company").alias("acquired_company_id"), F.col("owner").alias("owner_id"),
+                         F.when(F.col("ended"), F.col("last")).alias("ultimate_owner_id"), F.when(F.col("ended"), F.col("steps")).cast("int").alias("steps"))
+
+
 def people_company_join_audit(people: DataFrame, companies: DataFrame) -> DataFrame:
     return join_key_audit(people, companies, "company_id", "company_id")
 
@@ -292,6 +367,20 @@ def run_acquisition_price_histogram(spark: SparkSession, data_dir: str) -> DataF
     return acquisition_price_histogram(read_table(spark, data_dir, "acquisitions"))
 
 
+def run_company_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the company table and publish it."""
+    tables = (read_table(spark, data_dir, t) for t in ("acquisitions", "people", "education"))
+    return publish_table(company_dataset(_raw(spark, data_dir), *tables), "company_dataset", data_dir)
+
+
+def run_price_by_rounds_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_by_rounds_before_sale(read_table(spark, data_dir, "acquisitions"), split_rounds(_raw(spark, data_dir)))
+
+
+def run_ownership_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ownership_chains(read_table(spark, data_dir, "acquisitions"))
+
+
 def run_people_company_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_company_join_audit(read_table(spark, data_dir, "people"), _companies(spark, data_dir))
 

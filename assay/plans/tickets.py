@@ -9,7 +9,7 @@ Reports take its result, usually restricted to autumn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.functions.calendar import WEEKDAYS, is_weekend, iso_weekday, season
@@ -22,7 +22,7 @@ from assay.operators.joins import convert_currency as _convert
 from assay.operators.profile import duplicate_report, row_loss_audit
 from assay.operators.ranking import top_k_with_other, with_position
 from assay.operators.ranks import positions
-from assay.operators.shares import share_of_total
+from assay.operators.shares import share_of_total, share_within_group
 from assay.session import log_rows, publish_table, published_root, stage_table
 from assay.sources import read_snapshot, read_table, write_snapshot
 
@@ -234,6 +234,36 @@ def service_revenue_top_other(prepared: DataFrame, k: int = 7) -> DataFrame:
     return shared.select(F.col("position").cast("int"), "service_name", "revenue_rub", "share")
 
 
+def preference_transitions(prepared: DataFrame, base: str = "summer", target: str = "autumn") -> DataFrame:
+    """How users' favourite event type changes between two seasons.
+
+    A favourite is the type with most orders, the first by name on a tie. It is null in the
+    season that a user has no orders in: those who joined or left. ``share`` is that of the
+    users with the same ``summer_type``.
+    """
+    kind, season_name = F.col("event_type_main"), F.col("season")
+    counts = prepared.filter(season_name.isin(base, target) & kind.isNotNull()).groupBy("user_id", "event_type_main").agg(
+        F.count_if(season_name == base).alias("before"), F.count_if(season_name == target).alias("after"))
+
+    def favourite(orders: str) -> Column:
+        return F.min_by(kind, F.when(F.col(orders) > 0, F.struct(-F.col(orders), kind)))
+
+    users = counts.groupBy("user_id").agg(favourite("before").alias("summer_type"), favourite("after").alias("autumn_type"))
+    pairs = users.groupBy("summer_type", "autumn_type").agg(F.count(F.lit(1)).alias("users"))
+    return share_within_group(pairs, ["summer_type"], "users")
+
+
+def user_ticket_profile(prepared: DataFrame) -> DataFrame:
+    """One row per buyer: orders, spending, first and last day, pace and habits."""
+    first, last, orders = F.min("created_dt_msk"), F.max("created_dt_msk"), F.count(F.lit(1))
+    return prepared.groupBy("user_id").agg(
+        orders.alias("orders"), F.coalesce(F.sum("tickets_count"), F.lit(0)).cast("long").alias("tickets"),
+        F.coalesce(F.sum("revenue_rub"), F.lit(0.0)).alias("revenue_rub"), first.alias("first_order"), last.alias("last_order"),
+        F.when(orders > 1, F.datediff(last, first) / (orders - 1)).alias("mean_gap_days"),
+        F.mode("event_type_main", deterministic=True).alias("main_event_type"),
+        F.mode("device_type_canonical", deterministic=True).alias("main_device"), F.count_distinct("region_name").alias("regions"))
+
+
 def device_comparison(orders: DataFrame, a: str = "mobile", b: str = "desktop", alpha: float = 0.05) -> DataFrame:
     """Mann-Whitney tests: do ``a`` users order more, and more often, than ``b`` users?"""
     dev = "device_type_canonical"
@@ -373,6 +403,15 @@ def run_service_revenue_top_other(spark: SparkSession, data_dir: str) -> DataFra
     return service_revenue_top_other(prepared_orders(spark, data_dir))
 
 
+def run_preference_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preference_transitions(prepared_orders(spark, data_dir))
+
+
+def run_user_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile all buyers and publish the table."""
+    return publish_table(user_ticket_profile(prepared_orders(spark, data_dir)), "user_ticket_profile", data_dir)
+
+
 def run_device_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_segment_sizes(autumn(prepared_orders(spark, data_dir)))
 

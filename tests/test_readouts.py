@@ -89,3 +89,32 @@ def test_reading_tests(spark, folder):
     t, dof = ref.student(da, db)
     lv = reading.run_levene_test(spark, d).first()
     assert close(lv.statistic, t * t) and close(lv.p_value, 2 * ref.t_cdf(-abs(t), dof))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_readout_by_user(spark, folder):
+    s = pd.read_parquet(f"{data_dir(folder)}/app_sessions.parquet")
+    s = s[s.test_group.isin(["A", "B"])].drop_duplicates("session_id")
+    s["success"] = (s.page_counter.fillna(0) >= 4).astype(float)
+    got = experiment.run_ab_readout_by_user(spark, data_dir(folder)).first()
+    rates, variance = [], 0.0
+    for arm in "AB":
+        units = s[s.test_group == arm].groupby("user_id").success.agg(["count", "sum"])
+        n, m = len(units), units["count"].sum()
+        rates.append(units["sum"].sum() / m)
+        variance += n / (n - 1) * ((units["sum"] - rates[-1] * units["count"]) ** 2).sum() / m ** 2
+        assert got[f"users_{arm.lower()}"] == n and close(got[f"rate_{arm.lower()}"], rates[-1])
+    z = (rates[0] - rates[1]) / math.sqrt(variance)
+    assert close(got.std_error, math.sqrt(variance)) and close(got.statistic, z)
+    assert close(got.p_value, math.erfc(-z / math.sqrt(2)) / 2) and got.reject == (got.p_value < 0.05)
+
+
+def test_readout_by_user_gives_no_verdict_without_spread_or_users(spark):
+    schema = "session_id string, user_id string, test_group string, page_counter int"
+    # Every user succeeds in one of three sessions, so each arm's rate is exactly a third.
+    alike = [(f"{g}{u}{i}", f"{u}", g, 5 if i % 3 == 0 else 1) for g in "AB" for u in range(7) for i in range(3 * (u + 1))]
+    row = experiment.ab_readout_by_user(spark.createDataFrame(alike, schema)).first()
+    assert (row.users_a, row.users_b, row.std_error) == (7, 7, 0.0) and close(row.rate_a, 1 / 3)
+    assert row.statistic is None and row.p_value is None and row.reject is None
+    row = experiment.ab_readout_by_user(spark.createDataFrame(alike[:3], schema)).first()
+    assert tuple(row) == (1, 0, 1 / 3, None, None, None, None, None)

@@ -14,6 +14,7 @@ from assay.operators.joins import lookup_first
 from assay.operators.profile import join_key_audit
 from assay.plans import games, tickets
 from assay.sources import read_csv
+from assay.sources.loading import load_export, load_report
 from tests.conftest import data_dir, rows_match
 
 
@@ -81,3 +82,16 @@ def test_reports_on_csv_exports_equal_those_on_parquet(spark):
     for report in (tickets.run_order_stage_audit, tickets.run_region_leaderboard, games.run_top_platforms_by_sales):
         message = rows_match([tuple(r) for r in report(spark, raw).collect()], [tuple(r) for r in report(spark, out).collect()])
         assert message is None, (report.__name__, message)
+
+
+def test_exports_load_with_misfits_set_aside(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t.csv"
+    # Made-up records: outer spaces, a quoted line break and quote marks, null and empty text,
+    # a count that is no number, and a record that is too short.
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('id,note,amount\n1, café ,NaN\n2,"a ""b"",\nc",Infinity\n3,,\n3,"",1.5\nx,bad,1\n4\n')
+    rows, rejected = load_export(spark, path, "id BIGINT, note STRING, amount DOUBLE", "notes")
+    found = sorted(map(str, (tuple(r) for r in rows.collect())))
+    assert found == sorted(map(str, [(1, " café ", float("nan")), (2, 'a "b",\nc', float("inf")), (3, None, None), (3, "", 1.5)]))
+    assert sorted(r[0] for r in rejected.collect()) == ["4", "x,bad,1"]
+    assert tuple(load_report(rows, rejected).first()) == (6, 4, 2, 2, 14)
