@@ -1,11 +1,12 @@
 """Finding benchmark passages in documents, edited ones included.
 
 Documents are read as words in lower case without outer punctuation. A benchmark item is found
-where a window of as many words as the item has is within a fifth of them in edit distance.
-Edits shift words, so equal places can't be compared directly. A random walk over the words
+where a stretch of the document is within a fifth of its words in edit distance. Words may be
+missing or added, so the stretch may be shorter or longer than the item. Edits shift words, so equal places can't be compared directly. A random walk over the words
 (the CGK embedding) copies each word zero or more times; two near sequences then agree in many
 places. Sampling a few places gives the keys under which windows and items meet, and the edit
-distance decides.
+distance decides. Walks over long sequences drift apart, so long items are looked up in parts: if
+a fifth of an item is edited at most, so is a fifth of one of its parts.
 """
 
 from __future__ import annotations
@@ -27,22 +28,29 @@ SIMILARITY = 0.8
 RECALL = 0.99
 # Items of fewer words are too common to tell a leak; longer ones are searched as several passages.
 MIN_WORDS, MAX_WORDS = 8, 256
+# Longest part of an item that is looked up by its keys.
+PART_WORDS = 32
 # Places sampled for a key, keys taken from one walk, and words a walk puts out per word it reads.
 KEY_PLACES, KEYS_PER_WALK, STRETCH = 2, 4, 3
+# Kinds of edits in the copies that the walks are tried on: 0 takes a word out, 1 adds one, 2 changes one.
+EDITS = ((0,), (1,), (2,), (0, 1, 2))
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 16 << 20
 CHUNK = 4_096
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Edit distance between row i of ``a`` and row i of ``b``, for all rows at once."""
+def edit_distances(a: np.ndarray, b: np.ndarray, anywhere: bool = False) -> np.ndarray:
+    """Edit distances between row i of ``a`` and the first 0, 1, 2, ... words of row i of ``b``, for all rows at once.
+
+    With ``anywhere``, words of ``b`` before the best start don't count.
+    """
     steps = np.arange(b.shape[1] + 1, dtype=np.int32)
-    row = np.broadcast_to(steps, (len(a), len(steps))).copy()
+    row = np.broadcast_to(steps * (not anywhere), (len(a), len(steps))).copy()
     for i in range(a.shape[1]):
         new = np.empty_like(row)
         new[:, 0] = i + 1
         np.minimum(row[:, :-1] + (a[:, i:i + 1] != b), row[:, 1:] + 1, out=new[:, 1:])
         row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row[:, -1]
+    return row
 
 
 class Walks:
@@ -55,20 +63,21 @@ class Walks:
         while True:
             self._draw()
             met = np.any(np.equal(*(self.keys(p, self._test) for p in pairs)), axis=1)
-            if met.mean() >= recall or self.walks >= 1_024:
+            # Missing words part two walks for longer than other edits, so each kind must meet often enough.
+            if met.reshape(len(EDITS), -1).mean(axis=1).min() >= recall or self.walks >= 1_024:
                 return
             self.walks *= 2
 
     def _edited(self, draws: np.random.Generator, edits: int, count: int = 400) -> tuple[np.ndarray, np.ndarray]:
-        """Made-up sequences without repeated words and copies with ``edits`` random edits."""
+        """Made-up sequences without repeated words and copies with ``edits`` random edits, ``count`` for each of ``EDITS``."""
         self._test = draws.integers(1, 1 << 63, 3 * self.length + 2 * edits + 2, dtype=np.uint64)
         spare = iter(range(self.length + 1, 1 << 62))
         left, right = [], []
-        for _ in range(count):
+        for kinds in (kinds for kinds in EDITS for _ in range(count)):
             spare = iter(range(self.length + 1, 3 * self.length + 2 * edits))
             words = list(range(1, self.length + 1))
             for _ in range(edits):
-                at, kind = int(draws.integers(len(words))), int(draws.integers(3))
+                at, kind = int(draws.integers(len(words))), kinds[int(draws.integers(len(kinds)))]
                 words[at:at + (kind != 1)] = [] if kind == 0 else [next(spare)]
             words += [next(spare) for _ in range(self.length - len(words))]
             left.append(range(1, self.length + 1))
@@ -109,62 +118,97 @@ class PassageIndex:
         self.vocabulary = pc.unique(distinct.take(pa.array(codes))) if len(codes) else pa.array([], pa.string())
         ids = pc.index_in(distinct, value_set=self.vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)[codes] + 1 if len(codes) else codes
         self.symbols = np.random.default_rng(1).integers(1, 1 << 63, len(self.vocabulary) + 1, dtype=np.uint64)
-        # How often a word occurs in one passage at most.
+        # How often a word occurs in one part at most.
         self.most = np.zeros(len(self.vocabulary) + 1, np.int64)
-        passages = defaultdict(list)
+        found = defaultdict(list)
         for (item, _), start, end in zip(items, starts[:-1].tolist(), starts[1:].tolist()):
             length = min(end - start, MAX_WORDS)
             if length >= MIN_WORDS:
                 for first in np.linspace(start, end - length, math.ceil((end - start) / length)).astype(int).tolist():
-                    passages[length].append((item, ids[first:first + length]))
-                    self.most = np.maximum(self.most, np.bincount(ids[first:first + length], minlength=len(self.most)))
+                    found[tuple(ids[first:first + length].tolist())].append(item)
+        self.passages, self.items = [np.array(words, np.int32) for words in found], list(found.values())
+        self.lengths = np.array([len(words) for words in found], np.int64)
+        self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
+        parts = defaultdict(list)
+        for passage, words in enumerate(self.passages):
+            bounds = np.linspace(0, len(words), math.ceil(len(words) / PART_WORDS) + 1).astype(int).tolist()
+            for first, end in zip(bounds, bounds[1:]):
+                parts[end - first].append((passage, first, words[first:end]))
+                used, times = np.unique(words[first:end], return_counts=True)
+                self.most[used] = np.maximum(self.most[used], times)
         self.classes = []
-        for length, found in sorted(passages.items()):
+        for length, same in sorted(parts.items()):
             edits = math.floor((1 - similarity) * length + 1e-9)
-            walks, words = Walks(length, edits, recall, self.symbols), np.array([w for _, w in found])
+            walks, words = Walks(length, edits, recall, self.symbols), np.array([w for _, _, w in same])
             known = np.zeros(len(self.vocabulary) + 1, bool)
             known[words] = True
             keys = walks.keys(words)
             order = np.argsort(keys, axis=0)
-            self.classes.append((length, edits, np.array([i for i, _ in found]), words, known, walks, order, np.take_along_axis(keys, order, axis=0)))
-        self.pad = max((c[1] for c in self.classes), default=0) + 1
+            self.classes.append((length, edits, np.array([p[:2] for p in same]), words, known, walks, order, np.take_along_axis(keys, order, axis=0)))
+        # No place searched around a passage reaches into the next text.
+        self.pad = 4 * int(self.edits.max(initial=0)) + 1
 
     def find(self, texts: pa.Array) -> list[np.ndarray]:
-        """Text number, item, first word, words and edit distance of the best place of each item in each text."""
+        """Text number, item, first word, words and edit distance of the best stretch for each item in each text."""
         codes, distinct, starts = normal_words(texts)
-        out = [np.zeros((0, 5), np.int64)]
         if not len(codes) or not self.classes:
-            return out[0]
+            return np.zeros((0, 5), np.int64)
         ids = pc.index_in(distinct, value_set=self.vocabulary).fill_null(-1).to_numpy(zero_copy_only=False) + 1
-        # Texts lie in one row with gaps of unknown words, wide enough that no window spans two.
+        # Texts lie in one row with gaps of unknown words, wide enough that no stretch spans two.
         text = np.repeat(np.arange(len(texts)), np.diff(starts))
-        stream = np.zeros(len(codes) + self.pad * (len(texts) + 1) + MAX_WORDS, np.int32)
-        stream[np.arange(len(codes)) + self.pad * (text + 1)] = ids[codes]
+        stream = np.zeros(len(codes) + self.pad * (len(texts) + 1) + 2 * MAX_WORDS, np.int32)
+        stream[MAX_WORDS + np.arange(len(codes)) + self.pad * (text + 1)] = ids[codes]
+        first_word = MAX_WORDS + starts[:-1] + self.pad * np.arange(1, len(texts) + 1)
+        hits = [np.zeros((0, 6), np.int64)]
+        near = self._near_parts(stream)
+        for length in np.unique(self.lengths[near[:, 0]]).tolist():
+            same = near[self.lengths[near[:, 0]] == length]
+            for i in range(0, len(same), CHUNK):
+                passage, start, size, distance = self._stretches(stream, same[i:i + CHUNK], length)
+                owner = np.searchsorted(first_word, start, side="right") - 1
+                hits.append(np.stack([owner, passage, start - first_word[owner], size, distance, np.full(len(size), length)], axis=1))
+        hits = np.concatenate(hits)
+        items = [self.items[passage] for passage in hits[:, 1].tolist()]
+        hits = np.repeat(hits, [len(i) for i in items], axis=0)
+        hits[:, 1] = [item for same in items for item in same]
+        hits = hits[np.lexsort([hits[:, 2], hits[:, 4] / np.maximum(hits[:, 5], 1), hits[:, 1], hits[:, 0]])][:, :5]
+        return hits[np.concatenate([[True], np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)])] if len(hits) else hits
+
+    def _near_parts(self, stream: np.ndarray) -> np.ndarray:
+        """Passages of which a part is found, and about where each would start."""
         known_before = np.concatenate([[0], np.cumsum(stream > 0, dtype=np.int32)])
-        first_word = starts[:-1] + self.pad * np.arange(1, len(texts) + 1)
-        used_up = self._used_up(stream)
-        for length, edits, items, words, known, walks, order, keys in self.classes:
+        used_up, out = self._used_up(stream), [np.zeros((0, 2), np.int64)]
+        for length, edits, origin, words, known, walks, order, keys in self.classes:
             windows = np.flatnonzero(known_before[length:] - known_before[:-length] >= length - edits)
             for at in range(0, len(windows), CHUNK):
                 start = windows[at:at + CHUNK]
                 places = start[:, None] + np.arange(length)
                 inside = stream[places]
-                # Within the allowed edits this many words have a partner in the item.
+                # Within the allowed edits this many words have a partner in the part, also if the stretch is longer.
                 near = (known[inside] & (used_up[places] < start[:, None])).sum(axis=1) >= length - edits
                 start, inside = start[near], inside[near]
                 rows, found = self._candidates(walks.keys(inside), order, keys) if len(start) else (start, start)
                 for i in range(0, len(rows), CHUNK):
-                    r, f = rows[i:i + CHUNK], found[i:i + CHUNK]
-                    distance = edit_distances(inside[r], words[f])
-                    r, f, distance = r[distance <= edits], f[distance <= edits], distance[distance <= edits]
-                    owner = np.searchsorted(first_word, start[r] + edits, side="right") - 1
-                    out.append(np.stack([owner, items[f], np.maximum(start[r] - first_word[owner], 0), np.full(len(r), length), distance], axis=1))
-        hits = np.concatenate(out)
-        hits = hits[np.lexsort([hits[:, 2], hits[:, 4] / np.maximum(hits[:, 3], 1), hits[:, 1], hits[:, 0]])]
-        return hits[np.concatenate([[True], np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)])] if len(hits) else hits
+                    r, f = start[rows[i:i + CHUNK]], found[i:i + CHUNK]
+                    near = edit_distances(words[f], stream[r[:, None] + np.arange(length + edits)]).min(axis=1) <= edits
+                    out.append(np.stack([origin[f[near], 0], r[near] - origin[f[near], 1]], axis=1))
+        return np.unique(np.concatenate(out), axis=0)
+
+    def _stretches(self, stream: np.ndarray, near: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Passage, start, words and distance of the best stretch around each place, where it is near enough.
+
+        The shortest one is taken, which starts and ends with words of the passage.
+        """
+        passage, edits = near[:, 0], int(self.edits[near[0, 0]])
+        words, begin = np.array([self.passages[p] for p in passage.tolist()]), near[:, 1] - edits
+        distances = edit_distances(words, stream[begin[:, None] + np.arange(length + 3 * edits)], anywhere=True)
+        kept = distances.min(axis=1) <= edits
+        passage, words, end, distance = passage[kept], words[kept], (begin + distances.argmin(axis=1))[kept], distances.min(axis=1)[kept]
+        size = edit_distances(words[:, ::-1], stream[end[:, None] - 1 - np.arange(length + edits)]).argmin(axis=1)
+        return passage, end - size, size, distance
 
     def _used_up(self, stream: np.ndarray) -> np.ndarray:
-        """For each place, the earlier place from which on its word occurs more often than in any passage.
+        """For each place, the earlier place from which on its word occurs more often than in any part.
 
         In a window that holds that earlier place too, the word here has no partner left. This
         rules out windows of a few words over and over. -1 if there is no such place.
@@ -204,8 +248,8 @@ def passage_indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in ``docs`` (``doc_id``, ``text``): one row per document and item.
 
-    Returns ``doc_id``, ``item_id``, ``first_word`` (of the best window, counting the document's
-    words from 0), ``words`` and ``distance`` (edited words). Documents without a leak, null
+    Returns ``doc_id``, ``item_id``, ``first_word`` (of the best stretch, counting the document's
+    words from 0), ``words`` (of that stretch) and ``distance`` (edited words). Documents without a leak, null
     texts, and items without an id or with fewer than ``MIN_WORDS`` words yield no row.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
