@@ -32,8 +32,11 @@ ASSIGNED_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 BASE_KINDS = ("assign", "access", "hex")
-# Encoded data in one piece, or broken into lines of at least 40 characters as key files are.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{1,76}(?==|\r?\n|\Z))*={0,2}")
+# The first line of encoded data; the letter of an escape such as \n before it is no part of it.
+ENCODED = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{40,}")
+ENCODED_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Lines may be indented, and in quoted strings their breaks are written as \n or \r\n.
+LINE_BREAK = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n))+[ \t]*(?!-----)")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 OPENSSH = b"openssh-key-v1\0"
@@ -82,6 +85,22 @@ def key_lengths_fit(data: bytes) -> bool:
     return at + 4 <= len(data)
 
 
+def openssh_length(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` starts with; all of them if its lengths don't fit."""
+    at, left = len(OPENSSH), 3
+    while left:
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+        if at + 4 > len(data):
+            return len(data)
+    # The number of public keys, these keys, and the private part.
+    left, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+    while left:
+        if at + 4 > len(data):
+            return len(data)
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+    return min(at, len(data))
+
+
 def is_key(data: bytes) -> bool:
     return nested_lengths_fit(data) or key_lengths_fit(data)
 
@@ -95,6 +114,46 @@ def decode64(text: str) -> bytes:
         return b""
 
 
+def encoded_lines(text: str, at: int, size: int) -> tuple[str, int]:
+    """The encoded characters of ``size`` bytes from ``at`` on, without line breaks, and where they end."""
+    left, parts = -(-size * 4 // 3), []
+    while line := ENCODED_LINE.match(text, at, min(len(text), at + left)):
+        parts.append(line[0])
+        left, end = left - len(line[0]), line.end()
+        gap = LINE_BREAK.match(text, end) if left else None
+        if gap is None:
+            break
+        at = gap.end()
+    return "".join(parts), end
+
+
+def encoded_key_end(text: str, start: int) -> int | None:
+    """Where the encoded key that starts at ``start`` ends, as its own lengths say; None if there is none."""
+    head = decode64(text[start:start + 40])
+    if head.startswith(OPENSSH):
+        codes, _ = encoded_lines(text, start, len(text))
+        size = openssh_length(decode64(codes[:len(codes) - (len(codes) % 4 == 1)]))
+    elif head[0] == 0x30:
+        width = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + width + int.from_bytes(head[2:2 + width] if width else head[1:2], "big")
+    else:
+        return None
+    codes, end = encoded_lines(text, start, size)
+    if re.match(r"[A-Za-z0-9+/_]", text[end:end + 1]) or len(codes) < 40 or not is_key(decode64(codes)):
+        return None
+    return end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
+
+
+def encoded_keys(text: str) -> Iterator[Span]:
+    """Keys in base64, in one piece or in lines."""
+    at = 0
+    while line := ENCODED.search(text, at):
+        end = encoded_key_end(text, line.start())
+        if end is not None:
+            yield Span(line.start(), "key64", end)
+        at = end or line.end()
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part decodes to a JSON header that names a signing algorithm."""
     try:
@@ -117,7 +176,7 @@ def base_spans(text: str) -> list[Span]:
 
 def confirmed_spans(text: str) -> list[Span]:
     """Encoded keys (``key64``, ``keyhex``) and signed tokens (``jwt``) whose structure holds."""
-    spans = [Span(m.start(), "key64", m.end()) for m in ENCODED.finditer(text) if is_key(decode64(m[0]))]
+    spans = list(encoded_keys(text))
     spans += [Span(m.start(), "keyhex", m.end()) for m in HEX_KEY.finditer(text) if is_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:
         spans += [Span(m.start(), "jwt", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
