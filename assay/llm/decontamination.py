@@ -6,7 +6,8 @@ missing or added, so the stretch may be shorter or longer than the item. Edits s
 (the CGK embedding) copies each word zero or more times; two near sequences then agree in many
 places. Sampling a few places gives the keys under which windows and items meet, and the edit
 distance decides. Walks over long sequences drift apart, so long items are looked up in parts: if
-a fifth of an item is edited at most, so is a fifth of one of its parts.
+a fifth of an item is edited at most, so is a fifth of one of its parts. Items of a few words must
+occur word for word.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from assay.sources import read_raw
 
 SIMILARITY = 0.8
 RECALL = 0.99
-# Items of fewer words are too common to tell a leak; longer ones are searched as several passages.
-MIN_WORDS, MAX_WORDS = 8, 256
+# In shorter items one other word makes another phrase, so no edits are allowed.
+MIN_EDITED_WORDS = 8
+# Longer items are searched as several passages.
+MAX_WORDS = 256
 # Longest part of an item that is looked up by its keys.
 PART_WORDS = 32
 # Places sampled for a key, keys taken from one walk, and words a walk puts out per word it reads.
@@ -53,6 +56,27 @@ def edit_distances(a: np.ndarray, b: np.ndarray, anywhere: bool = False) -> np.n
     return row
 
 
+def allowed_edits(length: int, similarity: float) -> int:
+    return math.floor((1 - similarity) * length + 1e-9) if length >= MIN_EDITED_WORDS else 0
+
+
+def best_hits(hits: np.ndarray) -> np.ndarray:
+    """The nearest, then first, of the rows of each text and item (first two columns)."""
+    hits = hits[np.lexsort([hits[:, 2], hits[:, 4] / np.maximum(hits[:, 5], 1), hits[:, 1], hits[:, 0]])]
+    return hits[np.concatenate([[True], np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)])] if len(hits) else hits
+
+
+class Sequences:
+    """One key of each word sequence of one length, alike for equal sequences only."""
+
+    def __init__(self, length: int, symbols: np.ndarray):
+        self.symbols = symbols
+        self.factors = np.random.default_rng(length).integers(1, 1 << 63, length, dtype=np.uint64) | np.uint64(1)
+
+    def keys(self, words: np.ndarray) -> np.ndarray:
+        return (self.symbols[words] * self.factors).sum(axis=1, keepdims=True, dtype=np.uint64)
+
+
 class Walks:
     """Keys of word sequences of one length, alike for sequences within a few edits."""
 
@@ -123,12 +147,12 @@ class PassageIndex:
         found = defaultdict(list)
         for (item, _), start, end in zip(items, starts[:-1].tolist(), starts[1:].tolist()):
             length = min(end - start, MAX_WORDS)
-            if length >= MIN_WORDS:
+            if length:
                 for first in np.linspace(start, end - length, math.ceil((end - start) / length)).astype(int).tolist():
                     found[tuple(ids[first:first + length].tolist())].append(item)
         self.passages, self.items = [np.array(words, np.int32) for words in found], list(found.values())
         self.lengths = np.array([len(words) for words in found], np.int64)
-        self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
+        self.edits = np.array([allowed_edits(len(words), similarity) for words in found], np.int64)
         parts = defaultdict(list)
         for passage, words in enumerate(self.passages):
             bounds = np.linspace(0, len(words), math.ceil(len(words) / PART_WORDS) + 1).astype(int).tolist()
@@ -138,8 +162,8 @@ class PassageIndex:
                 self.most[used] = np.maximum(self.most[used], times)
         self.classes = []
         for length, same in sorted(parts.items()):
-            edits = math.floor((1 - similarity) * length + 1e-9)
-            walks, words = Walks(length, edits, recall, self.symbols), np.array([w for _, _, w in same])
+            edits, words = allowed_edits(length, similarity), np.array([w for _, _, w in same])
+            walks = Walks(length, edits, recall, self.symbols) if edits else Sequences(length, self.symbols)
             known = np.zeros(len(self.vocabulary) + 1, bool)
             known[words] = True
             keys = walks.keys(words)
@@ -167,12 +191,11 @@ class PassageIndex:
                 passage, start, size, distance = self._stretches(stream, same[i:i + CHUNK], length)
                 owner = np.searchsorted(first_word, start, side="right") - 1
                 hits.append(np.stack([owner, passage, start - first_word[owner], size, distance, np.full(len(size), length)], axis=1))
-        hits = np.concatenate(hits)
+        hits = best_hits(np.concatenate(hits))
         items = [self.items[passage] for passage in hits[:, 1].tolist()]
         hits = np.repeat(hits, [len(i) for i in items], axis=0)
         hits[:, 1] = [item for same in items for item in same]
-        hits = hits[np.lexsort([hits[:, 2], hits[:, 4] / np.maximum(hits[:, 5], 1), hits[:, 1], hits[:, 0]])][:, :5]
-        return hits[np.concatenate([[True], np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)])] if len(hits) else hits
+        return best_hits(hits)[:, :5]
 
     def _near_parts(self, stream: np.ndarray) -> np.ndarray:
         """Passages of which a part is found, and about where each would start."""
@@ -250,7 +273,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (of the best stretch, counting the document's
     words from 0), ``words`` (of that stretch) and ``distance`` (edited words). Documents without a leak, null
-    texts, and items without an id or with fewer than ``MIN_WORDS`` words yield no row.
+    texts, and items without an id or without words yield no row.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
