@@ -158,9 +158,10 @@ def group_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
     """
     marks = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
     roots = connected_components(link_fingerprints(marks, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = marks.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint", "component_id")
+    rooted = materialize(marks.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+    # Spark splits the partition of a hot key only in joins of stored tables.
+    least = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "components")
+    return materialize(rooted.join(least, "root").select("fingerprint", "component_id"), "grouped-fingerprints")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
