@@ -24,8 +24,8 @@ from assay.llm.storage import materialize
 from assay.llm.texts import filled, split_words, text_slices
 from assay.sources import read_raw
 
-# Sets of similarity 0.8 agree on no band in one of seven million cases.
-BANDS, BAND_SAMPLES = 40, 5
+# Sets of similarity 0.8 agree on no band in one of 150,000 cases, of 0.85 in one of 40 million.
+BANDS, BAND_SAMPLES = 30, 5
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
 # How often a pair at the wanted similarity may differ in more bits than the sketches allow.
@@ -116,26 +116,32 @@ def sketch_limit(similarity: float) -> int:
     return int(np.argmax(np.cumsum(total[::-1])[::-1] <= RISK)) - 1
 
 
-def with_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, set size ``n``, the set's ``identity``, ``sketch``, ``bands`` and ``shingles`` per row of ``docs``."""
+def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``, ``text_key``) the size ``n``, ``identity``, ``sketch`` and ``bands`` of its set."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            n, identity, sketches, bands, flat = [], [], [], [], []
+            n, identity, sketches, bands = [], [], [], []
             for own in shingle_sets(part.column("text"), width):
                 samples = min_hashes(own) if len(own) else None
                 n.append(len(own))
                 identity.append(xxh3_128_digest(own.tobytes()))
                 sketches.append(None if samples is None else odd_sketch(samples))
                 bands.append(None if samples is None else band_keys(samples))
-                flat.append(own.view(np.int64))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
-            shingles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(identity, pa.binary()), pa.array(sketches, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), shingles], ["doc_id", "n", "identity", "sketch", "bands", "shingles"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(n, pa.int64()), pa.array(identity, pa.binary()), pa.array(sketches, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "n", "identity", "sketch", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        describe, "doc_id long, n long, identity binary, sketch binary, bands array<long>, shingles array<long>")
+    return docs.mapInArrow(describe, "doc_id long, text_key long, n long, identity binary, sketch binary, bands array<long>")
+
+
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``row`` and the ``shingles`` of its ``text`` for each row of ``docs``."""
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = [own.view(np.int64) for own in shingle_sets(part.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], ["row", "shingles"])
+
+    return docs.select("row", "text").mapInArrow(shingle, "row long, shingles array<long>")
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
@@ -262,25 +268,23 @@ def confirm_rest(members: DataFrame, limit: int, percent: int) -> DataFrame:
     return placed.groupBy("cluster", "one", "two").applyInArrow(meet, "a long, b long")
 
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``row`` and ``root`` of distinct sets linked by at least ``percent`` common shingles of all.
+def link_sets(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect sets with at least ``percent`` of all their shingles in common.
 
-    ``sets`` has ``row``, ``copies``, ``n``, ``sketch``, ``bands`` and ``shingles``. In each
+    ``members`` has ``cluster``, ``row``, ``copies``, ``n``, ``sketch`` and ``shingles``. In each
     cluster the set with the most copies is the centre, which most others resemble. All are
     compared with it; only the rest is compared further.
     """
-    clusters = materialize(cluster_sets(sets, percent / 100), "set-clusters")
-    members = sets.drop("bands").join(clusters, "row")
-    centres = clusters.join(sets.select("row", "copies"), "row").groupBy("cluster").agg(F.max(F.struct("copies", -F.col("row"))).alias("best"))
-    centres = materialize(centres.select("cluster", (-F.col("best.col2")).alias("row")).join(sets.select("row", "n", "shingles"), "row")
-                          .select("cluster", F.col("row").alias("centre_row"), F.col("n").alias("centre_n"), F.col("shingles").alias("centre_shingles")), "set-centres")
+    best = members.groupBy("cluster").agg(F.max(F.struct("copies", -F.col("row"))).alias("best"))
+    centres = materialize(best.select("cluster", (-F.col("best.col2")).alias("row")).join(members.drop("cluster"), "row").select(
+        "cluster", F.col("row").alias("centre_row"), F.col("n").alias("centre_n"), F.col("shingles").alias("centre_shingles")), "set-centres")
     both = F.size(F.array_intersect("shingles", "centre_shingles"))
     compared = materialize(members.join(centres, "cluster").select(
         "cluster", "row", "centre_row", (100 * both >= percent * (F.col("n") + F.col("centre_n") - both)).alias("central")), "compared-sets")
     going = materialize(compared.groupBy("cluster").agg(F.bool_and("central").alias("done")).where("NOT done").select("cluster"), "open-clusters")
-    rest = compared.join(going, "cluster").join(sets.select("row", "n", "sketch", "shingles"), "row")
+    rest = compared.join(going, "cluster").join(members.drop("cluster"), "row")
     links = compared.where("central").select(F.col("centre_row").alias("a"), F.col("row").alias("b"))
-    return connected_components(links.unionByName(confirm_rest(rest, sketch_limit(percent / 100), percent))).withColumnRenamed("node", "row")
+    return links.unionByName(confirm_rest(rest, sketch_limit(percent / 100), percent))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -291,12 +295,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     has no words; documents without words are linked with nothing. Rows without an id are linked
     as others; ``component_id`` is null only if no row reached has one. Repeated rows are alike.
     """
-    stored = materialize(with_sets(docs, width).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
+    stored = materialize(sketch_documents(docs, width).withColumn("row", F.monotonically_increasing_id()), "document-sketches")
     distinct = materialize(stored.where("n > 0").groupBy("identity").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("least"), F.count("*").alias("copies")), "distinct-sets")
-    sets = stored.select("row", "n", "sketch", "bands", "shingles").join(distinct.select("row", "copies"), "row")
-    roots = materialize(similar_sets(sets, percent), "similar-sets")
-    rooted = distinct.join(roots, "row", "left").select("identity", "least", F.coalesce("root", "row").alias("root"))
+    clusters = materialize(cluster_sets(stored.select("row", "sketch", "bands").join(distinct.select("row"), "row"), percent / 100), "set-clusters")
+    # Only the few texts in clusters are read again, found by id and a hash of the text.
+    wanted = materialize(clusters.join(distinct.select("row", "copies"), "row").join(stored.select("row", "doc_id", "text_key", "n", "sketch"), "row"), "clustered-sets")
+    texts = docs.alias("d").join(wanted.alias("w").hint("shuffle_hash"), (F.col("d.text_key") == F.col("w.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
+    members = materialize(full_sets(texts.select("w.row", "d.text"), width).join(wanted.select("cluster", "row", "copies", "n", "sketch"), "row"), "shingle-sets")
+    roots = connected_components(link_sets(members, percent)).withColumnRenamed("node", "row")
+    rooted = materialize(distinct.join(roots, "row", "left").select("identity", "least", F.coalesce("root", "row").alias("root")), "rooted-sets")
     least = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "set-components")
     named = materialize(rooted.join(least, "root").select("identity", "component_id"), "named-sets")
     return stored.select("doc_id", "n", "identity").join(named, "identity", "left").select(
