@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.llm.storage import materialize
+from assay.operators.selection import select_places
 from assay.sources import read_raw
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,48 +51,31 @@ def source_targets(sizes: dict, weights: Sequence[float], total: float, cap: flo
     return targets
 
 
-def plan_mix(sized: DataFrame, weights: Sequence[float], share: float) -> DataFrame:
-    """Per source: its size, target, complete epochs, and the largest key that is taken once more.
+def plan_mix(sized: DataFrame, weights: Sequence[float], share: float) -> tuple[DataFrame, bool]:
+    """Per source: its size, target, complete epochs, and the key up to which it is taken once more.
 
-    ``sized`` has ``source``, ``size`` and ``key``. The keys of a source are cut into slices;
-    sums per slice, added up, tell in which slice the budget ends, and only that slice's rows
-    are put in order. No task sees a whole source, however large one is.
+    ``sized`` has ``source``, ``size`` and ``key``. ``tied`` rows share the last key, and
+    ``taken`` of them are taken. Also tells whether that splits any rows. The last key is found
+    by sums over ranges of keys, so no task sees a whole source, however large one is.
     """
-    spark = sized.sparkSession
-    slices = max(1, math.isqrt(sized.count()))
-    cut = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices))
-    sums = cut.groupBy("source", "slice").agg(F.sum("size").alias("size"))
-    sizes = {r["source"]: r["size"] for r in sums.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, share * sum(sizes.values()))
-    rows = []
+    epochs = {s: math.floor(targets[s] / size) if size else 0 for s, size in sizes.items()}
+    rest = {s: targets[s] - epochs[s] * size for s, size in sizes.items()}
+    ends = select_places(sized, "source", "key", "size", {s: r for s, r in rest.items() if r > 0})
+    rows, splits = [], False
     for source, size in sizes.items():
-        epochs = math.floor(targets[source] / size) if size else 0
-        rows.append((source, size, float(targets[source]), epochs, float(targets[source] - epochs * size)))
-    plan = spark.createDataFrame(rows, "source string, source_size long, target double, epochs int, rest double")
-    by_slice = Window.partitionBy("source").orderBy("slice")
-    before = sums.withColumn("before", F.sum("size").over(by_slice) - F.col("size")).alias("b")
-    last = (before.join(plan.alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")))
-            .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("size") > F.col("rest")))
-            .select(F.col("b.source").alias("last_source"), F.col("slice").alias("last_slice"), "before", "rest"))
-    in_order = Window.partitionBy("source").orderBy("key")
-    ends = (cut.join(last, F.col("source").eqNullSafe(F.col("last_source")) & (F.col("slice") == F.col("last_slice")))
-            .withColumn("until", F.col("before") + F.sum("size").over(in_order))
-            .withColumn("previous", F.coalesce(F.lag("until").over(in_order), F.col("before")))
+        key, tied, taken = (math.inf if rest[source] > 0 else -1.0), 0, 0
+        if source in ends:
+            end = ends[source]
             # The document in which the budget ends is taken if that comes nearer to it.
-            .where(F.col("until") - F.col("rest") <= F.col("rest") - F.col("previous"))
-            .groupBy("source").agg(F.max("key").alias("last_key")))
-    firsts = last.select(F.col("last_source").alias("source"), (F.col("last_slice") / slices).alias("from_share"))
-    found = {r["source"]: r["last_key"] for r in ends.collect()}
-    starts = {r["source"]: r["from_share"] for r in firsts.collect()}
-    done = []
-    for source, size, target, epochs, rest in rows:
-        if source not in starts:  # the rest takes all of the source, or it has no words
-            until = math.inf if rest > 0 else -1.0
-        else:
-            until = found.get(source, -math.log1p(-starts[source]) if starts[source] else -1.0)
-        done.append((source, size, target, epochs, until))
-    plan = spark.createDataFrame(done, "mix_source string, source_size long, target double, epochs int, last_key double")
-    return F.broadcast(plan) if len(done) <= BROADCAST_SOURCES else plan
+            key, tied = end.value, end.rows
+            taken = min(tied, math.floor((rest[source] - end.before) * tied / end.weight + 0.5))
+            splits |= 0 < taken < tied
+        rows.append((source, size, float(targets[source]), epochs[source], key, tied, taken))
+    plan = sized.sparkSession.createDataFrame(
+        rows, "mix_source string, source_size long, target double, epochs int, last_key double, tied long, taken long")
+    return (F.broadcast(plan) if len(rows) <= BROADCAST_SOURCES else plan), splits
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, quality: Column | None = None) -> DataFrame:
@@ -102,19 +86,28 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, quality
     epochs come first; the rest is a weighted sample without replacement: each document draws an
     exponential key divided by its quality weight, and the smallest keys are taken up to the
     budget. Draws depend on the document's id, source and text alone, so reruns agree and documents
-    without an id are drawn apart. Equal rows are taken alike.
-    Null texts have no words. ``quality`` defaults to ``clean_share``.
+    without an id are drawn apart. Rows that are equal in all three draw alike; where the budget
+    ends among them, as many are taken as it allows. Null texts have no words. ``quality``
+    defaults to ``clean_share``. A column named ``_mix`` is replaced.
     """
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
     size = word_count(text)
     weight = clean_share(text, size) if quality is None else quality
     draw = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), source, text), 11) + 0.5) / float(1 << 53)
     columns = [size.alias("size"), (-F.log(draw) / weight).alias("key")]
-    plan = plan_mix(materialize(docs.select(source.alias("source"), *columns), "mix-keys"), weights, share)
-    drawn = docs.select(F.struct("*").alias("doc"), source.alias("source"), *columns)
-    copies = (F.col("epochs") + (F.col("key") <= F.col("last_key")).cast("int")).alias("copies")
-    return (drawn.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-            .select("doc.*", F.struct("size", "source_size", "target", copies).alias("_mix")))
+    plan, splits = plan_mix(materialize(docs.select(source.alias("source"), *columns), "mix-keys"), weights, share)
+    drawn = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "_mix"]).alias("doc"), source.alias("source"), *columns)
+             .join(plan, F.col("source").eqNullSafe(F.col("mix_source"))))
+    last = F.col("key") == F.col("last_key")
+    chosen = (F.col("key") < F.col("last_key")) | (last & (F.col("taken") == F.col("tied")))
+    if splits:
+        # Only rows equal to each other are numbered.
+        some = last & (F.col("taken") > 0) & (F.col("taken") < F.col("tied"))
+        place = F.row_number().over(Window.partitionBy("source", "key").orderBy("size"))
+        drawn = drawn.where(~some).withColumn("place", F.lit(0)).unionAll(drawn.where(some).withColumn("place", place))
+        chosen = chosen | (F.col("place").between(1, F.col("taken")))
+    copies = (F.col("epochs") + chosen.cast("int")).alias("copies")
+    return drawn.select("doc.*", F.struct("size", "source_size", "target", copies).alias("_mix"))
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,14 @@ from assay.sources import read_raw
 # Sets of similarity 0.8 agree on no band in one of 150,000 cases, of 0.85 in one of 40 million.
 BANDS, BAND_SAMPLES = 30, 5
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
+SKETCH_BITS = 1_024
 # How often a pair at the wanted similarity may differ in more bits than the sketches allow.
 RISK = 1e-9
 # A sketch this near to its bucket's leader is represented by it.
-ABSORBED_BITS = 12
+ABSORBED_BITS = 32
 BUCKET_ROWS = 4_096
-# Shingles of one side that a task compares at once: 32 MB.
-BLOCK_SHINGLES = 1 << 22
+# Shingles of one side that a task compares at once: 4 MB.
+BLOCK_SHINGLES = 1 << 19
 CHUNK = 2_048
 
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -157,18 +157,20 @@ def lead_buckets(rows: np.ndarray, buckets: np.ndarray, sketches: np.ndarray, li
     """Links (``a``, ``b``) within runs of equal ``buckets``, and the places of the buckets' leaders.
 
     The first row left in a bucket leads; rows within ``ABSORBED_BITS`` of it leave the search.
-    Rows within ``limit`` of each other end up connected: both leaders are at most twice
-    ``ABSORBED_BITS`` farther apart, and all leaders that near are linked. So a tight group of any
-    size costs one comparison per row, and never all its pairs.
+    Rows within ``limit`` of each other end up connected: their leaders are at most twice
+    ``ABSORBED_BITS`` farther apart, and leaders that near are connected. What is known to be
+    connected gets no further link, so a group of any size yields about one link per row.
     """
     left, a, b, leaders = np.arange(len(rows)), [], [], []
+    label = left.copy()
     while len(left):
         new = np.concatenate([[True], buckets[left][1:] != buckets[left][:-1]])
         first = left[new][np.cumsum(new) - 1]
         apart = _distance(sketches[left], sketches[first])
-        near = (apart <= limit + 2 * ABSORBED_BITS) & (left != first)
+        near = (apart <= limit + 2 * ABSORBED_BITS) & (label[left] != label[first])
         a.append(rows[first[near]])
         b.append(rows[left[near]])
+        label[left[near]] = label[first[near]]
         leaders.append(left[new])
         left = left[apart > ABSORBED_BITS]
     none = np.zeros(0, np.int64)

@@ -47,6 +47,44 @@ def test_mix_meets_its_targets(spark):
     assert Counter(map(str, again.select("doc_id", "_mix").collect())) == Counter(map(str, mixing.mix_sources(docs, (5, 2, 1), 1.5).select("doc_id", "_mix").collect()))
 
 
+def plain_mix(rows: list, weights: tuple, share: float) -> Counter:
+    """(doc_id, copies) of the mix, from each source's rows in the order of their keys."""
+    sizes = Counter()
+    for r in rows:
+        sizes[r["source"]] += r["size"]
+    out = Counter()
+    for source, target in mixing.source_targets(sizes, weights, share * sum(sizes.values())).items():
+        mine = sorted((r for r in rows if r["source"] == source), key=lambda r: r["key"])
+        epochs = int(target // sizes[source]) if sizes[source] else 0
+        left = target - epochs * sizes[source]
+        for r in mine:
+            taken = left > 0 and 2 * left >= r["size"]
+            out[r["doc_id"], epochs + taken] += 1
+            left = left - r["size"] if taken else 0
+    return out
+
+
+def test_mix_takes_the_smallest_keys(spark):
+    rng = random.Random(8)
+    rows = [(i, "|a" * rng.randrange(40, 90) + " x" * rng.randrange(1, 3), "tables") for i in range(2000)]
+    rows += [(5000 + i, "plain words " * rng.randrange(1, 30), "prose") for i in range(120)] + [(9000, "one document alone", "single")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("_mix", F.lit("clash"))
+    found = mixing.mix_sources(docs, (5, 2, 1), 0.7)
+    text = F.col("text")
+    words = mixing.word_count(text)
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "source", "text"), 11) + 0.5) / float(1 << 53)
+    keys = docs.select("doc_id", "source", words.alias("size"), (-F.log(draw) / mixing.clean_share(text, words)).alias("key")).collect()
+    assert max(r["key"] for r in keys) > 40
+    assert Counter(tuple(r) for r in found.select("doc_id", "_mix.copies").collect()) == plain_mix(keys, (5, 2, 1), 0.7)
+
+
+def test_repeated_rows_are_taken_up_to_the_target(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s")] * 300 + [(2, "d", "s")], "doc_id long, text string, source string")
+    for share in (0.5, 1.25):
+        taken = mixing.mix_sources(docs, (1,), share).select(F.sum(F.col("_mix.size") * F.col("_mix.copies"))).first()[0]
+        assert abs(taken - share * 901) <= 3
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"), (F.col("id") % 2).alias("good"))
     drawn = mixing.mix_sources(docs, (1,), 0.3, quality=F.col("good") * 4 + 1.0).where("_mix.copies = 1")
