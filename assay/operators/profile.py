@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.functions.numeric import ratio
+from assay.functions.text import try_number
 from assay.operators.common import attach_global
 
 
@@ -82,7 +83,7 @@ def non_numeric_tokens(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("token"))
                                 for c in columns]))
     long = df.select(stack.alias("__s")).select("__s.column_name", "__s.token")
-    bad = long.filter(F.col("token").isNotNull() & F.trim("token").try_cast("double").isNull())
+    bad = long.filter(F.col("token").isNotNull() & try_number(F.col("token")).isNull())
     return bad.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -24,7 +24,7 @@ from assay.operators.ranking import top_k_with_other, with_position
 from assay.operators.ranks import positions
 from assay.operators.shares import share_of_total, share_within_group
 from assay.session import log_rows, publish_table, published_root, stage_table
-from assay.sources import read_snapshot, read_table, write_snapshot
+from assay.sources import input_state, read_snapshot, read_table, write_snapshot
 
 # Synonymous spellings of one event type, merged onto the first form.
 EVENT_TYPE_SYNONYMS = {"theater": "theatre", "standup": "stand-up"}
@@ -298,18 +298,21 @@ def device_segment_balance(orders: DataFrame, a: str = "mobile", b: str = "deskt
 
 # Jobs over a data folder -----------------------------------------------------------------
 
-def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, data_dir, "ticket_orders"), read_table(spark, data_dir, "ticket_events"),
-            read_table(spark, data_dir, "currency_rates"))
+INPUTS = ("ticket_orders", "ticket_events", "currency_rates")
+
+
+def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    return tuple(read_table(spark, data_dir, name) for name in INPUTS)
 
 
 def prepared_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared orders: the newest published table of ``data_dir``, or else computed anew.
+    """The prepared orders: the table published from the present files of ``data_dir``, or else computed anew.
 
-    Either way nothing is written, so a report reads only its columns and seasons.
+    Either way nothing is written, so a report reads only its columns and seasons. A table made
+    from files that have changed since is not used.
     """
     try:
-        return read_snapshot(spark, published_root(spark, "prepared_orders", data_dir))
+        return read_snapshot(spark, published_root(spark, "prepared_orders", data_dir, input_state(spark, data_dir, INPUTS)))
     except FileNotFoundError:
         return prepare_orders(*load(spark, data_dir))
 
@@ -320,10 +323,12 @@ def run_prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     The trimmed orders are staged once, so the stage counts reuse them instead of
     recomputing the percentile cut.
     """
+    # Taken before reading: files that change meanwhile make the published table out of date.
+    state = input_state(spark, data_dir, INPUTS)
     orders, events, rates = load(spark, data_dir)
     finite, trimmed = trimmed_orders(orders)
     trimmed = stage_table(trimmed, "trimmed-orders")
-    prepared = publish_table(enrich_orders(merge_repeats(trimmed), events, rates), "prepared_orders", data_dir)
+    prepared = publish_table(enrich_orders(merge_repeats(trimmed), events, rates), "prepared_orders", data_dir, state)
     log_rows("order stages", row_loss_audit([("raw", orders), ("finite_revenue", finite),
                                              ("trim_p99_by_currency", trimmed), ("dedup_business_key", prepared)]))
     return prepared

@@ -68,24 +68,27 @@ def stage_table(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def published_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Where the versions of table ``name`` made from ``data_dir`` are published."""
+def published_root(spark: SparkSession, name: str, data_dir: str, inputs: str = "") -> str:
+    """Where the versions of table ``name`` made from ``data_dir`` are published.
+
+    ``inputs`` tells states of the folder apart: a table made from one is not found from another.
+    """
     root = shared_dir(spark)
     if root is None:
         raise RuntimeError("spark.checkpoint.dir is not set; published tables need a shared folder")
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    source = hashlib.sha256(f"{data_dir.rstrip('/')}\n{inputs}".encode() if inputs else data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{root.rstrip('/')}/tables/{name}-{source}"
 
 
-def publish_table(df, name: str, data_dir: str):
+def publish_table(df, name: str, data_dir: str, inputs: str = ""):
     """Publish ``df`` as a new version of the shared table ``name`` and return that version.
 
-    Each data folder has its own table of that name. Readers see the newest version, so a
-    rerun replaces the output whole, also with an empty one.
+    Each data folder, in each state of its ``inputs``, has its own table of that name. Readers see
+    the newest version, so a rerun replaces the output whole, also with an empty one.
     """
     from assay.sources import read_snapshot, write_snapshot
 
-    path = published_root(df.sparkSession, name, data_dir)
+    path = published_root(df.sparkSession, name, data_dir, inputs)
     return read_snapshot(df.sparkSession, path, write_snapshot(df, path))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.session import scratch_path
+from assay.sources.csv_records import csv_header, csv_records, parse_records
 from assay.sources.schemas import schema_of
 
 # The record as text where it does not fit, and whether it does.
@@ -22,12 +23,15 @@ def load_export(spark: SparkSession, path: str, schema: str, table: str) -> tupl
 
     ``schema`` declares the columns in the export's order. A record with a field that does not fit
     its type, or with too many or too few fields, is rejected whole and kept as text in ``table``'s
-    folder, apart from the rows. Unquoted empty fields are nulls, quoted ones empty texts. Quoted
-    texts may hold line breaks, so each file is read by one task: keep large exports in part files.
+    folder, apart from the rows. Unquoted empty fields are nulls, quoted ones empty texts. Large
+    files are read by many tasks, also if quoted texts hold line breaks.
     """
-    records = (spark.read.schema(f"{schema}, {RECORD} STRING")
-               .options(header=True, enforceSchema=False, multiLine=True, lineSep="\n", escape='"', nullValue=NULL_FIELD,
-                        mode="PERMISSIVE", columnNameOfCorruptRecord=RECORD).csv(path)
+    fields = T.StructType.fromDDL(schema)
+    names, returns = csv_header(spark, path)
+    if names != fields.names:
+        raise ValueError(f"{path} has columns {names}, not {fields.names}")
+    records = (parse_records(csv_records(spark, path), T.StructType([*fields, T.StructField(RECORD, T.StringType())]), returns,
+                             nullValue=NULL_FIELD, mode="PERMISSIVE", columnNameOfCorruptRecord=RECORD)
                .withColumn(FITS, F.col(RECORD).isNull()))
     folder = scratch_path(spark, table)
     records.write.partitionBy(FITS).parquet(folder)

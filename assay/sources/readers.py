@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assay.sources.csv_records import csv_header, csv_records, parse_records
 from assay.sources.schemas import schema_of
 
 # Text tokens a CSV export uses for a missing value (pandas' default NA spellings).
@@ -60,6 +62,21 @@ def _csv_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return None
 
 
+def input_state(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the files behind tables ``names``: their paths, sizes and times of change.
+
+    Any added, removed or rewritten file changes it. Only the folders are listed.
+    """
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_csv_path(spark, data_dir, name) or resolve_table(spark, data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.
@@ -96,11 +113,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
              null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Read a header-row CSV export; tokens in ``null_tokens`` become nulls in every column.
 
-    Columns are found by name, in any order; one that the export lacks is null. Values that do
+    Large files are read by many tasks, also if quoted texts hold line breaks. Columns are found
+    by name, in any order; one that the export lacks is null. Values that do
     not fit their type become null. With no schema, a column of numbers and null tokens is read
     as doubles and all others as text (an extra pass over the file); pass a schema in production.
     """
-    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    names, returns = csv_header(spark, path)
+    fields = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    text = parse_records(csv_records(spark, path), fields, returns)
     tokens = [t.lower() for t in null_tokens]
     value = {c: F.when(~F.lower(F.trim(F.col(f"`{c}`"))).isin(tokens), F.col(f"`{c}`")) for c in text.columns}
     if schema is None:

@@ -18,7 +18,7 @@ def test_recovers_known_correlation(spark, rho):
     df = spark.createDataFrame([(float(a), float(b), str(c), "k") for a, b, c in zip(x, y, cats)],
                                "x double, y double, c string, k string")
     got = {(r.col_a, r.col_b): r.phik for r in phik_matrix(df, ["x", "y", "c", "k"], ["x", "y"]).collect()}
-    assert got[("x", "y")] == pytest.approx(rho, abs=0.05)
+    assert got[("x", "y")] == pytest.approx(rho, abs=0.02)
     assert got[("c", "k")] is None and got[("k", "x")] is None
     assert got[("c", "y")] > 0.5
 
