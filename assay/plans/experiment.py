@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions.numeric import ratio
@@ -246,6 +246,40 @@ def ab_readout_by_user(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str =
     return tested.select("users_a", "users_b", "rate_a", "rate_b", "std_error", "statistic", "p_value", (F.col("p_value") < alpha).alias("reject"))
 
 
+def experiment_stop_check(sessions: DataFrame, pages: int = SUCCESS_PAGES, a: str = ARM_A, b: str = ARM_B, alpha: float = 0.05) -> DataFrame:
+    """For each day of the test, the readout by user up to it, and whether the test could stop then.
+
+    The risk ``alpha`` is shared by all days, so looking every day raises no false alarms. A
+    user's totals change on active days only; the sums over users follow from these changes, so
+    no session is read more than once.
+    """
+    test = with_success(distinct_sessions(test_rows(sessions, a, b)), pages)
+    daily = test.groupBy("test_group", "user_id", "session_date").agg(F.count("*").cast("double").alias("m"), F.sum("success").cast("double").alias("s"))
+    own = Window.partitionBy("test_group", "user_id").orderBy("session_date")
+    totals = daily.withColumns({"to_m": F.sum("m").over(own), "to_s": F.sum("s").over(own)})
+    m, s, to_m, to_s = (F.col(c) for c in ("m", "s", "to_m", "to_s"))
+    changes = {"users": (m == to_m).cast("long"), "m": m, "s": s, "mm": to_m ** 2 - (to_m - m) ** 2, "ss": to_s ** 2 - (to_s - s) ** 2,
+               "ms": to_m * to_s - (to_m - m) * (to_s - s)}
+    by_day = totals.groupBy("session_date").agg(*[F.sum(F.when(F.col("test_group") == arm, v).otherwise(0)).alias(f"{k}_{x}")
+                                                  for k, v in changes.items() for x, arm in (("a", a), ("b", b))])
+    # A row per day from here on.
+    until = Window.orderBy("session_date")
+    sums = by_day.withColumns({c: F.sum(c).over(until) for c in by_day.columns if c != "session_date"})
+
+    def variance(x: str) -> Column:
+        n, rate, total = F.col(f"users_{x}"), F.col(f"rate_{x}"), F.col(f"ss_{x}")
+        squares = total - 2 * rate * F.col(f"ms_{x}") + rate * rate * F.col(f"mm_{x}")
+        # What rounding leaves where all users have one rate is no spread.
+        return F.when(n > 1, F.when(squares > 1e-13 * total, n / (n - 1) * squares / F.col(f"m_{x}") ** 2).otherwise(0.0))
+
+    rated = sums.withColumns({f"rate_{x}": ratio(F.col(f"s_{x}"), F.col(f"m_{x}")) for x in "ab"})
+    error = F.sqrt(variance("a") + variance("b"))
+    tested = rated.withColumn("statistic", F.when(error > 0, (F.col("rate_a") - F.col("rate_b")) / error)).withColumn("p_value", p_value_normal(F.col("statistic"), "less"))
+    looks = F.count("*").over(Window.partitionBy(F.lit(1)))
+    return tested.withColumn("looks", looks).withColumn("threshold", alpha / F.col("looks")).select(
+        "session_date", "users_a", "users_b", "rate_a", "rate_b", "p_value", "looks", "threshold", (F.col("p_value") < F.col("threshold")).alias("stop"))
+
+
 def install_cohort_retention(sessions: DataFrame) -> DataFrame:
     """Share of the users installed on one day who come back on each later day.
 
@@ -327,6 +361,10 @@ def run_ab_readout_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_readout_by_user(load_sessions(spark, data_dir))
 
 
+def run_experiment_stop_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_stop_check(load_sessions(spark, data_dir))
+
+
 def run_install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return install_cohort_retention(load_sessions(spark, data_dir))
 

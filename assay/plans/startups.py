@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions.bins import cut_ordinal
+from assay.functions.numeric import ratio
 from assay.functions.text import fold_key
 from assay.operators.clean import downcast_plan
 from assay.operators.common import attach_global
@@ -269,6 +270,63 @@ def ownership_chains(acquisitions: DataFrame) -> DataFrame:
                          F.when(F.col("ended"), F.col("last")).alias("ultimate_owner_id"), F.when(F.col("ended"), F.col("steps")).cast("int").alias("steps"))
 
 
+def company_values(raw: DataFrame) -> DataFrame:
+    """One row per company; where its rows disagree, each column has its smallest value. Dates are parsed."""
+    part = _part(raw, COMPANY_FIRST, COMPANY_LAST).where("company_id IS NOT NULL")
+    parsed = part.withColumns({c: F.col(c).try_cast("date") for c in ("founded_at", "closed_at")})
+    return parsed.groupBy("company_id").agg(*[F.min(c).alias(c) for c in parsed.columns if c != "company_id"])
+
+
+def startup_rules(raw: DataFrame, acquisitions: DataFrame) -> list[DataFrame]:
+    """Companies, rounds and deals, each with a column per rule: true if broken, null if it can't be checked.
+
+    Columns other than the rules are ``company_id`` and ``item_id``, the round's or deal's id.
+    """
+    companies = company_values(raw)
+    rounds = split_rounds(raw)
+    deals = acquisitions.select("id", "acquiring_company_id", "acquired_company_id", F.col("acquired_at").try_cast("date").alias("acquired_at"))
+    per_company = rounds.groupBy(F.col("company_id_2").alias("company_id")).agg(F.count("*").alias("rounds"), F.sum("raised_amount").alias("raised"))
+    sold = deals.groupBy(F.col("acquired_company_id").alias("company_id")).agg(F.lit(True).alias("sold"))
+    whole = companies.join(per_company, "company_id", "left").join(sold, "company_id", "left")
+    status, has_deal = F.col("status"), F.coalesce("sold", F.lit(False))
+    company_rules = whole.select(
+        "company_id", F.lit(None).cast("long").alias("item_id"),
+        (F.col("closed_at") < F.col("founded_at")).alias("closed_before_founded"),
+        F.when(F.col("closed_at").isNotNull(), status != "closed").alias("closed_but_active"),
+        F.when(status == "acquired", ~has_deal).alias("acquired_without_deal"),
+        F.when(has_deal, status == "operating").alias("sold_but_operating"),
+        (F.col("funding_rounds") != F.coalesce("rounds", F.lit(0))).alias("round_count_differs"),
+        (F.abs(F.col("funding_total") - F.coalesce("raised", F.lit(0.0))) > 1).alias("funding_total_differs"))
+    lives = companies.select("company_id", "founded_at", "closed_at")
+    round_rules = rounds.withColumnRenamed("company_id_2", "company_id").join(lives, "company_id", "left").select(
+        "company_id", F.col("funding_round_id").alias("item_id"), (F.col("funded_at") < F.col("founded_at")).alias("round_before_founding"),
+        (F.col("funded_at") > F.col("closed_at")).alias("round_after_closing"))
+    deal_rules = deals.withColumnRenamed("acquired_company_id", "company_id").join(lives, "company_id", "left").select(
+        "company_id", F.col("id").alias("item_id"), (F.col("acquired_at") < F.col("founded_at")).alias("deal_before_founding"),
+        (F.col("acquiring_company_id") == F.col("company_id")).alias("self_purchase"))
+    return [company_rules, round_rules, deal_rules]
+
+
+def _rules(items: DataFrame) -> list[str]:
+    return [c for c in items.columns if c not in ("company_id", "item_id")]
+
+
+def startup_sanity_report(items: list[DataFrame]) -> DataFrame:
+    """Per rule of ``startup_rules``, how many items could be checked and how many break it."""
+    parts = []
+    for rows in items:
+        counts = rows.agg(*[F.struct(F.lit(r).alias("rule"), F.count(r).alias("checked"), F.count_if(r).alias("violations")).alias(r) for r in _rules(rows)])
+        parts.append(counts.select(F.explode(F.array(*_rules(rows))).alias("x")).select("x.*"))
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).withColumn("share", ratio(F.col("violations"), F.col("checked")))
+
+
+def startup_violations(items: list[DataFrame]) -> DataFrame:
+    """``rule``, ``company_id`` and ``item_id`` of every company, round and deal that breaks a rule."""
+    parts = [rows.select("company_id", "item_id", F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in _rules(rows)])).alias("rule")).where("rule IS NOT NULL")
+             for rows in items]
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).select("rule", "company_id", "item_id")
+
+
 def people_company_join_audit(people: DataFrame, companies: DataFrame) -> DataFrame:
     return join_key_audit(people, companies, "company_id", "company_id")
 
@@ -391,3 +449,10 @@ def run_downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_institution_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return institution_name_variants(read_table(spark, data_dir, "education"))
+
+
+def run_startup_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check all rules, and publish the items that break one."""
+    items = [stage_table(rows, "startup-rules") for rows in startup_rules(_raw(spark, data_dir), read_table(spark, data_dir, "acquisitions"))]
+    publish_table(startup_violations(items), "startup_violations", data_dir)
+    return startup_sanity_report(items)
