@@ -38,8 +38,14 @@ ENCODED_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 # Lines may be indented, and in quoted strings their breaks are written as \n or \r\n.
 LINE_BREAK = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n))+[ \t]*(?!-----)")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A whole run of such characters before a dot; a search never starts inside a run.
+TOKEN_HEAD = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=\.)")
 HEX_KEY = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 OPENSSH = b"openssh-key-v1\0"
+# No key is longer: one of 16,384 bits takes about 12,000 bytes.
+KEY_BYTES = 1 << 16
+# Enough for the names of the cipher and the function and for its options.
+HEADER_BYTES = 768
 
 
 def nested_lengths_fit(data: bytes) -> bool:
@@ -131,13 +137,20 @@ def encoded_key_end(text: str, start: int) -> int | None:
     """Where the encoded key that starts at ``start`` ends, as its own lengths say; None if there is none."""
     head = decode64(text[start:start + 40])
     if head.startswith(OPENSSH):
-        codes, _ = encoded_lines(text, start, len(text))
-        size = openssh_length(decode64(codes[:len(codes) - (len(codes) % 4 == 1)]))
+        # The lengths at the start rule most false ones out before the rest is decoded.
+        for size in (HEADER_BYTES, KEY_BYTES):
+            codes, _ = encoded_lines(text, start, size)
+            data = decode64(codes[:len(codes) - (len(codes) % 4 == 1)])
+            if not key_lengths_fit(data):
+                return None
+        size = openssh_length(data)
     elif head[0] == 0x30:
         width = head[1] & 0x7F if head[1] & 0x80 else 0
         size = 2 + width + int.from_bytes(head[2:2 + width] if width else head[1:2], "big")
     else:
         return None
+    if size > KEY_BYTES:
+        return None
     codes, end = encoded_lines(text, start, size)
     if re.match(r"[A-Za-z0-9+/_]", text[end:end + 1]) or len(codes) < 40 or not is_key(decode64(codes)):
         return None
@@ -163,6 +176,18 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def signed_tokens(text: str) -> Iterator[Span]:
+    """Tokens of three parts whose first one is a signing header."""
+    after = 0
+    for run in TOKEN_HEAD.finditer(text):
+        at = text.find("eyJ", max(run.start(), after), run.end())
+        token = SIGNED.match(text, at) if at >= 0 else None
+        if token:
+            after = token.end()
+            if is_signed_token(token[0]):
+                yield Span(at, "jwt", after)
+
+
 def base_spans(text: str) -> list[Span]:
     """Matches of the three plain patterns, each kind leftmost and without overlaps."""
     spans, lowered = [], text.lower()
@@ -179,7 +204,7 @@ def confirmed_spans(text: str) -> list[Span]:
     spans = list(encoded_keys(text))
     spans += [Span(m.start(), "keyhex", m.end()) for m in HEX_KEY.finditer(text) if is_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:
-        spans += [Span(m.start(), "jwt", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+        spans += signed_tokens(text)
     return spans
 
 

@@ -33,22 +33,24 @@ def schedule(classes: list[tuple[int, int, int]], shards: int) -> list[tuple[int
 
     ``classes`` holds (class, groups, bytes). Returns, for each class, how many of its groups
     the shards up to and including each one get. The result is that of sending the groups one
-    by one to the least-loaded shard; whole rounds over the shards are dealt at once.
+    by one to the least-loaded shard, in a time that does not depend on their number.
     """
     loads, out = [(0.0, s) for s in range(shards)], []
     for name, groups, size in sorted(classes, reverse=True):
-        mean, counts = size / groups, [0] * shards
-        level = max(load for load, _ in loads)
-        # Fill every shard up to the fullest one, then deal whole rounds.
-        lifts = {s: int((level - load) // mean) for load, s in loads}
-        left = groups
-        if sum(lifts.values()) <= left:
-            rounds = (left - sum(lifts.values())) // shards
-            counts = [lifts[s] + rounds for s in range(shards)]
-            left -= sum(counts)
-            loads = [(load + counts[s] * mean, s) for load, s in loads]
+        mean, counts, below = size / groups, [0] * shards, 0.0
+        # The level that the least-loaded shards reach if the groups are poured over them.
+        ranked = sorted(load for load, _ in loads)
+        for k, load in enumerate(ranked, 1):
+            below += load
+            level = (below + size) / k
+            if k == shards or level <= ranked[k]:
+                break
+        for load, s in loads:
+            counts[s] = max(0, int((level - load) // mean))
+        loads = [(load + counts[s] * mean, s) for load, s in loads]
         heapq.heapify(loads)
-        for _ in range(left):
+        # Whole groups leave less than one per shard.
+        for _ in range(groups - sum(counts)):
             load, s = loads[0]
             counts[s] += 1
             heapq.heapreplace(loads, (load + mean, s))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm.storage import open_filesystem
+from assay.llm.storage import full_path, open_filesystem
 from assay.llm.texts import text_slices
 from assay.llm.tokens import default_tokenizer, read_definition, vocabulary_size, worker_encoder
 from assay.session import scratch_path
@@ -134,7 +134,7 @@ def describe_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def pack_tokens(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Write ``docs`` as token files to a new folder of shared storage and describe them from there."""
     spark = docs.sparkSession
-    folder = scratch_path(spark, "token-files")
+    folder = full_path(spark, scratch_path(spark, "token-files"))
     write_token_files(docs, folder, read_definition(tokenizer or default_tokenizer("word_bpe_49k.json")), end_id)
     return describe_token_files(spark, folder)
 

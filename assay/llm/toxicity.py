@@ -22,6 +22,7 @@ from assay.sources import read_raw
 
 # Labelled documents per class that a model is trained on at most, drawn by a hash of their id.
 FIT_ROWS = 1_500
+FIT_TEXT_BYTES = 200_000
 BATCH_TEXTS, STEPS, RATE = 48, 300, 0.01
 # Windows of one document in one training step at most; each step draws others.
 FIT_WINDOWS = 128
@@ -131,7 +132,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` documents of each class of ``labels`` (``doc_id``, ``toxic``)."""
+    """Train on at most ``rows`` documents of each class of ``labels`` (``doc_id``, ``toxic``).
+
+    Texts over ``FIT_TEXT_BYTES`` are not learned from, so the sample fits in one task.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     mixed = F.xxhash64("labelled")
     drawn = known.where("toxic = 0").orderBy(mixed, "labelled").limit(rows).unionAll(known.where("toxic = 1").orderBy(mixed, "labelled").limit(rows))
@@ -143,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
     sample = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled"))
-              .select("toxic", "text").repartition(1))
+              .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= FIT_TEXT_BYTES).select("toxic", "text").repartition(1))
     row = sample.mapInArrow(fit, "model binary").first()
     return train(pa.array([], pa.string()), np.zeros(0, np.int64)) if row is None else pickle.loads(row["model"])
 

@@ -6,6 +6,7 @@ import heapq
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -118,6 +119,12 @@ def test_schedule_is_that_of_one_group_at_a_time():
         assert np.allclose(sorted(loads), sorted(mine))
 
 
+def test_schedule_of_any_number_of_groups_beside_a_giant():
+    start = time.perf_counter()
+    ends = dict(sharding.schedule([(10 ** 15, 1, 10 ** 15), (100, 3 * 10 ** 9, 3 * 10 ** 11)], 4))
+    assert time.perf_counter() - start < 1 and ends[100] == [0, 10 ** 9, 2 * 10 ** 9, 3 * 10 ** 9]
+
+
 def test_shards_are_near_equal_and_keep_copies_together(spark):
     rng = random.Random(4)
     texts = [" ".join("wörd" for _ in range(rng.randrange(1, 200))) + str(i % 700) for i in range(1500)] + [None, "", "copy"] + ["copy"] * 60
