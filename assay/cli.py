@@ -18,10 +18,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assay.plans import buyers, experiment, games, profiling, reading, startups, tickets, venues
+from assay.plans import buyers, exits, experiment, games, profiling, reading, startups, tickets, venues
 from assay.session import DEFAULT_CONF
 
-SUBJECTS = (experiment, tickets, buyers, reading, venues, games, startups, profiling)
+SUBJECTS = (experiment, tickets, buyers, reading, venues, games, startups, exits, profiling)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
