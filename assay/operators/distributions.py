@@ -18,6 +18,8 @@ from assay.functions.numeric import ratio
 from assay.operators.common import attach_global, held_groups, join_null_safe
 from assay.operators.ranks import exact_quantiles
 
+# Terms of the series that stands for the values of one cell in a kernel density.
+KDE_TERMS = 17
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "median", "p75", "max"]
 
 
@@ -129,13 +131,24 @@ def outlier_fences(df: DataFrame, value: str, by: Sequence[str] = (), whisker: f
     return out.select(*_cols(by), "n", "q1", "q3", "lower_fence", "upper_fence", "lower_pct", "upper_pct")
 
 
+def _hermite_sum(weights: Sequence[Column], x: Column) -> Column:
+    """The sum of ``weights[k] * He_k(x)`` over Hermite polynomials, by Clenshaw's recurrence."""
+    steps = F.array(*[F.struct(w.alias("w"), F.lit(k + 1.0).alias("k")) for k, w in reversed(list(enumerate(weights)))])
+    zero = F.struct(F.lit(0.0).alias("now"), F.lit(0.0).alias("last"))
+    return F.aggregate(steps, zero, lambda s, e: F.struct((e["w"] + x * s["now"] - e["k"] * s["last"]).alias("now"), s["now"].alias("last")),
+                       lambda s: s["now"])
+
+
 def kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max of each group.
 
-    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Values are first reduced to distinct
-    (group, value) counts; each distinct value then contributes to every grid point in-task
-    (a fixed fan-out of ``points``) and the sums combine map-side. Null density when a group
-    has fewer than two values or no spread.
+    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Null density when a group has fewer than two
+    values or no spread.
+
+    The range is cut into cells one bandwidth wide, and each cell keeps the sums of the first
+    ``KDE_TERMS`` powers of its values' distances from its centre (a fast Gauss transform). Only these
+    sums are shuffled and meet the grid, however many values there are. What the series leaves out
+    is below 1e-12 of a kernel's peak for each value.
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -145,14 +158,17 @@ def kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200) ->
     params = held_groups(params, by)
     params = params.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     spread = (F.col("__n") >= 2) & (F.col("__min") < F.col("__max"))
-    counts = rows.groupBy(*_cols(by), v.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+    ranges = params.filter(spread).select(*_cols(by), "__min", "__max", "__h")
+    place = (F.col("__v") - F.col("__min")) / F.col("__h")
+    placed = (join_null_safe(rows.select(*_cols(by), v.alias("__v")), ranges, by)
+              .withColumn("__cell", F.floor(place)).withColumn("__t", place - F.col("__cell") - 0.5))
+    powers = [F.sum(F.pow("__t", F.lit(float(k))) / math.factorial(k)).alias(f"__m{k}") for k in range(KDE_TERMS)]
+    cells = placed.groupBy(*_cols(by), "__cell").agg(*powers)
     step = F.when(F.lit(points) > 1, (F.col("__max") - F.col("__min")) / F.lit(float(points - 1))).otherwise(F.lit(0.0))
-    per_value = join_null_safe(counts, params.filter(spread), by)
-    contrib = (per_value.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-                        .withColumn("__x", F.col("__min") + F.col("i").cast("double") * step)
-                        .withColumn("__z", (F.col("__x") - F.col("__v")) / F.col("__h")))
-    sums = contrib.groupBy(*_cols(by), "i").agg(
-        F.sum(F.col("__w") * F.exp(F.lit(-0.5) * F.col("__z") * F.col("__z"))).alias("__s"))
+    distance = F.col("i") * step / F.col("__h") - F.col("__cell") - 0.5
+    met = join_null_safe(cells, ranges, by).withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("__d", distance)
+    kernel = F.exp(F.col("__d") * F.col("__d") * -0.5) * _hermite_sum([F.col(f"__m{k}") for k in range(KDE_TERMS)], F.col("__d"))
+    sums = met.groupBy(*_cols(by), "i").agg(F.sum(kernel).alias("__s"))
     grid = params.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
         "x", F.col("__min") + F.col("i").cast("double") * step)
     out = join_null_safe(grid, sums, by + ["i"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from assay.functions.numeric import ratio
 from assay.functions.text import try_number
 from assay.operators.common import attach_global
 
+# Bits of one bitmap of Spark's bitmap functions, and the most bitmaps kept for a column (4 KB each).
+BITMAP_BITS = 32_768
+BITMAPS = 8
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -60,12 +65,49 @@ def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                        F.row_number().over(w).cast("int").alias("rank"))
 
 
+def _whole(df: DataFrame, name: str) -> Column | None:
+    """A column of whole numbers, dates or flags as longs; None for any other type."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, T.DateType):
+        return F.unix_date(_q(name)).cast("long")
+    return _q(name).cast("long") if isinstance(kind, (T.IntegralType, T.BooleanType)) else None
+
+
+def _bitmap_counts(df: DataFrame, lowest: Mapping[str, int], highest: Mapping[str, int]) -> dict[str, Column]:
+    """For every column whose values span few numbers, its distinct count as an aggregate over bitmaps."""
+    counts = {}
+    for name, low in lowest.items():
+        if highest[name] - low >= BITMAPS * BITMAP_BITS:
+            continue
+        place = _whole(df, name) - F.lit(low)
+        maps = [F.bitmap_count(F.bitmap_construct_agg(F.when(F.floor(place / BITMAP_BITS) == i, place % BITMAP_BITS)))
+                for i in range((highest[name] - low) // BITMAP_BITS + 1)]
+        counts[name] = reduce(lambda a, b: a + b, maps)
+    return counts
+
+
 def cardinality_profile(tables: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
-    """Per table and column: distinct non-null values (exact text; NaN is one value)."""
+    """Per table and column: distinct non-null values (exact text; NaN is one value).
+
+    Whole numbers, dates and flags that span at most ``BITMAPS * BITMAP_BITS`` numbers set bits in
+    bitmaps, all in one pass, and only the bitmaps are shuffled. Any other column is read on its own
+    and its distinct values are shuffled, so no row is repeated for each column.
+    """
+    if approximate:
+        parts = [_long(name, df, [(c, F.approx_count_distinct(_q(c))) for c in df.columns], "long") for name, df in tables.items()]
+        return _union(parts).select("table_name", "column_name", F.col("value").alias("distinct_values"))
+    whole = {name: [(c, v) for c in df.columns if (v := _whole(df, c)) is not None] for name, df in tables.items()}
+    ends = [_long(name, tables[name], [(c, F.struct(F.min(v).alias("low"), F.max(v).alias("high"))) for c, v in columns],
+                  "struct<low:bigint,high:bigint>") for name, columns in whole.items() if columns]
+    # One row per column, not per value.
+    held = _union(ends).where("value.low IS NOT NULL").collect() if ends else []
     parts = []
     for name, df in tables.items():
-        fn = (lambda c: F.approx_count_distinct(c)) if approximate else (lambda c: F.count_distinct(c))
-        parts.append(_long(name, df, [(f.name, fn(_q(f.name))) for f in df.schema.fields], "long"))
+        own = {r["column_name"]: r["value"] for r in held if r["table_name"] == name}
+        counts = _bitmap_counts(df, {c: v["low"] for c, v in own.items()}, {c: v["high"] for c, v in own.items()})
+        if counts:
+            parts.append(_long(name, df, list(counts.items()), "long"))
+        parts += [_long(name, df.select(_q(c)), [(c, F.count_distinct(_q(c)))], "long") for c in df.columns if c not in counts]
     return _union(parts).select("table_name", "column_name", F.col("value").alias("distinct_values"))
 
 

@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from assay.operators.profile import cardinality_profile
 from assay.plans import experiment, games, profiling, reading, startups, tickets, venues
 from assay.sources import RAW_TABLES
 from tests.conftest import data_dir
@@ -85,3 +86,12 @@ def test_plans_stay_in_the_jvm(spark, module, name, fn):
         assert "Python" not in plan and "ArrowEval" not in plan
     # No report pairs every row with every row: keyless joins are scalar subqueries.
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_distinct_counts_of_odd_numbers(spark):
+    longs = [-(2**63), 2**63 - 1, 0, None, 0]
+    steps = [-32_768, 32_767, 32_768, 229_375, -32_768]
+    rows = spark.createDataFrame(list(zip(longs, steps, [True, None, True, False, None], [None] * 5)), "wide long, narrow int, flag boolean, none int")
+    for table, expected in ((rows, [3, 4, 2, 0]), (rows.limit(0), [0, 0, 0, 0])):
+        found = {r.column_name: r.distinct_values for r in cardinality_profile({"t": table}).collect()}
+        assert found == dict(zip(table.columns, expected))
