@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from assay.llm.storage import materialize
 from assay.sources import read_raw
 
-BLOCK_ROWS = 8_192
-BLOCK_QUERIES = 1_024
+# Vectors that meet in one task take this much memory on each side; a few working copies come on top.
+BLOCK_BYTES = 16 << 20
+# Queries of a block that are scored together.
+ASKED_AT_ONCE = 1_024
 STEP = 512
 # Sums of whole numbers below this are exact in double precision.
 EXACT = float(1 << 53)
+NOTHING = np.iinfo(np.int64).max
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
@@ -40,29 +43,44 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     depth = np.minimum(ranks, n - 1 - ranks).min(axis=1) if size else np.zeros(n, np.int64)
     met = np.lexsort([ids, depth])
     in_lists = np.take_along_axis(vectors, order, axis=0).astype(kind)
-    queries, rows = queries.astype(kind), vectors[met].astype(kind)
+    rows, met_ids = vectors[met].astype(kind), ids[met]
+    found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(queries), ASKED_AT_ONCE):
+        asked = slice(start, start + ASKED_AT_ONCE)
+        best_ids, best = _descend(rows, met_ids, depth[met], in_lists, query_ids[asked], queries[asked].astype(kind), k)
+        held = best_ids != NOTHING
+        for column, values in zip(found, (np.repeat(query_ids[asked], held.sum(axis=1)), best_ids[held], best[held])):
+            column.append(values)
+    return tuple(np.concatenate(column) for column in found)
+
+
+def _descend(rows: np.ndarray, ids: np.ndarray, depth: np.ndarray, in_lists: np.ndarray, query_ids: np.ndarray,
+             queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best ``rows`` for each query; places left over hold ``NOTHING``.
+
+    ``rows`` come in the order in which the lists reach them, at ``depth`` steps from an end.
+    """
+    n = len(rows)
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     best = np.full((len(queries), k), np.iinfo(np.int64).min)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+    best_ids = np.full((len(queries), k), NOTHING)
     going, at = np.arange(len(queries)), 0
     while at < n and len(going):
         stop = min(at + STEP, n)
         scores = (queries[going] @ rows[at:stop].T).astype(np.int64)
-        found = np.broadcast_to(ids[met[at:stop]], scores.shape)
+        found = np.broadcast_to(ids[at:stop], scores.shape)
         own = found == query_ids[going][:, None]
         scores = np.concatenate([best[going], np.where(own, np.iinfo(np.int64).min, scores)], axis=1)
-        found = np.concatenate([best_ids[going], np.where(own, np.iinfo(np.int64).max, found)], axis=1)
+        found = np.concatenate([best_ids[going], np.where(own, NOTHING, found)], axis=1)
         top = np.lexsort([found, ~scores], axis=1)[:, :k]
         best[going], best_ids[going] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
         if stop < n:
             # All vectors still unmet lie between the two ends reached in every list.
-            reached = int(depth[met[stop]])
-            low, high = in_lists[reached], in_lists[n - 1 - reached]
-            bound = up[going] @ high + down[going] @ low
+            reached = int(depth[stop])
+            bound = up[going] @ in_lists[n - 1 - reached] + down[going] @ in_lists[reached]
             going = going[best[going, -1] <= bound]
         at = stop
-    held = best_ids != np.iinfo(np.int64).max
-    return np.repeat(query_ids, held.sum(axis=1)), best_ids[held], best[held]
+    return best_ids, best
 
 
 def whole_vectors(df: DataFrame, id_column: str, column: str, scale: int) -> DataFrame:
@@ -77,16 +95,25 @@ def whole_vectors(df: DataFrame, id_column: str, column: str, scale: int) -> Dat
             .select(F.col(id_column).cast("long").alias("id"), F.transform(as_double, lambda x: F.floor(x * scale)).alias("vector")))
 
 
+def blocks_of(df: DataFrame) -> int:
+    """How many blocks of ``BLOCK_BYTES`` the vectors fill."""
+    held = df.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("length")).first()
+    return max(1, math.ceil(held["n"] * 8 * max(held["length"] or 0, 1) / BLOCK_BYTES))
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """For each row of ``queries``, the ``k`` rows of ``vectors`` with the largest inner product.
 
     Both have ``id`` and ``vector`` (array of long); scores must fit in a long. Only vectors of
     the query's length are compared. Returns ``query_id``, ``rank`` from 1, ``id`` and
-    ``score``; ties go to the smaller id and a query does not find its own id. Blocks of rows
-    meet blocks of queries, so memory is bounded, and each pair of blocks yields ``k`` rows per
-    query at most.
+    ``score``; ties go to the smaller id and a query does not find its own id. Repeated rows, on
+    either side, count once; rows of one id must be equal.
+
+    Blocks of rows meet blocks of queries. Both are as large as ``BLOCK_BYTES`` allows, so a vector
+    is sent once for each such block of queries, and each pair of blocks yields ``k`` rows per query
+    at most.
     """
-    row_blocks, query_blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((vectors, BLOCK_ROWS), (queries, BLOCK_QUERIES)))
+    row_blocks, query_blocks = (blocks_of(df) for df in (vectors, queries))
 
     def spread(df: DataFrame, own: int, other: int, is_query: bool) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.lit(own))
@@ -97,7 +124,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = rows.column("vector").combine_chunks().flatten().to_numpy()
-        return rows.column("id").to_numpy(), flat.reshape(rows.num_rows, -1)
+        ids, first = np.unique(rows.column("id").to_numpy(), return_index=True)
+        return ids, flat.reshape(rows.num_rows, -1)[first]
 
     def meet(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not rows.num_rows or not asked.num_rows:

@@ -167,12 +167,14 @@ def test_components_equal_a_plain_search(spark):
 
 
 def test_search_equals_all_products(spark, monkeypatch):
-    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 40)
-    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(topk_search, "BLOCK_BYTES", 7 * 6 * 8)
+    monkeypatch.setattr(topk_search, "ASKED_AT_ONCE", 3)
     monkeypatch.setattr(topk_search, "STEP", 5)
     rng = random.Random(6)
     rows = [(i, [rng.choice([-1.0, -0.3, 0.0, 0.25, 0.2, 1.5]) for _ in range(6)]) for i in range(160)]
     rows += [(200, None), (201, [0.1, None, 0.1, 0.1, 0.1, 0.1]), (202, [math.nan] * 6), (203, [math.inf] * 6), (None, [9.0] * 6), (204, [1.0, 2.0]), (205, [])]
+    # Repeated rows, queries among them, count once.
+    rows += rows[:160:4] * 2
     vectors = topk_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding", 256)
     whole = {i: [math.floor(256 * float(np.float32(x))) for x in v] for i, v in rows[:160]}
     assert {r["id"]: r["vector"] for r in vectors.where("id < 200").collect()} == whole
