@@ -79,7 +79,7 @@ def funding_by_year(raw: DataFrame, min_rounds: int = 50) -> DataFrame:
     """Round count and median raised amount per year of the raw funded_at text."""
     rounds = _rounds_raw(raw).filter(F.col("funded_at").isNotNull()).withColumn(
         "year", F.split_part(F.col("funded_at"), F.lit("-"), F.lit(1)).try_cast("int"))
-    rounds = rounds.filter(F.col("raised_amount").isNotNull())
+    rounds = stage_table(rounds.filter(F.col("raised_amount").isNotNull()).select("year", "raised_amount"), "round-amounts")
     q = exact_quantiles(rounds, "raised_amount", [0.5], ["year"], names=["median_raised"])
     return q.filter(F.col("n") > min_rounds).select(F.col("year").cast("int"), F.col("n").alias("rounds"), "median_raised")
 
@@ -92,6 +92,11 @@ def acquisitions_dedup(acquisitions: DataFrame) -> DataFrame:
     return keep_first(a, ["acquiring_company_id", "acquired_company_id"], order)
 
 
+def deal_prices(acquisitions: DataFrame) -> DataFrame:
+    """The price of each deal kept, staged for reports that read it several times."""
+    return stage_table(acquisitions_dedup(acquisitions).select("price_amount"), "deal-prices")
+
+
 def acquisition_price_bands(acquisitions: DataFrame) -> DataFrame:
     deals = acquisitions_dedup(acquisitions).withColumn("band_no", cut_ordinal(F.col("price_amount"), PRICE_EDGES))
     counts = deals.filter(F.col("band_no").isNotNull()).groupBy("band_no").agg(F.count(F.lit(1)).alias("deals"))
@@ -191,12 +196,12 @@ def funding_box_stats(companies: DataFrame) -> DataFrame:
 
 def acquisition_price_box_stats(acquisitions: DataFrame) -> DataFrame:
     """Box-plot numbers of deal prices after keeping one deal per buyer and target."""
-    return box_stats(acquisitions_dedup(acquisitions), "price_amount").drop("iqr")
+    return box_stats(deal_prices(acquisitions), "price_amount").drop("iqr")
 
 
 def acquisition_price_histogram(acquisitions: DataFrame, bins: int = 25) -> DataFrame:
     """Deal counts in equal-width price bins after keeping one deal per buyer and target."""
-    return histogram(acquisitions_dedup(acquisitions), "price_amount", bins)
+    return histogram(deal_prices(acquisitions), "price_amount", bins)
 
 
 def company_dataset(raw: DataFrame, acquisitions: DataFrame, people: DataFrame, education: DataFrame) -> DataFrame:
@@ -230,7 +235,7 @@ def price_by_rounds_before_sale(acquisitions: DataFrame, rounds: DataFrame) -> D
     per day of a company, however many rounds or sales it has.
     """
     company, day = F.col("acquired_company_id"), F.col("acquired_at")
-    deals = acquisitions_dedup(acquisitions).filter(day.isNotNull())
+    deals = stage_table(acquisitions_dedup(acquisitions).filter(day.isNotNull()).select(company, day, "price_amount"), "dated-deals")
     opened = rounds.filter(F.col("funded_at").isNotNull()).select(F.col("company_id_2").alias("company"), F.col("funded_at").alias("day"), F.lit(1).alias("opened"))
     days = opened.unionByName(deals.select(company.alias("company"), day.alias("day"), F.lit(0).alias("opened")))
     earlier = Window.partitionBy("company").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -238,6 +243,7 @@ def price_by_rounds_before_sale(acquisitions: DataFrame, rounds: DataFrame) -> D
               .select("company", "day", F.coalesce(F.sum("opened").over(earlier), F.lit(0)).alias("rounds_before")))
     sold = deals.join(before, (company == F.col("company")) & (day == F.col("day")), "left").select(
         F.coalesce("rounds_before", F.lit(0)).cast("long").alias("rounds_before"), "price_amount")
+    sold = stage_table(sold, "sales-after-rounds")
     # 0 and 1 stand for an unknown price.
     real = F.col("price_amount") >= 2
     counts = sold.groupBy("rounds_before").agg(F.count(F.lit(1)).alias("deals"), F.count_if(real).alias("priced_deals"))
@@ -354,10 +360,12 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_split_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out the companies, log rows dropped as all-null or repeated, publish the table."""
+    """Cut out the companies, publish the table, log rows dropped as all-null or repeated."""
     raw = _raw(spark, data_dir)
-    log_rows("export split", split_audit(raw))
-    return publish_table(split_companies(raw), "companies", data_dir)
+    companies = publish_table(split_companies(raw), "companies", data_dir)
+    log_rows("export split", row_loss_audit([("raw", raw), ("company_part_not_null", _part(raw, COMPANY_FIRST, COMPANY_LAST)),
+                                             ("one_row_per_company", companies)]))
+    return companies
 
 
 def run_split_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +398,7 @@ def run_education_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_free_acquisitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return free_acquisitions(_companies(spark, data_dir), read_table(spark, data_dir, "acquisitions"))
+    return free_acquisitions(split_companies(_raw(spark, data_dir)), read_table(spark, data_dir, "acquisitions"))
 
 
 def run_free_acquisitions_funding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,11 +448,11 @@ def run_ownership_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_people_company_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people_company_join_audit(read_table(spark, data_dir, "people"), _companies(spark, data_dir))
+    return people_company_join_audit(read_table(spark, data_dir, "people"), split_companies(_raw(spark, data_dir)))
 
 
 def run_downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return downcast_numeric(_companies(spark, data_dir))
+    return downcast_numeric(split_companies(_raw(spark, data_dir)))
 
 
 def run_institution_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

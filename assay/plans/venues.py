@@ -184,7 +184,7 @@ def run_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_category_chain_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_chain_crosstab(prepared_venues(spark, data_dir))
+    return category_chain_crosstab(_prepare(spark, data_dir))
 
 
 def run_rating_describe_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def run_bill_describe_by_district(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_district_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_category_mix(prepared_venues(spark, data_dir))
+    return district_category_mix(_prepare(spark, data_dir))
 
 
 def run_seats_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
