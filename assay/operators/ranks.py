@@ -19,11 +19,13 @@ numbers, gaps between orders) per entity.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assay.operators.common import join_null_safe
+from assay.operators.common import BROADCAST_GROUPS, join_null_safe
 
 _PART = "__slice"
 
@@ -32,6 +34,10 @@ _PART = "__slice"
 SLICE_ROWS = 2_000_000
 MAX_SLICES = 256
 
+# A sketch places a quantile within one part in this many of a group's rows. Values are kept within
+# four such parts on either side, which also holds the next rows on groups of more rows than this.
+SKETCH_ACCURACY = 10_000
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
@@ -99,24 +105,62 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
               .agg(F.count(F.lit(1)).alias("__w")))
 
 
+def _counts_near(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """``value_counts`` of the values near the quantiles ``qs`` only, and about how many rows it has.
+
+    A sketch per group tells between which values each quantile lies. All rows between two such
+    ranges are counted at the upper end of the range below them (at null below the first), so ranks
+    stay exact; ``__own`` counts the rows that really have the value. None if there are too many groups
+    to hold their ranges.
+    """
+    x, margin = F.col(f"`{value}`").cast("double"), 4 / SKETCH_ACCURACY
+    shares = [share for q in qs for share in (q - margin, q + margin)]
+    ends = F.percentile_approx(x, [min(max(s, 0.0), 1.0) for s in shares], SKETCH_ACCURACY)
+    small = F.count(x) <= SKETCH_ACCURACY
+    names = [f"__end{i}" for i in range(len(shares))]
+    rows = df.filter(x.isNotNull())
+    per_group = rows.groupBy(*_cols(by)).agg(F.count(x).alias("__n"), *[
+        F.when(small | F.lit(not 0 < s < 1), F.max(x) if i % 2 else F.min(x)).otherwise(ends[i]).alias(names[i])
+        for i, s in enumerate(shares)])
+    held = per_group.limit(BROADCAST_GROUPS + 1).collect()
+    if len(held) > BROADCAST_GROUPS:
+        return None
+    kept = sum(r["__n"] if r["__n"] <= SKETCH_ACCURACY else int(r["__n"] * 3 * margin * len(qs)) for r in held)
+    if by:
+        ranges = F.broadcast(df.sparkSession.createDataFrame(held, per_group.schema).drop("__n"))
+        rows = join_null_safe(rows.select(*_cols(by), x.alias(value)), ranges, by)
+    else:
+        rows = rows.select(x.alias(value), *[F.lit(held[0][name]).cast("double").alias(name) for name in names])
+    x = F.col(f"`{value}`")
+    near = reduce(or_, [x.between(F.col(low), F.col(high)) for low, high in zip(names[::2], names[1::2])])
+    below = F.greatest(F.lit(None).cast("double"), *[F.when(F.col(high) < x, F.col(high)) for high in names[1::2]])
+    counts = (rows.select(*_cols(by), F.when(near, x).otherwise(below).alias(value), near.alias("__near"))
+              .groupBy(*_cols(by), F.col(f"`{value}`")).agg(F.count(F.lit(1)).alias("__w"), F.count_if("__near").alias("__own")))
+    return counts, kept
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (pandas' default).
 
     Returns one row per ``by`` group with ``n`` (non-null values) and one column per quantile,
-    named by ``names`` (default ``q_<q>``). Groups with no non-null value are absent.
+    named by ``names`` (default ``q_<q>``). Groups with no non-null value are absent. A table of
+    more than ``slice_rows`` rows is read twice, and only values near the quantiles are shuffled.
     """
     by = list(by)
     names = list(names) if names else [f"q_{str(q).replace('.', '_')}" for q in qs]
     if len(names) != len(qs):
         raise ValueError("one name per quantile")
-    ranked = running_counts(value_counts(df, value, by), by, value, "__w", df.count(), slice_rows)
+    if not all(0.0 <= q <= 1.0 for q in qs):
+        raise ValueError("quantiles must lie in [0, 1]")
+    rows = df.count()
+    near = _counts_near(df, value, qs, by) if rows > slice_rows else None
+    counts, rows = near or (value_counts(df, value, by).withColumn("__own", F.col("__w")), rows)
+    ranked = running_counts(counts, by, value, "__w", rows, slice_rows)
     v = F.col(value).cast("double")
-    before, w, n = F.col("rows_before"), F.col("__w"), F.col("group_rows")
+    before, w, n = F.col("rows_before"), F.col("__own"), F.col("group_rows")
     aggs: list[Column] = [F.first("group_rows").alias("n")]
     for i, q in enumerate(qs):
-        if not 0.0 <= q <= 1.0:
-            raise ValueError("quantiles must lie in [0, 1]")
         pos = (n - F.lit(1)).cast("double") * F.lit(float(q))
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs.append(F.max(F.when((before <= lo) & (lo < before + w), v)).alias(f"__lo{i}"))
@@ -126,7 +170,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     for i, (q, name) in enumerate(zip(qs, names)):
         pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(q))
         frac = pos - F.floor(pos)
-        lo_v, hi_v = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        lo_v, hi_v = (F.coalesce(F.col(f"__{end}{i}"), F.raise_error(F.lit(f"{value}: quantile {q} lies outside its range")).cast("double"))
+                      for end in ("lo", "hi"))
         out.append((lo_v + (hi_v - lo_v) * frac).alias(name))
     return picked.select(*out)
 
