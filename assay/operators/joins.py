@@ -15,11 +15,25 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str) -> Dat
     return left.join(right, on, "left")
 
 
+def join_reduced(left: DataFrame, reduced: DataFrame, left_key: str, key: str) -> DataFrame:
+    """Left join with a table that an aggregate reduced to one row per ``key``; null keys never match.
+
+    Spark does not split a frequent key of ``left`` over tasks while the other side comes straight
+    from an aggregate on that key. The key's hash as a second condition makes it shuffle the few
+    reduced rows once more, and then it measures and splits such keys.
+    """
+    same = F.col(left_key) == F.col(key)
+    # Equal numbers of different types have different hashes.
+    if left.schema[left_key].dataType == reduced.schema[key].dataType:
+        same = same & (F.xxhash64(left_key) == F.xxhash64(key))
+    return left.join(reduced, same, "left")
+
+
 def join_aggregated(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                     aggs: Sequence[Column]) -> DataFrame:
     """Reduce ``right`` to one row per key with ``aggs`` first, so the left join cannot fan out."""
     reduced = right.groupBy(F.col(right_on).alias("__key")).agg(*aggs)
-    return left.join(reduced, F.col(left_on) == F.col("__key"), "left").drop("__key")
+    return join_reduced(left, reduced, left_on, "__key").drop("__key")
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
@@ -65,7 +79,7 @@ def lookup_first(df: DataFrame, lookup: DataFrame, key: Column, lookup_key: Colu
     scan per row becomes one join.
     """
     first = lookup.groupBy(lookup_key.alias("__lk")).agg(F.min_by(F.col(value), F.col(order_by)).alias("__lv"))
-    joined = df.withColumn("__dk", key).join(first, F.col("__dk") == F.col("__lk"), "left")
+    joined = join_reduced(df.withColumn("__dk", key), first, "__dk", "__lk")
     return joined.withColumn(out, F.coalesce(F.col("__lv"), F.lit(default))).drop("__dk", "__lk", "__lv")
 
 

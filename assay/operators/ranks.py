@@ -170,8 +170,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence
     for i, (q, name) in enumerate(zip(qs, names)):
         pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(q))
         frac = pos - F.floor(pos)
-        lo_v, hi_v = (F.coalesce(F.col(f"__{end}{i}"), F.raise_error(F.lit(f"{value}: quantile {q} lies outside its range")).cast("double"))
-                      for end in ("lo", "hi"))
+        lost = F.raise_error(F.lit(f"{value}: quantile {q} lies outside its range")).cast("double")
+        lo_v, hi_v = (F.when(F.col(end).isNotNull() | F.col("n").isNull(), F.col(end)).otherwise(lost) for end in (f"__lo{i}", f"__hi{i}"))
         out.append((lo_v + (hi_v - lo_v) * frac).alias(name))
     return picked.select(*out)
 

@@ -62,3 +62,10 @@ def test_quantiles_of_more_groups_than_are_held(spark, monkeypatch):
     df = spark.range(1_000).selectExpr("id % 10 AS g", "id AS v")
     found = {r.g: r.mid for r in ranks.exact_quantiles(df, "v", [0.5], ["g"], names=["mid"], slice_rows=100).collect()}
     assert found == {g: 495.0 + g for g in range(10)}
+
+
+@pytest.mark.parametrize("slice_rows", [1, 1_000])
+def test_quantiles_without_values_are_null(spark, slice_rows):
+    for df in (spark.createDataFrame([(1, None)] * 3, "g int, v double"), spark.createDataFrame([], "g int, v double")):
+        assert tuple(ranks.exact_quantiles(df, "v", [0.5], slice_rows=slice_rows).first()) == (None, None)
+        assert ranks.exact_quantiles(df, "v", [0.5], ["g"], slice_rows=slice_rows).count() == 0
