@@ -108,7 +108,8 @@ def link_fingerprints(marks: DataFrame, radius: int) -> DataFrame:
     shared = kept.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    met = (kept.join(shared, ["table", "key"]).withColumn("blocks", blocks).withColumn("own", own)
+    # Spark sizes both sides as if no row had been multiplied, and would send millions of rows to every task through the driver.
+    met = (kept.join(shared.hint("merge"), ["table", "key"]).withColumn("blocks", blocks).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("fingerprint", F.xxhash64("table", "key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
                    ((F.col("own") > F.col("other")).cast("int") + (F.col("own") != F.col("other")).cast("int")).alias("side")))
