@@ -52,11 +52,8 @@ def letter_groups(words: DataFrame, groups: int = GROUPS) -> list[str]:
     return out
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """Pairs ``word``, ``other`` (both ways, with the other's ``other_n``) that are exactly one edit apart.
-
-    ``words`` has distinct ``word`` and ``n``. An edit inserts, deletes or replaces one letter.
-    """
+def one_edit_pairs(words: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` (with their ``a_n`` and ``b_n``) of ``words`` that are exactly one edit apart, each pair once."""
     groups = letter_groups(words)
     letters = words.select("word", "n", F.char_length("word").alias("length"), F.array_join(F.array_sort(F.split("word", "")), "").alias("letters"))
 
@@ -68,14 +65,23 @@ def near_words(words: DataFrame) -> DataFrame:
             "word", "n", F.xxhash64("size", "c.choice", "c.left").alias("signature"))
 
     def met(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        return (left.alias("l").join(right.alias("r"), (F.col("l.signature") == F.col("r.signature")) & condition)
+        # Spark sizes both sides as if no row had been multiplied, and would send millions of rows to every task through the driver.
+        return (left.alias("l").join(right.hint("merge").alias("r"), (F.col("l.signature") == F.col("r.signature")) & condition)
                 .select(F.col("l.word").alias("a"), F.col("l.n").alias("a_n"), F.col("r.word").alias("b"), F.col("r.n").alias("b_n")))
 
     one_edit = F.levenshtein(F.col("l.word"), F.col("r.word"), 1) == 1
     same = signed(letters, 2, F.col("length"))
     replaced = met(same, same, (F.col("l.word") < F.col("r.word")) & one_edit)
     inserted = met(signed(letters, 1, F.col("length") + 1), signed(letters, 1, F.col("length")), one_edit)
-    pairs = materialize(replaced.unionByName(inserted).distinct(), "near-words")
+    return replaced.unionByName(inserted).distinct()
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """Pairs ``word``, ``other`` (both ways, with the other's ``other_n``) that are exactly one edit apart.
+
+    ``words`` has distinct ``word`` and ``n``. An edit inserts, deletes or replaces one letter.
+    """
+    pairs = materialize(one_edit_pairs(words), "near-words")
     return (pairs.select(F.col("a").alias("word"), F.col("b").alias("other"), F.col("b_n").alias("other_n"))
             .unionAll(pairs.select("b", "a", "a_n")))
 

@@ -73,3 +73,9 @@ def test_words_are_runs_of_latin_letters(spark):
 def test_no_words(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     assert spelling.group_spellings(spelling.count_words(spelling.latin_words(docs, 6), 6, 1)).count() == 0
+
+
+def test_words_by_letter_groups_are_not_broadcast(spark):
+    """Each word becomes up to 28 rows, of which Spark knows nothing when it picks a join."""
+    words = spark.createDataFrame([("letter", 9), ("better", 5)], "word string, n long")
+    assert "BroadcastExchange" not in spelling.one_edit_pairs(words)._jdf.queryExecution().executedPlan().toString()
