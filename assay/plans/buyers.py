@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.numeric import ratio
 from assay.operators.common import attach_global
+from assay.operators.recommend import recommend
 from assay.plans.tickets import INPUTS, load, prepare_orders, prepared_orders
 from assay.session import publish_table, stage_table
 from assay.sources import input_state
@@ -55,25 +56,10 @@ def ticket_dashboard_cube(orders: DataFrame) -> DataFrame:
 def event_recommendations(orders: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` events for each buyer that buyers of the same events also ordered.
 
-    Events are as similar as the share of common buyers among all buyers of either. Of each
-    event's most similar ones, a buyer with n events needs only the first n + k - 1: at most
-    n - 1 of them are known to the buyer, and ``k`` others fill the list.
+    Events are as similar as the share of common buyers among all buyers of either.
     """
-    bought = stage_table(orders.select("user_id", "event_id").distinct(), "buyers-events")
-    buyers = bought.groupBy("event_id").agg(F.count("*").alias("buyers"))
-    mine, other = bought.select("user_id", F.col("event_id").alias("a")), bought.select("user_id", F.col("event_id").alias("b"))
-    both = mine.join(other, "user_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("both"))
-    scored = (both.join(buyers.select(F.col("event_id").alias("a"), F.col("buyers").alias("of_a")), "a")
-              .join(buyers.select(F.col("event_id").alias("b"), F.col("buyers").alias("of_b")), "b")
-              .select("a", "b", (F.col("both") / (F.col("of_a") + F.col("of_b") - F.col("both"))).alias("score")))
-    each = scored.unionAll(scored.select("b", "a", "score"))
-    similar = stage_table(each.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))), "similar-events")
-    known = mine.join(bought.groupBy("user_id").agg(F.count("*").alias("n")), "user_id")
-    found = (known.join(similar, "a").where(F.col("place") < F.col("n") + k).join(other, ["user_id", "b"], "left_anti")
-             .groupBy("user_id", F.col("b").alias("event_id")).agg(F.min(F.struct((-F.col("score")).alias("score"), "a")).alias("best")))
-    best = Window.partitionBy("user_id").orderBy("best.score", "event_id")
-    return (found.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-            .select("user_id", "position", "event_id", (-F.col("best.score")).alias("score"), F.col("best.a").alias("because_event_id")))
+    bought = stage_table(orders.select(F.col("user_id").alias("person"), F.col("event_id").cast("long").alias("item")).distinct(), "buyers-events")
+    return recommend(bought, k).select(F.col("person").alias("user_id"), "position", F.col("item").alias("event_id"), "score", F.col("because").alias("because_event_id"))
 
 
 def month_totals(prepared: DataFrame) -> DataFrame:
