@@ -265,14 +265,17 @@ def user_ticket_profile(prepared: DataFrame) -> DataFrame:
 
 
 def device_comparison(orders: DataFrame, a: str = "mobile", b: str = "desktop", alpha: float = 0.05) -> DataFrame:
-    """Mann-Whitney tests: do ``a`` users order more, and more often, than ``b`` users?"""
+    """Mann-Whitney tests: do ``a`` users order more, and more often, than ``b`` users?
+
+    Ranks read their rows several times, so the orders and the values tested are stored first.
+    """
     dev = "device_type_canonical"
-    per_user = orders.groupBy(dev, "user_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = stage_table(orders.select("order_id", "user_id", "created_ts_msk", "created_dt_msk", dev), "compared-orders")
+    per_user = stage_table(orders.groupBy(dev, "user_id").agg(F.count(F.lit(1)).alias("orders")).drop("user_id"), "orders-per-user")
     t1 = ex.mann_whitney_u(per_user, "orders", dev, a, b, "greater", alpha).select(
         F.lit("orders_per_user").alias("metric"), *ex.TEST_COLUMNS)
-    gaps = positions(orders.select("order_id", "user_id", "created_ts_msk", "created_dt_msk", dev),
-                     ["user_id"], ["created_ts_msk", "order_id"], carry=["created_dt_msk"])
-    gaps = gaps.withColumn("days", F.datediff("created_dt_msk", "prev_created_dt_msk")).filter(F.col("days").isNotNull())
+    gaps = positions(orders, ["user_id"], ["created_ts_msk", "order_id"], carry=["created_dt_msk"])
+    gaps = stage_table(gaps.select(dev, F.datediff("created_dt_msk", "prev_created_dt_msk").alias("days")).filter(F.col("days").isNotNull()), "order-gaps")
     t2 = ex.mann_whitney_u(gaps, "days", dev, a, b, "less", alpha).select(
         F.lit("days_between_orders").alias("metric"), *ex.TEST_COLUMNS)
     return t1.unionByName(t2)
