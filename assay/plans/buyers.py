@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.functions.numeric import ratio
-from assay.operators.common import attach_global
+from assay.operators.common import attach_global, join_null_safe
 from assay.operators.recommend import recommend
 from assay.plans.tickets import INPUTS, load, prepare_orders, prepared_orders
 from assay.session import publish_table, stage_table
@@ -35,22 +37,46 @@ def second_order_curve(orders: DataFrame) -> DataFrame:
     return rows.select("device", "day_no", "at_risk", "returned", (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(until)).alias("returned_share"))
 
 
+def by_subset(rows: DataFrame) -> DataFrame:
+    """Each row once per subset of the dashboard's dimensions, named by ``dims``; the others are null."""
+    subsets = [c for n in range(len(DASHBOARD) + 1) for c in combinations(DASHBOARD, n)]
+    kept = [F.struct(F.lit(i).alias("subset"), *[(F.col(c) if c in subset else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in DASHBOARD])
+            for i, subset in enumerate(subsets, 1)]
+    return rows.select(*[c for c in rows.columns if c not in DASHBOARD], F.explode(F.array(*kept)).alias("x")).select("*", "x.*").drop("x")
+
+
+def subset_name(subset: Column) -> Column:
+    names = ["+".join(c) or "all" for n in range(len(DASHBOARD) + 1) for c in combinations(DASHBOARD, n)]
+    return F.element_at(F.array(*[F.lit(name) for name in names]), subset)
+
+
 def ticket_dashboard_cube(orders: DataFrame) -> DataFrame:
     """Ticket figures for every combination of month, event type, region and device, and of any subset of them.
 
     ``dims`` names the subset; the other dimensions are null. The row over all orders always exists.
     """
-    figures = [F.sum("orders").alias("orders"), F.count_distinct("user_id").alias("users"), F.count_distinct("event_id").alias("events"),
-               F.sum("tickets").alias("tickets"), F.sum("revenue_rub").alias("revenue_rub")]
-    # Repeated purchases of a user at one event shrink before the rows are multiplied by subset.
-    bought = orders.groupBy(*DASHBOARD, "user_id", "event_id").agg(
-        F.count("*").alias("orders"), F.sum("tickets_count").alias("tickets"), F.sum("revenue_rub").alias("revenue_rub"))
-    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD]).alias("dims")
-    parts = bought.cube(*DASHBOARD).agg(named, *figures).where("dims != ''")
-    whole = bought.agg(*figures).select(F.lit("all").alias("dims"), *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in DASHBOARD], "*")
+    rows = stage_table(orders.select(*DASHBOARD, "user_id", "event_id", "tickets_count", "revenue_rub"), "dashboard-orders")
+    cells = stage_table(rows.groupBy(*DASHBOARD).agg(F.count("*").alias("orders"), F.sum("tickets_count").alias("tickets"), F.sum("revenue_rub").alias("revenue_rub"))
+                        .withColumn("cell", F.monotonically_increasing_id()), "dashboard-cells")
+    # An aggregate without rows gives the row over all orders if there are none.
+    none = rows.limit(0).agg(F.count("*").alias("orders")).select("orders", F.lit(1).alias("subset"))
+    parts = stage_table(by_subset(cells).unionByName(none, allowMissingColumns=True).groupBy("subset", *DASHBOARD).agg(
+        *[F.sum(c).alias(c) for c in ("orders", "tickets", "revenue_rub")], F.collect_list("cell").alias("cells"))
+        .withColumn("part", F.monotonically_increasing_id()), "dashboard-parts")
+    within = parts.select("part", F.explode("cells").alias("cell")).groupBy("cell").agg(F.collect_list("part").alias("parts"))
+    # Named, so that Spark doesn't merge tasks whose rows are few only until they are multiplied.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = join_null_safe(rows, cells.select(*DASHBOARD, "cell"), DASHBOARD)
+
+    def distinct(column: str, name: str) -> DataFrame:
+        """Rows of one user (or event) lie in one task, so they are multiplied by subset and merged again without a shuffle."""
+        once = placed.select(column, "cell").distinct().repartition(tasks, column).join(F.broadcast(within), "cell")
+        return once.select(column, F.explode("parts").alias("part")).groupBy(column, "part").agg(F.lit(1)).groupBy("part").agg(F.count(column).alias(name))
+
+    found = parts.join(distinct("user_id", "users"), "part", "left").join(distinct("event_id", "events"), "part", "left")
     counts = ("orders", "users", "events", "tickets")
-    filled = parts.unionByName(whole).withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in counts}).withColumn("revenue_rub", F.coalesce("revenue_rub", F.lit(0.0)))
-    return filled.select("dims", *DASHBOARD, *counts, "revenue_rub", ratio(F.col("revenue_rub"), F.col("tickets")).alias("revenue_per_ticket"))
+    filled = found.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in counts}).withColumn("revenue_rub", F.coalesce("revenue_rub", F.lit(0.0)))
+    return filled.select(subset_name(F.col("subset")).alias("dims"), *DASHBOARD, *counts, "revenue_rub", ratio(F.col("revenue_rub"), F.col("tickets")).alias("revenue_per_ticket"))
 
 
 def event_recommendations(orders: DataFrame, k: int = 5) -> DataFrame:

@@ -47,3 +47,17 @@ def test_stop_check_repeats_the_readout_by_user(spark, name):
         assert r["stop"] == (None if r["p_value"] is None else r["p_value"] < r["threshold"])
     last, whole = max(found), experiment.run_ab_readout_by_user(spark, data_dir(name)).first()
     assert [last[c] for c in ("users_a", "users_b", "rate_a", "rate_b", "p_value")] == pytest.approx([whole[c] for c in ("users_a", "users_b", "rate_a", "rate_b", "p_value")])
+
+
+@pytest.mark.parametrize("report", [buyers.ticket_dashboard_cube, tickets.device_comparison])
+def test_reports_prepare_their_orders_once(spark, report):
+    """Preparing orders costs more than most reports on them."""
+    orders, read = tickets.prepare_orders(*tickets.load(spark, data_dir("sf0.001"))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    report(orders.mapInArrow(counted, orders.schema)).collect()
+    assert read.value == orders.count()
