@@ -14,13 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs every node on its smallest neighbour: first its larger neighbours, then its
     smaller ones. Chains shorten by half or more, so the rounds grow with the logarithm of the
     longest chain. A node with very many neighbours is met only in sums and in joins of stored
-    tables, which Spark can split. Nodes without links are not returned.
+    tables, which Spark can split. The joins shuffle both sides, so no table of nodes passes
+    through the driver. Nodes without links are not returned.
     """
     def hang(edges: DataFrame, larger: bool) -> DataFrame:
         """Link the larger (or smaller) neighbours of every node to its smallest neighbour."""
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
         least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
-        moved = both.join(least, "a")
+        moved = both.join(least.hint("merge"), "a")
         if larger:
             moved = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
         else:

@@ -156,20 +156,23 @@ def group_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` among all documents linked to the fingerprint
     directly or through others. It is null only if none of them has an id.
+
+    Joins here and on the result shuffle both sides. Spark compares the compressed size of stored
+    tables with its broadcast limit, but the driver would hold them several times larger.
     """
     marks = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
     roots = connected_components(link_fingerprints(marks, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(marks.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
+    rooted = materialize(marks.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted-fingerprints")
     # Spark splits the partition of a hot key only in joins of stored tables.
     least = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "components")
-    return materialize(rooted.join(least, "root").select("fingerprint", "component_id"), "grouped-fingerprints")
+    return materialize(rooted.join(least.hint("merge"), "root").select("fingerprint", "component_id"), "grouped-fingerprints")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``)."""
     rows = materialize(with_fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), shingle)
                        .select("doc_id", "fingerprint"), "document-fingerprints")
-    return rows.join(group_fingerprints(rows, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(group_fingerprints(rows, radius).hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -185,7 +188,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     rows = marked.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(mark).alias("fingerprint"), key.alias("id_order"))
     groups = group_fingerprints(rows, radius)
     first = F.min(F.struct("id_order", "fingerprint"))
-    kept = (rows.join(groups, "fingerprint").withColumn("group", F.coalesce("component_id", "fingerprint"))
+    kept = (rows.join(groups.hint("merge"), "fingerprint").withColumn("group", F.coalesce("component_id", "fingerprint"))
             .groupBy("group", F.col("component_id").isNull()).agg(first.alias("first"))
             .select(F.col("first.fingerprint").alias(mark), F.col("first.id_order").alias(order)))
     return marked.withColumn(order, key).join(kept, [mark, order], "left_semi").dropDuplicates([mark, order]).select(*columns)
